@@ -91,8 +91,7 @@ class _Tiling:
             grids.append((cell, tiles, rows, columns))
             tiles += rows * columns
             shipped += n_queries * columns + n_items * rows
-        # One row per cell, and the callers bound the number of cells.
-        self._grids = F.broadcast(small_table(spark, grids, "cell int, start bigint, height int, width int"))
+        self._grids = grids
         self._partitions = max(1, min(tiles, max(cores, ceil(shipped / (2 * MAX_BLOCK)))))
         self.keeps_queries_whole = "cell" not in queries.columns and all(grid[-1] == 1 for grid in grids)
 
@@ -121,9 +120,18 @@ class _Tiling:
         return dealt.repartitionById(self._partitions, "part").groupBy("part", "tile").applyInArrow(run, schema)
 
     def _route(self, rows: DataFrame, row: str, column: str) -> DataFrame:
-        placed = rows.join(self._grids, "cell").selectExpr("*", f"{row} AS down", f"{column} AS across")
+        placed = self._with_grid(rows).selectExpr("*", f"{row} AS down", f"{column} AS across")
         return placed.selectExpr("start + bigint(down) * width + across AS tile", "role", "id", "item", "features")
 
+    def _with_grid(self, rows: DataFrame) -> DataFrame:
+        if len(self._grids) == 1:
+            [(cell, start, height, width)] = self._grids
+            grid = [f"{start} AS start", f"{height} AS height", f"{width} AS width"]
+            return rows.where(f"cell = {cell}").selectExpr("*", *grid)
+        # One row per cell, and the callers bound the number of cells.
+        grids = small_table(rows.sparkSession, self._grids, "cell int, start bigint, height int, width int")
+        return rows.join(F.broadcast(grids), "cell")
+
 
 def _tagged(vectors: DataFrame, role: int) -> DataFrame:
     cell = "cell" if "cell" in vectors.columns else "0 AS cell"

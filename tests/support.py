@@ -92,13 +92,15 @@ def assert_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1
         assert len(got) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(got, wanted)), (got, wanted)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, tables: str | duckdb.DuckDBPyConnection) -> None:
-    """A result has the columns, types and rows that DuckDB computes from the same tables."""
+def assert_matches_sql(frame: DataFrame, sql: str, tables: str | duckdb.DuckDBPyConnection) -> int:
+    """A result has the columns, types and rows that DuckDB computes from the same tables. Returns their number."""
     relation = (database(tables) if isinstance(tables, str) else tables).sql(sql)
     spark_names = {"integer": "int", "varchar": "string"}
     types = [spark_names.get(str(kind).lower(), str(kind).lower()) for kind in relation.types]
     assert frame.dtypes == list(zip(relation.columns, types))
-    assert_rows([tuple(row) for row in frame.collect()], relation.fetchall())
+    expected = relation.fetchall()
+    assert_rows([tuple(row) for row in frame.collect()], expected)
+    return len(expected)
 
 
 def plan(frame: DataFrame) -> str:
