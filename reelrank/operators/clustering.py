@@ -20,36 +20,35 @@ _FEWEST_TASKS = 4
 _SCORES_PER_STEP = 1 << 22
 
 
-def unit_vectors(movie_vectors: DataFrame) -> DataFrame:
-    """The non-zero vectors as (id, features), scaled to length 1."""
-    measured = directed(movie_vectors).withColumn("lengths", F.array_repeat(norm("features"), F.size("features")))
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """Non-zero vectors (id, features), scaled to length 1."""
+    measured = vectors.withColumn("lengths", F.array_repeat(norm("features"), F.size("features")))
     return measured.selectExpr("id", "zip_with(features, lengths, (x, length) -> x / length) AS features")
 
 
-def fit_centers(vectors: DataFrame, count: int, kmeans: KMeans) -> np.ndarray:
-    """The centers that `kmeans` finds in `count` rows of (id, features), whatever their order or files."""
-    tasks = max(_FEWEST_TASKS, ceil(count / _VECTORS_PER_TASK))
-    ordered = vectors.repartition(tasks, "id").sortWithinPartitions("id")
-    with cached(ordered.select(array_to_vector("features").alias("features"))) as points:
-        return np.array(kmeans.fit(points).clusterCenters())
+def mean_features() -> Column:
+    """The aggregate that averages the vectors in `features`."""
+    return vector_to_array(Summarizer.mean(array_to_vector("features")))
 
 
-def best_centers(vectors: DataFrame, centers: np.ndarray, n: int, by_distance: bool = True) -> Column:
-    """For the `features` of `vectors`: the numbers of the `n` nearest centers, nearest first.
-
-    Without `by_distance`, those with the highest dot product instead.
-    """
+def nearest_centers(vectors: DataFrame, centers: np.ndarray, n: int) -> Column:
+    """For the `features` of `vectors`: the numbers of the `n` nearest of a few centers, nearest first."""
     shared = vectors.sparkSession.sparkContext.broadcast(centers)
 
     @F.arrow_udf("array<int>")
-    def best(features: pa.Array) -> pa.Array:
+    def nearest(features: pa.Array) -> pa.Array:
         points, known = to_matrix(features), shared.value
-        handicap = np.square(known).sum(axis=1) / 2 if by_distance else 0.0
+        handicap = np.square(known).sum(axis=1) / 2
         steps = np.array_split(points, ceil(len(points) * len(known) / _SCORES_PER_STEP))
-        orders = [np.argsort(handicap - step @ known.T, axis=1)[:, :n].astype(np.int32) for step in steps]
-        return to_lists(np.vstack(orders))
+        return to_lists(np.vstack([_smallest(handicap - step @ known.T, n) for step in steps]))
+
+    return nearest("features")
 
-    return best("features")
+
+def _smallest(costs: np.ndarray, n: int) -> np.ndarray:
+    chosen = np.argpartition(costs, n - 1, axis=1)[:, :n]
+    order = np.argsort(np.take_along_axis(costs, chosen, axis=1), axis=1)
+    return np.take_along_axis(chosen, order, axis=1).astype(np.int32)
 
 
 def shelves(movie_vectors: DataFrame, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -57,20 +56,27 @@ def shelves(movie_vectors: DataFrame, k: int, seed: int) -> tuple[DataFrame, Dat
 
     A cluster is named after its smallest `mid`, and its center is the mean of its members' unit vectors.
     """
-    with cached(unit_vectors(movie_vectors)) as points:
-        count = points.count()
-        label = F.lit(0)
-        if count:
-            centers = fit_centers(points, count, KMeans(k=k, seed=seed, maxIter=100, tol=0.01))
-            label = best_centers(points, centers, 1)[0]
-        members = materialize(points.withColumn("label", label))
+    with cached(unit_vectors(directed(movie_vectors))) as points:
+        centers = _fit_centers(points, KMeans(k=k, seed=seed, maxIter=100, tol=0.01))
+        members = materialize(points.withColumn("label", nearest_centers(points, centers, 1)[0]))
     means = materialize(
         members.groupBy("label").agg(
             F.min("id").alias("cluster"),
             F.count("*").alias("size"),
-            vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("center"),
+            mean_features().alias("center"),
         )
     )
     placed = members.join(F.broadcast(means), "label")
     distances = placed.select(F.col("id").alias("mid"), "cluster", distance("features", "center").alias("distance"))
     return distances, means.drop("label")
+
+
+def _fit_centers(vectors: DataFrame, kmeans: KMeans) -> np.ndarray:
+    """The rows are put into a fixed order first, because the seeded start depends on it."""
+    count = vectors.count()
+    if not count:
+        return np.empty((0, 0))
+    tasks = max(_FEWEST_TASKS, ceil(count / _VECTORS_PER_TASK))
+    ordered = vectors.repartition(tasks, "id").sortWithinPartitions("id")
+    with cached(ordered.select(array_to_vector("features").alias("features"))) as points:
+        return np.array(kmeans.fit(points).clusterCenters())

@@ -11,7 +11,7 @@ from reelrank.operators.joins import lookup_join
 from reelrank.operators.prediction import Model, errors
 from reelrank.operators.ratings import usable
 from reelrank.operators.realtime import Neighbors, Scoring, profiles, with_lists
-from reelrank.session import materialize
+from reelrank.session import spooled
 
 
 def ranking_metrics(listed: DataFrame, relevant: DataFrame, n: int) -> DataFrame:
@@ -39,7 +39,7 @@ def ranking_metrics(listed: DataFrame, relevant: DataFrame, n: int) -> DataFrame
 def hit_rates(rows: DataFrame, lists: DataFrame, scoring: Scoring, cutoffs: Sequence[int]) -> DataFrame:
     """Hold out each user's latest row of a history, and count how often real-time scoring predicts it."""
     tested = profiles(rows, scoring.recent + 1).where("n_rated > 1")
-    triggers = materialize(
+    triggers = spooled(
         tested.selectExpr(
             "uid",
             "n_rated",
@@ -91,7 +91,7 @@ def error_quantiles(ratings: DataFrame, model: Model, accuracy: int) -> DataFram
 
 def exposure(listed: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """(mid, n_lists, n_first, n_ratings, share) for each catalog movie, from lists (uid, rank, mid)."""
-    shown = materialize(
+    shown = spooled(
         listed.groupBy("mid").agg(F.expr("count(*) AS n_lists"), F.expr("count_if(rank = 1) AS n_first"))
     )
     rated = ratings.groupBy("mid").agg(F.expr("count(*) AS n_ratings"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import top_per_group
 from reelrank.operators.similarity import SIMILAR_ABOVE, edges
-from reelrank.session import materialize
+from reelrank.session import spooled
 
 MAX_LOCAL_LINKS = 2_000_000
 _STRENGTH_DECIMALS = 9
@@ -27,13 +27,13 @@ def components(lists: DataFrame, above: float = SIMILAR_ABOVE) -> DataFrame:
     links = edges(lists, above).selectExpr("mid AS a", "other AS b")
     merges = []
     for draw in count():
-        merges.append(materialize(_representatives(links, draw)))
-        links = materialize(_contract(links, merges[-1]))
+        merges.append(spooled(_representatives(links, draw)))
+        links = spooled(_contract(links, merges[-1]))
         if links.isEmpty():
             break
     islands = merges.pop()
     for earlier in reversed(merges):
-        islands = materialize(_follow(earlier, islands))
+        islands = spooled(_follow(earlier, islands))
     movies = lists.selectExpr("explode(array_append(recs.mid, mid)) AS node").distinct()
     members = _follow(movies.selectExpr("node", "node AS root"), islands)
     names = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -96,7 +96,7 @@ def strongest_paths(lists: DataFrame, n: int = 20, max_steps: int = 3, above: fl
     slack = 2 * 10.0**-_STRENGTH_DECIMALS / above ** (max_steps - 1) if above > 0 else 1.0
     # Every step back may cost one target: the movie that the path then starts from.
     width = n + max_steps
-    steps = materialize(_near_the_top(edges(lists, above).withColumnRenamed("sim", "strength"), width, slack))
+    steps = spooled(_near_the_top(edges(lists, above).withColumnRenamed("sim", "strength"), width, slack))
     reached = steps
     for _ in range(max_steps - 1):
         # Among targets of exactly the same strength, only the smallest ids can ever rank.

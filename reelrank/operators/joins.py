@@ -16,10 +16,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are known to stay within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
+    """Whether `copies` of `rows` are known to stay within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) * copies <= limit
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -61,11 +61,11 @@ def lookup_join(
 def id_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts any table down to the ids in the column `key` of `rows`.
 
-    A bounded number of ids becomes a predicate, with which a scan skips most of a table sorted by that key.
+    The ids of a few rows become a predicate, with which a scan skips most of a table sorted by that key.
     """
-    wanted = rows.select(key).distinct()
-    ids = [f"{row[0]:d}L" for row in wanted.limit(MAX_PUSHED_IDS + 1).collect()]
+    ids = [f"{row[0]:d}L" for row in rows.select(key).take(MAX_PUSHED_IDS + 1)]
     if len(ids) > MAX_PUSHED_IDS:
+        wanted = rows.select(key).distinct()
         return lambda table: lookup_join(table, wanted, key, "left_semi")
-    predicate = F.expr(f"{key} IN ({', '.join(ids)})" if ids else "false")
+    predicate = F.expr(f"{key} IN ({', '.join(dict.fromkeys(ids))})" if ids else "false")
     return lambda table: table.where(predicate)

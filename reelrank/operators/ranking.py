@@ -67,6 +67,7 @@ def running_top(rows: DataFrame, key: str, order: Order, n: int) -> DataFrame:
 
     A window over the key would put a hot key into one task. Instead the rows are cut into short runs, the
     runs are summarized, and the same is done to the summaries, so no window spans more than one run.
+    The rows keep the `position` that `number_rows` gave them.
     """
 
     def greatest(items: str) -> str:
@@ -85,4 +86,4 @@ def running_top(rows: DataFrame, key: str, order: Order, n: int) -> DataFrame:
         return joined.withColumn("_earlier", F.expr(greatest("concat(_carried, _earlier)")))
 
     scanned = with_earlier(*number_rows(rows, [key, *order]))
-    return scanned.selectExpr(*rows.columns, f"{greatest('concat(_earlier, items)')} AS top")
+    return scanned.selectExpr(*rows.columns, "position", f"{greatest('concat(_earlier, items)')} AS top")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import is_nonzero
 from reelrank.layouts import RECS
-from reelrank.operators.tiles import Match, match_lists, match_pairs
+from reelrank.operators.tile_kernel import Match
+from reelrank.operators.tiles import match_lists, match_pairs
 
 SIMILAR_ABOVE = 0.6
 

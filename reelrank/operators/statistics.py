@@ -15,6 +15,7 @@ from reelrank.operators.catalog import in_catalog
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import best_per_group, top_per_group
 from reelrank.operators.ratings import usable
+from reelrank.session import spooled
 
 TOTAL_COLUMNS = ("count", "n_scored", "total")
 TOTALS_SCHEMA = "count bigint, n_scored bigint, total double, avg double"
@@ -79,7 +80,7 @@ def monthly_chart(ratings: DataFrame, movies: DataFrame, n: int) -> DataFrame:
     above it, counted with one short list of charted movies per month.
     """
     dated = ratings.where("ts IS NOT NULL").select(utc_month("ts").alias("yearmonth"), "mid")
-    counts = in_catalog(dated.groupBy("yearmonth", "mid").count(), movies)
+    counts = spooled(in_catalog(dated.groupBy("yearmonth", "mid").count(), movies))
     chart = top_per_group(counts, ["yearmonth"], [F.desc("count"), "mid"], n)
     before = counts.select(next_month("yearmonth").alias("yearmonth"), "mid", F.col("count").alias("had"))
     # The chart has at most `n` rows per calendar month, whatever the size of the data.

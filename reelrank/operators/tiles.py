@@ -8,49 +8,27 @@ Vectors meet only within a `cell`. An exact search has one cell; an approximate
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from math import ceil, inf
+from math import ceil
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.lists import best_first
-from reelrank.operators.matrices import to_matrix
+from reelrank.operators.tile_kernel import Match, Tile
 from reelrank.session import small_table
 
 MAX_BLOCK = 65_536
 MIN_TILE_PAIRS = 1 << 18
-_SCORES_PER_SLAB = 1 << 22
-_PAIRS_PER_STEP = 1 << 13
 _QUERY, _ITEM, _EXCLUDED = range(3)
 
 
-@dataclass(frozen=True)
-class Match:
-    """Which items a query matches.
-
-    Attributes:
-        cosine: Score by cosine instead of dot product. Zero vectors must have been removed, and a query
-            does not match the item with its own id.
-        above: Only scores strictly above this match.
-        top: Keep this many best matches per query, the smaller id on ties, or all if None.
-        decimals: Round scores half-up to this many places before ranking them.
-    """
-
-    cosine: bool = False
-    above: float = -inf
-    top: int | None = None
-    decimals: int | None = None
-
-
 def match_lists(queries: DataFrame, items: DataFrame, match: Match, excluded: DataFrame | None = None) -> DataFrame:
     """(id, recs): each query's matches as a list of (item, r), best first. Queries without any have no row.
 
-    `queries` and `items` hold (id, features) and optionally `cell`. An item lies in one cell; a query may
-    visit several. In a search without cells, `excluded` lists distinct (query, item) pairs to pass over.
+    `queries` and `items` hold (id, features) and optionally `cell`. A query lies in one cell; an item may
+    lie in several. In a search without cells, `excluded` lists distinct (query, item) pairs to pass over.
     """
     tiling = _Tiling(queries, items)
     parts = tiling.matches(match, excluded)
@@ -61,14 +39,17 @@ def match_lists(queries: DataFrame, items: DataFrame, match: Match, excluded: Da
 
 
 def match_pairs(queries: DataFrame, items: DataFrame, match: Match) -> DataFrame:
-    """The matches of `match_lists` as rows (id, item, r). Without a `top`, no list is ever assembled."""
+    """The matches of `match_lists` as rows (id, item, r).
+
+    Without a `top`, no list is ever assembled, and a query may visit several cells.
+    """
     lists = _Tiling(queries, items).matches(match) if match.top is None else match_lists(queries, items, match)
     return lists.selectExpr("id", "inline(recs)")
 
 
 def count_matches(queries: DataFrame, items: DataFrame, match: Match, excluded: DataFrame) -> DataFrame:
     """(id, n, n_excluded): how many items score above the threshold, and how many of them are `excluded`."""
-    parts = _Tiling(queries, items).apply(_Tile.counts, "id bigint, n bigint, n_excluded bigint", match, excluded)
+    parts = _Tiling(queries, items).apply(Tile.counts, "id bigint, n bigint, n_excluded bigint", match, excluded)
     return parts.groupBy("id").agg(F.expr("sum(n) AS n"), F.expr("sum(n_excluded) AS n_excluded"))
 
 
@@ -93,18 +74,18 @@ class _Tiling:
             shipped += n_queries * columns + n_items * rows
         self._grids = grids
         self._partitions = max(1, min(tiles, max(cores, ceil(shipped / (2 * MAX_BLOCK)))))
-        self.keeps_queries_whole = "cell" not in queries.columns and all(grid[-1] == 1 for grid in grids)
+        self.keeps_queries_whole = all(width == 1 for *_, width in grids)
 
     def matches(self, match: Match, excluded: DataFrame | None = None) -> DataFrame:
         schema = "id bigint, recs array<struct<item: bigint, r: double>>"
-        return self.apply(_Tile.matches, schema, match, excluded)
+        return self.apply(Tile.matches, schema, match, excluded)
 
     def apply(self, kernel: Callable, schema: str, match: Match, excluded: DataFrame | None) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(batches)
             sides = [rows.filter(pc.equal(rows["role"], role)).sort_by("id") for role in (_QUERY, _ITEM, _EXCLUDED)]
             if len(sides[_QUERY]) and len(sides[_ITEM]):
-                yield from kernel(_Tile(*sides, match))
+                yield from kernel(Tile(*sides, match))
 
         own_row, own_column = "pmod(xxhash64(id), height)", "pmod(xxhash64(item), width)"
         routed = self._route(self._queries, own_row, "explode(sequence(0, width - 1))").union(
@@ -112,7 +93,7 @@ class _Tiling:
         )
         if excluded is not None:
             tagged = excluded.toDF("id", "item").selectExpr(
-                "0 AS cell", f"{_EXCLUDED} AS role", "id", "item", "NULL AS features"
+                "0 AS cell", f"{_EXCLUDED} AS role", "id", "item", "array() AS features"
             )
             routed = routed.union(self._route(tagged, own_row, own_column))
         # Tiles are small to ship but slow to compute, so they are dealt out evenly and never coalesced.
@@ -136,118 +117,3 @@ class _Tiling:
 def _tagged(vectors: DataFrame, role: int) -> DataFrame:
     cell = "cell" if "cell" in vectors.columns else "0 AS cell"
     return vectors.selectExpr(cell, f"{role} AS role", "id", "id AS item", "features")
-
-
-class _Tile:
-    """One block of queries against one block of items, both sorted by id.
-
-    A fast single-precision product shortlists the pairs, with a margin that covers its rounding. Their
-    scores are then computed in double precision in a fixed order, so that results, ties included, do not
-    depend on the tiling.
-    """
-
-    def __init__(self, queries: pa.Table, items: pa.Table, excluded: pa.Table, match: Match):
-        self.match = match
-        self.query_ids, self.item_ids = queries["id"].to_numpy(), items["id"].to_numpy()
-        self.queries, self.items = to_matrix(queries["features"]), to_matrix(items["features"])
-        self.query_norms = np.linalg.norm(self.queries, axis=1)
-        self.item_norms = np.linalg.norm(self.items, axis=1)
-        self.margin = (self.items.shape[1] + 4) * float(np.finfo(np.float32).eps)
-        self.item_scale = self.item_norms[:, None] if match.cosine else self.item_norms.max() or 1.0
-        self.query_scale = np.where(self.query_norms > 0, self.query_norms, 1.0)
-        # One rough unit, in real scores, for each query.
-        self.unit = np.ones(len(queries)) if match.cosine else self.query_scale * self.item_scale
-        # A zero vector scores exactly 0 with everything, which needs no second look.
-        self.floor = np.where(self.query_norms > 0, match.above / self.unit, inf if match.above >= 0 else -inf)
-        own_ids = self.query_ids if match.cosine else self.query_ids[:0]
-        rows = _positions(self.query_ids, np.concatenate([excluded["id"].to_numpy(), own_ids]))
-        columns = _positions(self.item_ids, np.concatenate([excluded["item"].to_numpy(), own_ids]))
-        self.excluded = np.unique((rows * len(items) + columns)[(rows >= 0) & (columns >= 0)])
-
-    def matches(self) -> Iterator[pa.RecordBatch]:
-        top, decimals = self.match.top, self.match.decimals
-        copies = [] if top is None else _large_groups_of_copies(self.items, top)
-        for slab, rough in self._rough_scores():
-            cut = self.floor[slab]
-            if top is not None and top < len(self.items):
-                rounding = 0.0 if decimals is None else 10.0**-decimals / self.unit[slab]
-                cut = np.maximum(cut, _at_most_kth_largest(rough, top) - self.margin - rounding)
-            shortlist = rough > (cut - self.margin).clip(-2, 2).astype(np.float32)[:, None]
-            for columns in copies:
-                shortlist[:, columns] &= shortlist[:, columns].cumsum(axis=1, dtype=np.int32) <= top
-            rows, columns = np.divmod(np.flatnonzero(shortlist), len(self.items))
-            yield self._ranked(rows + slab.start, columns)
-
-    def counts(self) -> Iterator[pa.RecordBatch]:
-        n_excluded = self._count_exactly(self.excluded)
-        n = n_excluded.copy()
-        for slab, rough in self._rough_scores():
-            floor = self.floor[slab].clip(-2, 2).astype(np.float32)[:, None]
-            certain = rough > floor + self.margin
-            doubtful = np.flatnonzero((rough > floor - self.margin) ^ certain)
-            n[slab] += [np.count_nonzero(row) for row in certain]
-            n += self._count_exactly(doubtful + slab.start * len(self.items))
-        yield pa.record_batch({"id": self.query_ids, "n": n, "n_excluded": n_excluded})
-
-    def _rough_scores(self) -> Iterator[tuple[slice, np.ndarray]]:
-        """Slabs of scores scaled into [-1, 1], with excluded pairs at minus infinity."""
-        queries = (self.queries / self.query_scale[:, None]).astype(np.float32)
-        items = (self.items / self.item_scale).astype(np.float32)
-        height = min(len(queries), max(1, _SCORES_PER_SLAB // len(items)))
-        buffer = np.empty((height, len(items)), np.float32)
-        for start in range(0, len(queries), height):
-            slab = slice(start, min(start + height, len(queries)))
-            rough = np.matmul(queries[slab], items.T, out=buffer[: slab.stop - start])
-            first, last = np.searchsorted(self.excluded, [start * len(items), slab.stop * len(items)])
-            rough.flat[self.excluded[first:last] - start * len(items)] = -inf
-            yield slab, rough
-
-    def _exact_scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        scores = np.empty(len(rows))
-        for start in range(0, len(rows), _PAIRS_PER_STEP):
-            step = slice(start, start + _PAIRS_PER_STEP)
-            scores[step] = np.einsum("ij,ij->i", self.queries[rows[step]], self.items[columns[step]])
-        return scores / (self.query_norms[rows] * self.item_norms[columns]) if self.match.cosine else scores
-
-    def _count_exactly(self, pairs: np.ndarray) -> np.ndarray:
-        rows, columns = np.divmod(pairs, len(self.items))
-        return np.bincount(rows[self._exact_scores(rows, columns) > self.match.above], minlength=len(self.queries))
-
-    def _ranked(self, rows: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
-        scores = self._exact_scores(rows, columns)
-        kept = np.flatnonzero(scores > self.match.above)
-        if self.match.decimals is not None:
-            scores = _round_half_up(scores, self.match.decimals)
-        # The sort is stable and the pairs come by item id, which settles ties.
-        kept = kept[np.lexsort((-scores[kept], rows[kept]))]
-        if self.match.top is not None:
-            kept = kept[np.arange(len(kept)) - np.searchsorted(rows[kept], rows[kept]) < self.match.top]
-        starts = np.flatnonzero(np.diff(rows[kept], prepend=-1))
-        entries = pa.StructArray.from_arrays([self.item_ids[columns[kept]], scores[kept]], ["item", "r"])
-        recs = pa.ListArray.from_arrays(np.append(starts, len(kept)).astype(np.int32), entries)
-        return pa.record_batch({"id": self.query_ids[rows[kept[starts]]], "recs": recs})
-
-
-def _positions(sorted_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Where each id stands, or -1."""
-    places = np.searchsorted(sorted_ids, ids).clip(max=len(sorted_ids) - 1)
-    return np.where(sorted_ids[places] == ids, places, -1)
-
-
-def _at_most_kth_largest(scores: np.ndarray, k: int) -> np.ndarray:
-    """A close lower bound on each row's k-th largest score: the k-th largest maximum of its stretches."""
-    stretch = max(1, scores.shape[1] // (4 * k))
-    maxima = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], stretch), axis=1)
-    return np.partition(maxima, -k, axis=1)[:, -k]
-
-
-def _large_groups_of_copies(vectors: np.ndarray, size: int) -> list[np.ndarray]:
-    """The positions of each vector that occurs more than `size` times. Only its first ones can rank."""
-    as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
-    _, group, counts = np.unique(as_bytes, return_inverse=True, return_counts=True)
-    return [np.flatnonzero(group == index) for index in np.flatnonzero(counts > size)]
-
-
-def _round_half_up(scores: np.ndarray, decimals: int) -> np.ndarray:
-    scale = 10.0**decimals
-    return np.trunc(scores * scale + np.copysign(0.5, scores)) / scale + 0.0

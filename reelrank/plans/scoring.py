@@ -8,6 +8,7 @@ from reelrank.operators.joins import lookup_join
 from reelrank.operators.ratings import history, rated_pairs
 from reelrank.operators.realtime import Neighbors, Scoring
 from reelrank.operators.records import rating_events
+from reelrank.operators.replay import replay_scores
 from reelrank.sources.store import Location, Store, open_store
 
 # The scoring that older deployments use.
@@ -40,7 +41,7 @@ def candidate_evidence(spark: SparkSession, data_dir: Location, *, scoring: Scor
 
 def score_candidates(spark: SparkSession, data_dir: Location, *, scoring: Scoring = Scoring()) -> DataFrame:
     """Compute for every user the list that the real-time job would give after their last stored rating."""
-    return realtime.recommend(*_stored_inputs(open_store(spark, data_dir), scoring), scoring)
+    return realtime.scores(candidate_evidence(spark, data_dir, scoring=scoring), scoring)
 
 
 def score_candidates_legacy(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -52,7 +53,7 @@ def realtime_replay(spark: SparkSession, data_dir: Location, *, scoring: Scoring
     """Compute the list that each single event of the archived rating stream would have produced."""
     data = open_store(spark, data_dir)
     events = rating_events(data.read(RATING_FEED))
-    return realtime.replay(events, data.read(RATINGS), data.read(MOVIE_NEIGHBORS), scoring)
+    return replay_scores(events, data.read(RATINGS), data.read(MOVIE_NEIGHBORS), scoring)
 
 
 def _stored_inputs(data: Store, scoring: Scoring) -> tuple[DataFrame, Neighbors, DataFrame]:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelrank.sources.folders import Folder
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -57,6 +59,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spooled(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, through a table: later joins know its true size, and later scans can prune it.
+
+    The table is removed when the application ends, so this is for batch jobs only.
+    """
+    folder = Folder(rows.sparkSession, fresh_folder(rows.sparkSession))
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the cache for the length of a block."""

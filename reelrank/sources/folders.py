@@ -43,5 +43,9 @@ class Folder:
         self._files.setTimes(self._entry(name), epoch_millis, -1)
 
     def remove(self, name: str) -> None:
-        """Remove an entry that the caller made. The folder itself cannot be removed."""
+        """Remove an entry that the caller made in this run."""
         self._files.delete(self._hadoop_path(self._root, name), True)
+
+    def remove_at_exit(self) -> None:
+        """Have this folder, which the caller made in this run, removed when the application ends."""
+        self._files.deleteOnExit(self._root)

@@ -184,17 +184,17 @@ class FileTable:
         if write is None:
             number = writes[-1].number + 1 if writes else 0
             write = _Write(number, number if since is None else since, uuid.uuid4().hex[:8], label)
-            self._save(rows, self._path(write))
+            self._save(rows, self._path(write), cluster=since is not None)
             self._folder.write(write.marker)
             self._made_here.append(write)
         return self._scan(self._path(write))
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _save(self, rows: DataFrame, path: str, cluster: bool) -> None:
         rows = conform(rows, self._schema)
         lookup = self.layout.lookup
         if lookup:
             # Unlike a plain repartition, a rebalance splits the partition of a very frequent key.
-            rows = rows.hint("rebalance", lookup[0]).sortWithinPartitions(*lookup)
+            rows = (rows.hint("rebalance", lookup[0]) if cluster else rows).sortWithinPartitions(*lookup)
         filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup[1:]}
         rows.write.options(**filters).save(path, self._format)
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reelrank.operators import joins, least_squares, tiles
+from reelrank.operators import joins, least_squares, replay, tiles
 from reelrank.session import build_session
 from tests.support import shared_tables
 
@@ -46,6 +46,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(joins, "MAX_PUSHED_IDS", 1)
     monkeypatch.setattr(tiles, "MAX_BLOCK", 16)
     monkeypatch.setattr(least_squares, "MIN_PAIRS_PER_BLOCK", 4)
+    monkeypatch.setattr(replay, "EVENTS_PER_SPAN", 40)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
