@@ -1,10 +1,13 @@
 """Joins that stay balanced when one user or movie holds a large share of the rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.session import small_table
+
 ROWS_PER_SHARD = 100_000
 # Bounds the broadcast list of hot keys. Any further key holds under 0.01% of the rows and is joined as usual.
 MAX_HOT_KEYS = 10_000
@@ -22,17 +25,19 @@ def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     return estimated_bytes(rows) * copies <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with too many rows for one task, and into how many `_shards` to split each."""
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """The ids in the column `key` that have too many rows for one task, and into how many shards to split each."""
     most_shards = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("_rows"))
-        .where(f"_rows > {ROWS_PER_SHARD}")
-        .orderBy(F.desc("_rows"), key)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"int(least(ceil(_rows / {ROWS_PER_SHARD}), {most_shards})) AS _shards")
-    )
+    crowded = rows.groupBy(key).count().where(f"count > {ROWS_PER_SHARD}").orderBy(F.desc("count"), key)
+    return {value: min(ceil(count / ROWS_PER_SHARD), most_shards) for value, count in crowded.take(MAX_HOT_KEYS)}
+
+
+def with_shards(rows: DataFrame, key: str, shards: Mapping[int, int], name: str = "_shards") -> DataFrame:
+    """Add each row's number of `shards`, which is 1 for all but a few ids, as the column `name`."""
+    if not shards:
+        return rows.withColumn(name, F.lit(1))
+    listed = small_table(rows.sparkSession, list(shards.items()), f"{key} bigint, {name} int")
+    return rows.join(F.broadcast(listed), key, "left").fillna(1, name)
 
 
 def lookup_join(
@@ -40,9 +45,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows`, however skewed, to a `lookup` that has few rows per key.
 
-    A lookup that is known to be small is broadcast. Otherwise the rows of each hot key are salted over
-    several tasks, and only that key's lookup rows are copied to them. The salt is the input partition, which
-    also separates exact copies of a row and is the same when a task is retried.
+    A lookup that is known to be small is broadcast. Otherwise the keys are counted right away, the rows of each
+    hot one are salted over several tasks, and only its lookup rows are copied to them. The salt is the input
+    partition, which also separates exact copies of a row and is the same when a task is retried.
 
     Args:
         how: "inner", "left", "left_semi" or "left_anti".
@@ -50,12 +55,12 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = F.broadcast(hot_keys(rows if counted is None else counted, key))
-    salted = rows.join(hot, key, "left").withColumn("_salt", F.expr("spark_partition_id() % nvl(_shards, 1)"))
-    copied = lookup.join(hot, key, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, nvl(_shards, 1) - 1))")
-    )
-    return salted.drop("_shards").join(copied.drop("_shards"), [key, "_salt"], how).drop("_salt")
+    hot = hot_keys(rows if counted is None else counted, key)
+    if not hot:
+        return rows.join(lookup, key, how)
+    salted = with_shards(rows, key, hot).selectExpr(*rows.columns, "spark_partition_id() % _shards AS _salt")
+    copied = with_shards(lookup, key, hot).selectExpr(*lookup.columns, "explode(sequence(0, _shards - 1)) AS _salt")
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def id_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

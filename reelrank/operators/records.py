@@ -26,6 +26,7 @@ EVENT_RECORD = RecordFormat("|", ("uid", "mid", "score", "ts"))
 CACHE_RECORD = RecordFormat(":", ("mid", "score"))
 
 _NUMERIC_FIELDS = {"uid": to_integer, "mid": to_integer, "score": to_score, "ts": to_integer}
+_PLAIN_FIELDS = {**dict.fromkeys(_NUMERIC_FIELDS, "[0-9]{1,18}"), "score": r"[0-9](?:\.[0-9]++)?"}
 
 
 def parse(lines: DataFrame, record: RecordFormat) -> DataFrame:
@@ -57,6 +58,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL")
 
 
+def malformed(lines: DataFrame, record: RecordFormat) -> DataFrame:
+    """The `rejected` records of `lines`, found without parsing the great majority that are plainly fine."""
+    delimiter = re.escape(record.delimiter)
+    plain = delimiter.join(_PLAIN_FIELDS.get(name, f"[^{delimiter}]*+") for name in record.fields)
+    is_plain = F.col("value").rlike(rf"\A{plain}\r?\z")
+    return rejected(parse(lines.where(F.isnull("value") | ~is_plain), record))
+
+
 def rating_events(feed: DataFrame) -> DataFrame:
     """The well-formed records of the rating stream as (uid, mid, score, ts), with its other columns."""
     return accepted(parse(feed, EVENT_RECORD))

@@ -42,7 +42,7 @@ def _triggers(events: DataFrame, stored: DataFrame, n_recent: int) -> DataFrame:
         "uid",
         f"position div {EVENTS_PER_SPAN} AS span",
         "trigger_mid",
-        "struct(top.mid AS mid, top.score AS score) AS recent",
+        "arrays_zip(top.mid, top.score) AS recent",
     )
 
 

@@ -50,7 +50,9 @@ FROM {ONE_VERSION} LEFT JOIN all_tags USING (mid) GROUP BY mid, name
 MOVIE_PAGES = f"""
 WITH rated AS (SELECT mid, count(*) AS n, {FINITE_MEAN} AS avg FROM ratings GROUP BY mid),
 votes AS (SELECT mid, tag, count(DISTINCT uid) AS users FROM movie_tags WHERE tag != '' GROUP BY ALL),
-tagged AS (SELECT mid, array_to_string(list(tag ORDER BY users DESC, tag)[:5], '|') AS top_tags FROM votes GROUP BY mid),
+tagged AS (
+    SELECT mid, array_to_string(list(tag ORDER BY users DESC, tag)[:5], '|') AS top_tags FROM votes GROUP BY mid
+),
 alike AS (
     SELECT mid, array_to_string(list(other ORDER BY sim DESC, other)[:10], '|') AS similar_mids
     FROM {LISTED_EDGES} WHERE sim > 0.6 AND other IN {CATALOG} GROUP BY mid

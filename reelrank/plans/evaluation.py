@@ -14,7 +14,7 @@ from reelrank.operators.ratings import history, rated_pairs
 from reelrank.operators.realtime import Scoring
 from reelrank.operators.recommend import user_lists
 from reelrank.operators.records import rating_events
-from reelrank.plans.models import read_model
+from reelrank.sources.models import read_model
 from reelrank.sources.store import Location, open_store
 
 
@@ -43,8 +43,8 @@ def ranking_quality(
     data = open_store(spark, data_dir)
     model = read_model(data)
     liked = rated_pairs(rating_events(data.read(RATING_FEED)).where(F.col("score") > liked_above))
-    judged = Model(model.users.join(liked.select("uid").distinct(), "uid", "left_semi"), model.movies)
-    listed = unnest(user_lists(judged, data.read(MOVIES), n), ["uid"])
+    tested = Model(model.users.join(liked.select("uid").distinct(), "uid", "left_semi"), model.movies)
+    listed = unnest(user_lists(tested, data.read(MOVIES), n), ["uid"])
     return evaluation.ranking_metrics(listed, liked, n).join(model.users, "uid", "left_semi")
 
 

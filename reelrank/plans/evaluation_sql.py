@@ -17,14 +17,14 @@ GROUP BY ALL
 """
 
 RANKING_QUALITY = f"""
-WITH judged AS (
+WITH tested AS (
     SELECT uid, count(*) AS n_relevant, count(rank) AS hits, coalesce(sum(1 / log2(rank + 1)), 0) AS gain
     FROM (SELECT DISTINCT uid, mid FROM {EVENTS} SEMI JOIN user_factors USING (uid) WHERE score > 3)
     LEFT JOIN ({BEST_PER_USER}) USING (uid, mid) GROUP BY uid
 )
 SELECT uid, n_relevant, hits, hits / 10 AS precision, hits / n_relevant AS recall,
     gain / (SELECT sum(1 / log2(range + 1)) FROM range(1, 11) WHERE range <= n_relevant) AS ndcg
-FROM judged
+FROM tested
 """
 
 HIT_RATES = f"""

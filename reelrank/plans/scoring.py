@@ -9,6 +9,7 @@ from reelrank.operators.ratings import history, rated_pairs
 from reelrank.operators.realtime import Neighbors, Scoring
 from reelrank.operators.records import rating_events
 from reelrank.operators.replay import replay_scores
+from reelrank.session import spooled
 from reelrank.sources.store import Location, Store, open_store
 
 # The scoring that older deployments use.
@@ -59,4 +60,4 @@ def realtime_replay(spark: SparkSession, data_dir: Location, *, scoring: Scoring
 def _stored_inputs(data: Store, scoring: Scoring) -> tuple[DataFrame, Neighbors, DataFrame]:
     rows = history(data.read(RATINGS))
     neighbors = Neighbors.of(data.read(MOVIE_NEIGHBORS), scoring)
-    return realtime.latest_triggers(rows, scoring), neighbors, rated_pairs(rows)
+    return spooled(realtime.latest_triggers(rows, scoring)), neighbors, rated_pairs(rows)

@@ -43,7 +43,9 @@ _PER_USER = "SELECT owner AS uid, * EXCLUDE (owner) FROM"
 
 RECENT_RATINGS = f"SELECT owner AS uid, rank, mid, score FROM {STORED} WHERE rank <= 20"
 
-SEEN_BY_ACTIVE_USERS = f"SELECT uid, mid FROM {EVENTS} UNION SELECT uid, mid FROM {USABLE} SEMI JOIN {EVENTS} USING (uid)"
+SEEN_BY_ACTIVE_USERS = f"""
+SELECT uid, mid FROM {EVENTS} UNION SELECT uid, mid FROM {USABLE} SEMI JOIN {EVENTS} USING (uid)
+"""
 
 CANDIDATES = f"{steps(first_of('history'), STORED)} {_PER_USER} candidates"
 

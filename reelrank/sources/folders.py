@@ -42,6 +42,11 @@ class Folder:
         """Set a file's modification time."""
         self._files.setTimes(self._entry(name), epoch_millis, -1)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
+
     def remove(self, name: str) -> None:
         """Remove an entry that the caller made in this run."""
         self._files.delete(self._hadoop_path(self._root, name), True)

@@ -11,14 +11,15 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.layouts import Layout
 from reelrank.operators.ranking import first_per_group
 from reelrank.session import small_table
 from reelrank.sources.folders import Folder
-from reelrank.layouts import Layout
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -196,7 +197,7 @@ class FileTable:
             # Unlike a plain repartition, a rebalance splits the partition of a very frequent key.
             rows = (rows.hint("rebalance", lookup[0]) if cluster else rows).sortWithinPartitions(*lookup)
         filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup[1:]}
-        rows.write.options(**filters).save(path, self._format)
+        rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", "true").save(path, self._format)
 
 
 @dataclass(frozen=True)
@@ -221,6 +222,15 @@ class ConnectorTable:
         self.layout = layout
         self._connector = connector
 
+    def exists(self) -> bool:
+        """Whether the table is there and has rows."""
+        try:
+            return not self.read().isEmpty()
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            return False
+
     def read(self, only: Transform | None = None, missing_ok: bool = False) -> DataFrame:
         """The current rows. What a missing table means is up to the connector."""
         reader = self.spark.read.options(**self._connector.options)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.session import fresh_folder
+from reelrank.session import fresh_folder, spooled
+from reelrank.sources.folders import Folder
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -14,22 +15,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines as (line_no, value), counted from 1 through the files in the order of their names.
 
-    Tasks number the lines of their own splits. Only one row per split is sorted to find the offsets.
+    The files are read once, because a second scan might split them differently. Each task numbers its own
+    lines, and only one row per split is sorted to find the offsets.
     """
-    lines = read_lines(spark, path).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS start",
-        "monotonically_increasing_id() AS row_id",
-        "value",
-    )
+    origin = ["_metadata.file_path AS file", "_metadata.file_block_start AS start"]
+    lines = spooled(read_lines(spark, path).selectExpr(*origin, "monotonically_increasing_id() AS row_id", "value"))
     splits = lines.groupBy("file", "start").agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
     lines_so_far = F.sum("n").over(Window.orderBy("file", "start"))
-    offsets = splits.select("file", "start", (lines_so_far - F.col("last_id")).alias("offset"))
+    offsets = spooled(splits.select("file", "start", (lines_so_far - F.col("last_id")).alias("offset")))
     return lines.join(offsets, ["file", "start"]).selectExpr("row_id + offset AS line_no", "value")
 
 
 def unpack_lines(lines: DataFrame) -> str:
-    """Restore an archived delivery to text files in the shared folder, and return their location."""
-    folder = fresh_folder(lines.sparkSession)
-    lines.select("value").write.text(folder)
-    return folder
+    """Restore an archived delivery to text files that last as long as the application. Returns their folder."""
+    folder = Folder(lines.sparkSession, fresh_folder(lines.sparkSession))
+    lines.select("value").write.text(folder.path)
+    folder.remove_at_exit()
+    return folder.path

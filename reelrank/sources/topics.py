@@ -1,6 +1,7 @@
 """Streams of text records. Every kind of topic reads as (seq, arrived_at, value)."""
 
 import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from math import ceil
@@ -101,13 +102,13 @@ def replay(archive: DataFrame, path: str, batches: int, segment: str = "archive"
     count = archive.count()
     files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, count // batches // MIN_RECORDS_PER_FILE))
     topic = Folder(spark, path)
-    if not topic.has(f"ready/{segment}"):
+    if not topic.has(f"segment-{segment}"):
         files = max(batches * files_per_batch, ceil(count / MAX_RECORDS_PER_FILE))
-        folder = Folder(spark, f"{path}/records/{segment}")
-        archive.repartitionByRange(files, "arrived_at", "seq").write.parquet(folder.path, mode="overwrite")
-        parts = [name for name in folder.names() if name.startswith("part-")]
+        draft = f"draft-{uuid.uuid4().hex}"
+        archive.repartitionByRange(files, "arrived_at", "seq").write.parquet(f"{path}/{draft}")
         start = time.time_ns() // 1_000_000 - files
-        for name in parts:
-            folder.set_modified(name, start + int(name.split("-")[1]))
-        topic.write(f"ready/{segment}")
-    return FolderTopic(f"{path}/records/*", files_per_batch)
+        for name in topic.names(draft):
+            if name.startswith("part-"):
+                topic.set_modified(f"{draft}/{name}", start + int(name.split("-")[1]))
+        topic.rename(draft, f"segment-{segment}")
+    return FolderTopic(f"{path}/segment-*", files_per_batch)

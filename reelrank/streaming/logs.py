@@ -48,15 +48,24 @@ def log_filter_stream(
 
 
 def stamp_ingest_time(
-    spark: SparkSession, data_dir: Location, out_dir: Location | None = None, *, stream: StreamSettings = StreamSettings()
+    spark: SparkSession,
+    data_dir: Location,
+    out_dir: Location | None = None,
+    *,
+    stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Store each log record with the time of its micro-batch, for producers whose clocks cannot be trusted."""
     job = StreamJob("stamp_ingest_time", spark, data_dir, out_dir, stream)
-    return job.to_files(job.records(APP_LOG).selectExpr("seq", "value", "current_timestamp() AS ingest_ts"), "stamped_log")
+    stamped = job.records(APP_LOG).selectExpr("seq", "value", "current_timestamp() AS ingest_ts")
+    return job.to_files(stamped, "stamped_log")
 
 
 def parse_rating_events(
-    spark: SparkSession, data_dir: Location, out_dir: Location | None = None, *, stream: StreamSettings = StreamSettings()
+    spark: SparkSession,
+    data_dir: Location,
+    out_dir: Location | None = None,
+    *,
+    stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Store the rating stream as typed events. Malformed records are counted and never stop the job."""
     job = StreamJob("parse_rating_events", spark, data_dir, out_dir, stream)
@@ -77,7 +86,7 @@ def stream_log_health(
     The state is one row per hour, so it needs no watermark and no record is ever too late for it.
     """
     job = StreamJob("stream_log_health", spark, data_dir, out_dir, stream)
-    lines = job.records(APP_LOG).select(epoch_seconds("arrived_at").alias("at"), payload("value", marker).alias("value"))
+    lines = job.records(APP_LOG).withColumns({"at": epoch_seconds("arrived_at"), "value": payload("value", marker)})
     hourly = parse(lines, EVENT_RECORD).groupBy(F.expr(f"at - pmod(at, {HOUR}) AS hour_start")).agg(
         F.expr("count(*) AS n_lines"),
         F.expr("count(value) AS n_marked"),

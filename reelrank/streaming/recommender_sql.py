@@ -20,7 +20,8 @@ def _scores(events: str, edges: str = LISTED_EDGES) -> str:
 
 def _lists(users: str, scores: str) -> str:
     return f"""
-    SELECT uid, {LIST_TEXT} AS recs FROM (SELECT DISTINCT uid FROM {users}) LEFT JOIN ({scores}) USING (uid) GROUP BY uid
+    SELECT uid, {LIST_TEXT} AS recs
+    FROM (SELECT DISTINCT uid FROM {users}) LEFT JOIN ({scores}) USING (uid) GROUP BY uid
     """
 
 

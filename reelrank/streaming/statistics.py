@@ -31,7 +31,11 @@ TRENDING_MOVIES = Layout(
 
 
 def stream_movie_statistics(
-    spark: SparkSession, data_dir: Location, out_dir: Location | None = None, *, stream: StreamSettings = StreamSettings()
+    spark: SparkSession,
+    data_dir: Location,
+    out_dir: Location | None = None,
+    *,
+    stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep each movie's rating count and mean score current, starting from the stored ratings."""
     job = StreamJob("stream_movie_statistics", spark, data_dir, out_dir, stream)
@@ -78,7 +82,11 @@ def _add_events(table: FileTable, events: DataFrame, label: str) -> None:
 
 
 def stream_monthly_counts(
-    spark: SparkSession, data_dir: Location, out_dir: Location | None = None, *, stream: StreamSettings = StreamSettings()
+    spark: SparkSession,
+    data_dir: Location,
+    out_dir: Location | None = None,
+    *,
+    stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep the number of distinct streamed ratings per month and movie current.
 

@@ -15,7 +15,7 @@ USERS = [HOT_USER, -(2**63), 2**63 - 1, -5, 0, *range(1, 36)]
 MOVIES = [HOT_MOVIE, -(2**63), 2**63 - 1, -9, 0, *range(100, 160)]
 SCORES = [0.5, 1.0, 2.5, 3.0, 3.0, 3.5, 4.0, 5.0, 5.0, -1.0, 10.0]
 TIMES = [None, 0, -1, -2_208_988_800, 1_259_625_599, 1_259_625_600, 1_262_304_000, START_SECONDS, 7_000_000_000]
-TEXTS = [None, "", " ", "a", "A", "a|b", 'say "hi"', "tab\there", "é", "é", "￿", "\U0001f3ac"]
+TEXTS = [None, "", " ", "a", "A", "a|b", 'say "hi"', "tab\there", "\u00e9", "e\u0301", "\uffff", "\U0001f3ac"]
 GENRE_TEXTS = [None, "", "Drama", "drama|COMEDY", " Musical ", "Sci-Fi", "Award Season|War", "Science Fiction|TV Movie"]
 BROKEN = ["", " ", "uid|mid|score|ts", "1|2|3", "1|2|NaN|4", "1|2.0|3|4", "1|2|3|", f"{2**63}|2|3|4", "1|2|1e999|4"]
 

@@ -54,7 +54,8 @@ def test_audience_estimates_are_within_five_percent(spark, tables):
     exact = database(tables).sql("""
         SELECT mid, strftime(make_timestamp(ts * 1000000), '%Y'), count(*), count(DISTINCT uid)
         FROM ratings WHERE ts IS NOT NULL GROUP BY ALL
-        UNION ALL SELECT mid, 'all', count(*), count(DISTINCT uid) FROM ratings GROUP BY mid ORDER BY 1, 2""").fetchall()
+        UNION ALL SELECT mid, 'all', count(*), count(DISTINCT uid) FROM ratings GROUP BY mid
+        ORDER BY 1, 2""").fetchall()
     estimated = rows(statistics.approx_distinct_raters(spark, tables))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05)

@@ -11,7 +11,8 @@ from reelrank.layouts import RECS
 
 
 def evaluate(spark, expression, kind: str, values: list) -> list:
-    return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(expression).collect()]
+    inputs = spark.createDataFrame([(value,) for value in values], f"x {kind}")
+    return [row[0] for row in inputs.select(expression).collect()]
 
 
 def test_finite_scores(spark):
@@ -36,7 +37,8 @@ def test_arrival_times_are_utc_even_in_an_hour_that_the_session_zone_skips(spark
 def test_genres_match_as_substrings_in_any_case(spark):
     texts = ["Musical", "Sci-Fi", "award season| DRAMA|Docudrama", "", None]
     assert evaluate(spark, matching_genres("x"), "string", texts) == [["Music"], [], ["Drama", "War"], [], []]
-    assert evaluate(spark, matching_genres("x", ["Sci-Fi", "C.", "Kid's"]), "string", ["sci-fi|kid's"]) == [["Sci-Fi", "Kid's"]]
+    own_genres = matching_genres("x", ["Sci-Fi", "C.", "Kid's"])
+    assert evaluate(spark, own_genres, "string", ["sci-fi|kid's"]) == [["Sci-Fi", "Kid's"]]
 
 
 def test_lists_are_ordered_and_written_with_six_decimals(spark):

@@ -51,7 +51,8 @@ def test_scoring_options(spark, tmp_path, scoring, expected):
 
 
 def test_each_replayed_event_knows_only_its_past(spark, tmp_path):
-    data = write_tables(tmp_path, ratings=EARLIER, movie_neighbors=LISTS, rating_feed=records("1|10|5|400", "1|20|1|1", "1|10|5|2"))
+    feed = records("1|10|5|400", "1|20|1|1", "1|10|5|2")
+    data = write_tables(tmp_path, ratings=EARLIER, movie_neighbors=LISTS, rating_feed=feed)
     lists = [(seq, mid) for seq, _, _, mid, _ in rows(batch.realtime_replay(spark, data))]
     assert lists == [(0, 20), (0, 40), (0, 30), (2, 40), (2, 30)]
 
@@ -99,7 +100,9 @@ def test_the_whole_system_serves_from_the_tables_it_publishes(spark, tables, tmp
         connection.from_arrow(out.read(layout).toArrow()).create_view(layout.name)
     expected = f"""
         SELECT uid, n_events, trigger_mid, {LIST_TEXT} AS recs
-        FROM (SELECT uid, count(*) AS n_events, arg_max(mid, (ts, seq)) AS trigger_mid FROM {LOGGED_EVENTS} GROUP BY uid)
+        FROM (
+            SELECT uid, count(*) AS n_events, arg_max(mid, (ts, seq)) AS trigger_mid FROM {LOGGED_EVENTS} GROUP BY uid
+        )
         LEFT JOIN ({SCORES_FROM_LOG}) USING (uid) GROUP BY ALL"""
     assert_matches_sql(served, expected, connection)
     assert not served.where("recs != ''").isEmpty()

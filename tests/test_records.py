@@ -8,7 +8,16 @@ from hypothesis import strategies as st
 
 from reelrank.functions.text import RATING_MARKER
 from reelrank.layouts import LINE_SCHEMA
-from reelrank.operators.records import EVENT_RECORD, MOVIE_RECORD, TAG_RECORD, log_payloads, parse, rating_events
+from reelrank.operators.records import (
+    EVENT_RECORD,
+    MOVIE_RECORD,
+    TAG_RECORD,
+    log_payloads,
+    malformed,
+    parse,
+    rating_events,
+    rejected,
+)
 from reelrank.session import small_table
 from tests.support import lines, plan, rows
 
@@ -17,7 +26,9 @@ BLANKS = "".join(map(chr, range(33)))
 
 def outcomes(spark, record, values) -> list:
     """For each value: its fields, or the reason for which it was refused."""
-    parsed = parse(small_table(spark, lines(*values), LINE_SCHEMA), record)
+    delivered = small_table(spark, lines(*values), LINE_SCHEMA)
+    parsed = parse(delivered, record)
+    assert rows(malformed(delivered, record)) == rows(rejected(parsed))
     return [reason or tuple(fields) for _, _, *fields, reason in rows(parsed)]
 
 
@@ -34,8 +45,8 @@ def test_events(spark):
         "uid|mid|score|ts": "bad_uid",
         f"{2**63}|1|1|1": "bad_uid",
         "1|7.0|NaN|1": "bad_mid",
-        "1|٧|1|1": "bad_mid",
-        "1| 7|1|1": "bad_mid",
+        "1|\u0667|1|1": "bad_mid",
+        "1|\u00a07|1|1": "bad_mid",
         "1|1|NaN|1": "bad_score",
         "1|1|Infinity|1": "bad_score",
         "1|1|1e999|1": "bad_score",
@@ -54,8 +65,8 @@ def test_texts_are_trimmed_but_otherwise_kept(spark):
         (7, "n\t1", '"d"', "", "", "", "", "g", "a|a", ""),
         "too_few_fields",
     ]
-    assert outcomes(spark, TAG_RECORD, ["1,2, x y  ,3", '1,2,"slow, long",3', "1,2,top,10,3", "1,2,,3"]) == [
-        (1, 2, " x y ", 3),
+    assert outcomes(spark, TAG_RECORD, ["1,2,\u00a0x y\u00a0 ,3", '1,2,"slow, long",3', "1,2,top,10,3", "1,2,,3"]) == [
+        (1, 2, "\u00a0x y\u00a0", 3),
         "bad_ts",
         (1, 2, "top", 10),
         (1, 2, "", 3),
@@ -79,7 +90,8 @@ def parse_in_python(value: str):
     return tuple(typed)
 
 
-FIELDS = st.integers(-(2**64), 2**64).map(str) | st.integers(0, 9).map(" {}\t".format) | st.text("019+-.eE \x1f_", max_size=5)
+INTEGERS = st.integers(-(2**64), 2**64).map(str) | st.integers(0, 9).map(" {}\t".format)
+FIELDS = INTEGERS | st.text("019+-.eE \x1f_", max_size=5)
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -98,7 +110,8 @@ def test_payloads(spark):
         None,
         f"{'x' * 100_000}{RATING_MARKER}far",
     )
-    assert rows(log_payloads(small_table(spark, log, LINE_SCHEMA))) == [(1, "1|10|5.0|400"), (3, ""), (4, "a"), (7, "far")]
+    payloads = log_payloads(small_table(spark, log, LINE_SCHEMA))
+    assert rows(payloads) == [(1, "1|10|5.0|400"), (3, ""), (4, "a"), (7, "far")]
 
 
 def test_each_line_is_split_once_and_without_python(spark):

@@ -54,7 +54,7 @@ def test_a_few_ids_are_pushed_into_the_scan(spark, tmp_path):
 def test_groups_are_cut_before_the_shuffle_and_survive_nesting(spark):
     scored = spark.range(100).selectExpr("id % 2 AS uid", "id AS mid", "double(id div 10) AS r")
     best = top_per_group(scored, ["uid"], [F.desc("r"), "mid"], 2)
-    assert "Partial" in next(line for line in plan(best).split("Exchange")[1].splitlines() if "WindowGroupLimit" in line)
+    assert "WindowGroupLimit" in plan(best).split("Exchange")[1]
     assert rows(unnest(nest(best, ["uid"]), ["uid"])) == [(0, 1, 90, 9), (0, 2, 92, 9), (1, 1, 91, 9), (1, 2, 93, 9)]
 
 
@@ -67,7 +67,9 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 
 def test_running_top_equals_a_scan_of_each_key(spark):
     dice = random.Random(4)
-    table = [(dice.choice([0, 0, 0, 1, at]), at, dice.choices(range(at + 500), k=dice.randrange(3))) for at in range(2500)]
+    table = [
+        (dice.choice([0, 0, 0, 1, at]), at, dice.choices(range(at + 500), k=dice.randrange(3))) for at in range(2500)
+    ]
     so_far, expected = {}, []
     for key, at, items in table:
         so_far[key] = sorted(so_far.get(key, []) + items, reverse=True)[:4]

@@ -32,7 +32,8 @@ def test_a_cosine_of_exactly_the_threshold_is_not_similar(spark):
 def test_lists_hold_only_positive_catalog_movies(spark):
     model = Model(table(spark, USERS, USER_FACTORS.schema), table(spark, MOVIES, MOVIE_FACTORS.schema))
     catalog = spark.createDataFrame([(mid,) for mid in (1, 2, 3, 4, 5, 5, 6, 7)], "mid long")
-    assert rows(user_lists(model, catalog, n=2)) == [(1, [(5, 12), (2, 4)]), (2, [(5, 5), (3, 4)]), (3, [(3, 1), (4, 1)])]
+    lists = user_lists(model, catalog, n=2)
+    assert rows(lists) == [(1, [(5, 12), (2, 4)]), (2, [(5, 5), (3, 4)]), (3, [(3, 1), (4, 1)])]
     seen = spark.createDataFrame([(1, 5), (1, 5), (1, 2), (3, 3), (3, 4), (8, 8)], "uid long, mid long")
     assert rows(user_lists(model, catalog, n=2, seen=seen)) == [(1, [(3, 3), (1, 1)]), (2, [(5, 5), (3, 4)])]
 
@@ -69,7 +70,8 @@ def test_counts_equal_brute_force(spark, hard_case):
     positive = queries @ items.T > 0
     expected = [(q, row.sum(), sum(row[item] for by, item in excluded if by == q)) for q, row in enumerate(positive)]
     sides = table(spark, dict(enumerate(queries))), table(spark, dict(enumerate(items)))
-    assert rows(count_matches(*sides, Match(above=0.0), spark.createDataFrame(list(excluded), "a long, b long"))) == expected
+    counts = count_matches(*sides, Match(above=0.0), spark.createDataFrame(list(excluded), "a long, b long"))
+    assert rows(counts) == expected
 
 
 def test_an_empty_side_matches_nothing(spark):
