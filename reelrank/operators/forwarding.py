@@ -1,21 +1,23 @@
 """Matching of logged payloads with their copies in the rating stream."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_forwards(logged: DataFrame, forwarded: DataFrame, max_lag: int) -> DataFrame:
-    """(seq, feed_seq, lag_ms): for each logged record, the first equal one forwarded within `max_lag`.
+    """(seq, feed_seq, lag_ms): for logged records, the first equal one forwarded within `max_lag`.
 
-    Both inputs hold (seq, at, value), with times and lag in microseconds. This is an as-of join: a payload
+    Both inputs hold (seq, at, value, is_new), with times and lag in microseconds. Only the rows that a new
+    record has a part in are returned. This is an as-of join between the distinct instants of a payload: one
     that is repeated on both sides yields no pairs, and is spread over tasks by time.
     """
     slot = f"floor(at / {max_lag + 1:d})"
-    rows = logged.selectExpr("value", "at", "seq", "NULL AS copy", f"{slot} AS slot").union(
-        forwarded.selectExpr("value", "at", "NULL", "struct(at, seq)", f"explode(array({slot}, {slot} - 1))")
-    )
-    from_the_end = "PARTITION BY value, slot ORDER BY at DESC, seq NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    nearest = rows.selectExpr("seq", "at", f"min(copy) OVER ({from_the_end}) AS next").where("seq IS NOT NULL")
-    in_time = f"next.at - at <= {max_lag:d}"
-    return nearest.selectExpr(
-        "seq", f"if({in_time}, next.seq, NULL) AS feed_seq", f"if({in_time}, (next.at - at) div 1000, NULL) AS lag_ms"
+    asked = logged.select("value", "at").distinct().selectExpr("*", "NULL AS copy", f"{slot} AS slot")
+    copies = forwarded.groupBy("value", "at").agg(F.expr("struct(at, min(seq) AS seq, min_by(is_new, seq) AS is_new)"))
+    timeline = asked.union(copies.selectExpr("*", f"explode(array({slot}, {slot} - 1))"))
+    from_the_end = "PARTITION BY value, slot ORDER BY at DESC, copy IS NULL ROWS UNBOUNDED PRECEDING"
+    matches = timeline.selectExpr("*", f"min(copy) OVER ({from_the_end}) AS next").where(
+        f"copy IS NULL AND next.at - at <= {max_lag:d}"
     )
+    audited = logged.join(matches, ["value", "at"], "left").where("is_new OR next.is_new")
+    return audited.selectExpr("seq", "next.seq AS feed_seq", "(next.at - at) div 1000 AS lag_ms")

@@ -21,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs milliseconds each, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -20,7 +20,9 @@ LOG_HEALTH = Layout(
     "n_late bigint",
     key=("hour_start",),
 )
-FORWARDING_JOURNAL = Layout("forwarding_journal", "is_log boolean, seq bigint, at bigint, value string", lookup=("at",))
+FORWARDING_JOURNAL = Layout(
+    "forwarding_journal", "batch string, is_log boolean, seq bigint, at bigint, value string", lookup=("at",)
+)
 FORWARDING_AUDIT = Layout("forwarding_audit", "seq bigint, feed_seq bigint, lag_ms bigint", key=("seq",))
 
 
@@ -125,13 +127,13 @@ def stream_forwarding_audit(
 def _audit(out: Store, max_lag: int, batch: DataFrame, label: str) -> None:
     """Match again only the stretches of time that this batch touches. The scan skips the rest of the journal."""
     journal = out.table(FORWARDING_JOURNAL)
-    journal.append(batch, label)
+    journal.append(batch.withColumn("batch", F.lit(label)), label)
     spans = batch.groupBy("is_log").agg(F.min("at"), F.max("at")).collect()
 
     def near_batch(reach: int) -> str:
         return " OR ".join(["false", *(f"at BETWEEN {first - max_lag} AND {last + reach}" for _, first, last in spans)])
 
-    records = journal.read()
+    records = journal.read().withColumn("is_new", F.col("batch") == label)
     logged = records.where("is_log").where(near_batch(0))
     forwarded = records.where("NOT is_log").where(near_batch(max_lag))
     out.table(FORWARDING_AUDIT).upsert(first_forwards(logged, forwarded, max_lag), label)

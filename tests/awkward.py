@@ -35,7 +35,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             return dice.choice(BROKEN)
         if dice.random() < 0.2:
             return f"{HOT_USER}|{HOT_MOVIE}|4.0|{START_SECONDS}"
-        ts = dice.choice([now, now, now - 3600, now - 3601, now - 86400, now - 86401, now + 300, now + 301, now * 1000])
+        near_limits = [now + offset for offset in (0, 0, -3600, -3601, -86400, -86401, 300, 301)]
+        ts = dice.choice([*near_limits, dice.choice([now * 1000, 2**63 - 1, -(2**63)])])
         shape = dice.choice(["{}|{}|{}|{}", " {} |\t{}| {} |{}\r", "{}|{}|{}e0|{}|more"])
         return shape.format(user(), movie(), dice.choice(SCORES), ts)
 
