@@ -20,6 +20,11 @@ def dot(left: str, right: str, length: int = 0) -> Column:
     return F.expr(f"if(size({left}) = {length}, 0D + {terms}, {general})")
 
 
+def scaled(vector: str, factor: Column) -> Column:
+    """A vector times a number. Inside a lambda, the number would be computed anew for each component."""
+    return F.zip_with(vector, F.array_repeat(factor, F.size(vector)), lambda x, by: x * by)
+
+
 def norm(vector: str) -> Column:
     """The Euclidean length."""
     return F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + x * x))")

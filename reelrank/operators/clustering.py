@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import distance, norm
+from reelrank.functions.vectors import distance, norm, scaled
 from reelrank.operators.matrices import to_lists, to_matrix
 from reelrank.operators.similarity import directed
 from reelrank.session import cached, materialize
@@ -22,8 +22,7 @@ _SCORES_PER_STEP = 1 << 22
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """Non-zero vectors (id, features), scaled to length 1."""
-    measured = vectors.withColumn("lengths", F.array_repeat(norm("features"), F.size("features")))
-    return measured.selectExpr("id", "zip_with(features, lengths, (x, length) -> x / length) AS features")
+    return vectors.select("id", scaled("features", 1 / norm("features")).alias("features"))
 
 
 def mean_features() -> Column:

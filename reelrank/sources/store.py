@@ -51,7 +51,7 @@ class Store:
         return table
 
     def maintain(self) -> None:
-        """Merge the small writes of the tables in use."""
+        """Tidy the tables that a stream has written, after one of its batches."""
         for table in self._tables.values():
             table.maintain()
 

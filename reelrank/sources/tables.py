@@ -110,26 +110,30 @@ class FileTable:
         stored = self.read(only, missing_ok=True)
         return self.upsert(combine(stored.unionByName(rows, allowMissingColumns=True)), label)
 
-    def maintain(self, max_live: int = MAX_LIVE_WRITES) -> None:
-        """Keep a table that is written continuously from piling up folders.
+    def compact(self, max_live: int = MAX_LIVE_WRITES) -> None:
+        """If this object's writes have left more than `max_live` folders, merge the newest into one.
 
-        Beyond `max_live` folders, the newest are merged into one. An older folder joins in only if it is no
-        more than twice their size, so a large base is rewritten rarely. Folders that this object wrote are
-        removed `max_live` writes after they were superseded, when their readers have had time to finish.
+        An older folder joins in only if it is no more than twice their size, so a large base is rewritten rarely.
         """
-        live = self._live()
+        live = self._live() if self._made_here else []
         if len(live) > max_live:
             sizes = [self._folder.size(write.folder) for write in live]
             start = min(len(live) // 2, len(live) - 2)
             while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
                 start -= 1
             self._commit(self._combine(live[start:]), "", since=live[start].since)
-        if len(self._made_here) > max_live:
-            self._remove_own_superseded(before=self._made_here[-max_live].number)
 
-    def _remove_own_superseded(self, before: int) -> None:
-        needed = self._live(before)
-        for write in [write for write in self._made_here if write.number < before and write not in needed]:
+    def maintain(self, max_live: int = MAX_LIVE_WRITES) -> None:
+        """Keep a stream's table from piling up folders: `compact` it, and remove what this object wrote itself.
+
+        A folder goes `max_live` writes after it was superseded, when its readers have had time to finish. Its
+        label goes with it, which is safe because a stream only ever repeats its last batch.
+        """
+        self.compact(max_live)
+        if len(self._made_here) <= max_live:
+            return
+        needed = self._live(before=self._made_here[-max_live].number)
+        for write in [write for write in self._made_here[:-max_live] if write not in needed]:
             self._folder.remove(write.marker)
             self._folder.remove(write.folder)
             self._made_here.remove(write)
@@ -231,6 +235,10 @@ class ConnectorTable:
                 raise
             return False
 
+    def has(self, label: str) -> bool:
+        """No label is remembered, so every write is sent again."""
+        return False
+
     def read(self, only: Transform | None = None, missing_ok: bool = False) -> DataFrame:
         """The current rows. What a missing table means is up to the connector."""
         reader = self.spark.read.options(**self._connector.options)
@@ -247,9 +255,11 @@ class ConnectorTable:
         self._save(rows, "append")
         return rows
 
-    def maintain(self) -> None:
+    def compact(self) -> None:
         """The external system looks after its own files."""
 
+    maintain = compact
+
     def _save(self, rows: DataFrame, mode: str) -> None:
         writer = conform(rows, StructType.fromDDL(self.layout.schema)).write
         writer.options(**self._connector.options).save(format=self._connector.format, mode=mode)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.layouts import Layout
 from reelrank.operators.records import EVENT_RECORD, accepted, parse
-from reelrank.session import cached
+from reelrank.session import cached, small_table
 from reelrank.sources.folders import Folder
 from reelrank.sources.store import Location, Store, open_stores
 from reelrank.sources.topics import FolderTopic, Topic, replay
@@ -64,10 +64,12 @@ class StreamJob:
         """Run the stream, handing each micro-batch to `apply` with a label that is the same on a retry."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
+            # Batch numbers start again with a new checkpoint, which also gives the query a new id.
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with cached(batch):
                 # A full pass commits the stream's state and counters, even if `apply` finds its work done.
                 batch.count()
-                apply(batch, f"{self.name}-{batch_id}")
+                apply(batch, f"{query_id}-{batch_id}")
             self.out.maintain()
 
         self.run(rows.writeStream.outputMode(mode).foreachBatch(process))
@@ -107,7 +109,9 @@ class StreamJob:
 
 def read_counters(store: Store, job: str) -> DataFrame:
     """(batch, counter, n): what a job has counted, such as its malformed records."""
-    saved = store.spark.read.json(f"{_job_folder(store, job)}/counters", "batch bigint, counts map<string, bigint>")
+    spark, schema = store.spark, "batch bigint, counts map<string, bigint>"
+    folder = Folder(spark, f"{_job_folder(store, job)}/counters")
+    saved = spark.read.json(folder.path, schema) if folder.has() else small_table(spark, [], schema)
     return saved.selectExpr("batch", "explode(counts) AS (counter, n)")
 
 

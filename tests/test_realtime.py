@@ -77,6 +77,14 @@ def test_late_events_replays_and_empty_results(spark, tmp_path):
     assert out.read(RATING_EVENTS).count() == 3
 
 
+def test_a_second_catch_up_applies_only_the_new_day(spark, tmp_path):
+    feed = records("1|10|5|400", "1|40|2|50", seconds_apart=86400)
+    for days, expected in ((1, AFTER_MOVIE_10), (2, "20:4.266667|30:1.466667")):
+        data = write_tables(tmp_path / f"in{days}", ratings=EARLIER, movie_neighbors=LISTS, rating_feed=feed[:days])
+        assert rows(recommender.upsert_user_recs(spark, data, tmp_path / "out")) == [(1, expected, "event")]
+    assert Store(spark, tmp_path / "out").read(RATING_EVENTS).count() == 2
+
+
 def test_with_the_web_cache_an_event_only_names_the_trigger(spark, tmp_path):
     data = write_tables(
         tmp_path,

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from reelrank.functions.text import RATING_MARKER
-from reelrank.layouts import STREAM_SCHEMA
+from reelrank.layouts import APP_LOG, STREAM_SCHEMA
 from reelrank.session import small_table
 from reelrank.sources.store import Store
 from reelrank.sources.topics import FolderTopic, KafkaTopic, LogFiles
@@ -24,7 +24,7 @@ from reelrank.streaming import (
     statistics,
     statistics_sql,
 )
-from reelrank.streaming.runner import StreamSettings, read_counters
+from reelrank.streaming.runner import StreamJob, StreamSettings, read_counters
 from tests.awkward import write_awkward_tables
 from tests.support import START, START_SECONDS, assert_matches_sql, records, rows, write_tables
 
@@ -80,6 +80,15 @@ def test_the_log_filter_resumes_and_feeds_another_stream(spark, tmp_path):
     assert counters(spark, tmp_path / "out", logs.parse_rating_events) == {"events": 2, "malformed": 1}
 
 
+def test_batches_under_a_new_checkpoint_are_not_mistaken_for_repeats(spark, tmp_path):
+    data, out = write_tables(tmp_path, app_log=records("a")), Store(spark, tmp_path / "out")
+    for name in ("first", "second"):
+        job = StreamJob(name, spark, data, out, StreamSettings(replay_batches=1))
+        job.for_each_batch(job.records(APP_LOG), out.table(APP_LOG).append)
+    assert out.read(APP_LOG).count() == 2
+    assert read_counters(out, "never_run").isEmpty()
+
+
 def test_with_an_interval_a_job_follows_rolled_log_files_until_it_is_stopped(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     stream = StreamSettings(topics={"app_log": LogFiles(str(tmp_path / "logs"))}, interval="200 milliseconds")
