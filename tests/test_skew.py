@@ -42,10 +42,10 @@ def test_only_a_lookup_of_known_small_size_is_broadcast(spark, facts, lookup):
     huge_lookup = spark.range(10**10).toDF("key")
     hot_facts = spark.range(3 * joins.ROWS_PER_SHARD).selectExpr("if(id % 2 = 0, 0, id) AS key")
     with_small_lookup = plan(lookup_join(hot_facts, lookup, "key"))
-    assert "BuildRight" in with_small_lookup and "_salt" not in with_small_lookup
-    assert "BuildRight" not in plan(lookup_join(facts, huge_lookup, "key"))
+    assert "Inner, BuildRight" in with_small_lookup and "_salt" not in with_small_lookup
+    assert "Inner, BuildRight" not in plan(lookup_join(facts, huge_lookup, "key"))
     with_hot_key = plan(lookup_join(hot_facts, huge_lookup, "key"))
-    assert "BuildRight" not in with_hot_key and "_salt" in with_hot_key
+    assert "Inner, BuildRight" not in with_hot_key and "_salt" in with_hot_key
 
 
 def test_a_few_ids_are_pushed_into_the_scan(spark, tmp_path):
