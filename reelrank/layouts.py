@@ -19,6 +19,8 @@ class Layout:
         lookup: The columns that readers filter by. Rows are clustered by the first and sorted by all, and
             Parquet files get a Bloom filter for the others.
         format: The file format, if it must differ from the store's.
+        long_rows: Whether a row can run to megabytes. Row groups are then kept small, and with them the
+            batches that a reader holds in memory.
     """
 
     name: str
@@ -27,6 +29,7 @@ class Layout:
     newest: tuple[str, ...] = ()
     lookup: tuple[str, ...] = ()
     format: str | None = None
+    long_rows: bool = False
 
 
 # The catalog's text columns, in the order of the delivered file.
@@ -55,5 +58,5 @@ SEARCH_DOCUMENTS = Layout("search_documents", f"{MOVIE_SCHEMA}, tags string", ke
 USER_FACTORS = Layout("user_factors", "uid bigint, features array<double>", key=("uid",))
 MOVIE_FACTORS = Layout("movie_factors", "mid bigint, features array<double>", key=("mid",))
 USER_RECS = Layout("user_recs", f"uid bigint, recs {RECS}", key=("uid",))
-MOVIE_NEIGHBORS = Layout("movie_neighbors", f"mid bigint, recs {RECS}", key=("mid",))
+MOVIE_NEIGHBORS = Layout("movie_neighbors", f"mid bigint, recs {RECS}", key=("mid",), long_rows=True)
 GENRE_TOP_MOVIES = Layout("genre_top_movies", f"genre string, recs {RECS}", key=("genre",))

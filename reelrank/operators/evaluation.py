@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import reporting_month
 from reelrank.operators.catalog import catalog_ids
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.neighbors import Neighbors
 from reelrank.operators.prediction import Model, errors
 from reelrank.operators.ratings import usable
-from reelrank.operators.realtime import Neighbors, Scoring, profiles, with_lists
+from reelrank.operators.realtime import Scoring, profiles, with_lists
 from reelrank.session import spooled
 
 
@@ -51,7 +52,7 @@ def hit_rates(rows: DataFrame, lists: DataFrame, scoring: Scoring, cutoffs: Sequ
     # The held-out movie stays seen if the user has rated it before.
     rated_once = triggers.selectExpr("uid", "held_out AS mid", "1L AS count")
     seen = rows.groupBy("uid", "mid").count().join(rated_once, ["uid", "mid", "count"], "left_anti").drop("count")
-    served = with_lists(triggers, Neighbors.of(lists, scoring), seen, scoring)
+    served = with_lists(triggers, Neighbors.of(lists, scoring.similar_above), seen, scoring)
     places = served.selectExpr("size(recs) > 0 AS served", "nullif(array_position(recs.mid, held_out), 0) AS place")
     per_cutoff = ", ".join(
         f"struct({k:d} AS k, count_if(place <= {k:d}) AS hits, sum(if(place <= {k:d}, 1 / place, 0)) AS credit)"

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.neighbors import Neighbors
 from reelrank.operators.ranking import running_top
 from reelrank.operators.ratings import history
-from reelrank.operators.realtime import RECENCY, Neighbors, Scoring, latest_ratings, offers, scores, weigh
+from reelrank.operators.realtime import RECENCY, RECENT_ARRAYS, Scoring, latest_ratings, offers, scores, weigh
 from reelrank.session import spooled
 
 EVENTS_PER_SPAN = 4096
@@ -23,12 +24,13 @@ def replay_scores(events: DataFrame, ratings: DataFrame, lists: DataFrame, scori
     sightings = stored.selectExpr("uid", "mid", f"{_ALWAYS} AS seq").union(events.select("uid", "mid", "seq"))
     seen = sightings.groupBy("uid", "mid").agg(F.min("seq").alias("since"))
 
-    neighbors = Neighbors.of(lists, scoring)
+    neighbors = Neighbors.of(lists, scoring.similar_above)
     triggers = spooled(_triggers(events, stored, scoring.recent))
     unseen = f"slice(filter(pool, e -> e.since IS NULL OR e.since > seq), 1, {scoring.candidates:d}).mid"
     pools = spooled(_pools(triggers, neighbors, seen, scoring))
-    chosen = triggers.join(pools, _SPAN).selectExpr("seq", "uid", "recent", f"explode({unseen}) AS mid")
-    return scores(weigh(chosen, neighbors, ["seq", "uid"]), scoring, ["seq", "uid"])
+    chosen = triggers.join(pools, _SPAN).selectExpr("seq", "uid", *RECENT_ARRAYS, f"explode({unseen}) AS mid")
+    found = weigh(lookup_join(chosen, neighbors.lookups, "mid"), ["seq", "uid"])
+    return scores(found, scoring, ["seq", "uid"])
 
 
 def _triggers(events: DataFrame, stored: DataFrame, n_recent: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import is_nonzero
 from reelrank.layouts import RECS
 from reelrank.operators.tile_kernel import Match
-from reelrank.operators.tiles import match_lists, match_pairs
+from reelrank.operators.tiles import count_matches, match_lists, match_pairs
 
 SIMILAR_ABOVE = 0.6
 
@@ -37,13 +37,13 @@ def edges(lists: DataFrame, above: float | None = None) -> DataFrame:
     return flat if above is None else flat.where(F.col("sim") > above)
 
 
-def drift(old: DataFrame, new: DataFrame) -> DataFrame:
-    """(mid, n_old, n_new, n_shared, jaccard): how each movie's neighbors overlap in two edge tables."""
-    both = old.selectExpr("mid", "other", "true AS is_old").union(new.selectExpr("mid", "other", "false"))
-    pairs = both.groupBy("mid", "other").agg(F.expr("any(is_old) AS was"), F.expr("any(NOT is_old) AS now"))
-    return pairs.groupBy("mid").agg(
-        F.expr("count_if(was) AS n_old"),
-        F.expr("count_if(now) AS n_new"),
-        F.expr("count_if(was AND now) AS n_shared"),
-        F.expr("count_if(was AND now) / count(*) AS jaccard"),
-    )
+def drift(lists: DataFrame, movie_vectors: DataFrame, above: float = SIMILAR_ABOVE) -> DataFrame:
+    """(mid, n_old, n_new, n_shared, jaccard): how each movie's listed neighbors overlap with its vector's.
+
+    The new neighbors are only counted, inside the tiles, so a large group of copies yields no pairs.
+    """
+    vectors, listed = directed(movie_vectors), edges(lists, above).select("mid", "other")
+    old = listed.groupBy("mid").agg(F.count("*").alias("n_old"))
+    new = count_matches(vectors, vectors, Match(cosine=True, above=above), listed).toDF("mid", "n_new", "n_shared")
+    counts = old.join(new.where("n_new > 0"), "mid", "full").fillna(0)
+    return counts.withColumn("jaccard", F.expr("n_shared / (n_old + n_new - n_shared)"))

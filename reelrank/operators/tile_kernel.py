@@ -78,7 +78,9 @@ class Tile:
 
     def counts(self) -> Iterator[pa.RecordBatch]:
         """(id, n, n_excluded): how many items score above the threshold, and how many of those are excluded."""
-        n_excluded = self._count_exactly(self._excluded_rows, self._excluded_columns)
+        rows, columns = self._excluded_rows, self._excluded_columns
+        is_own = self._match.cosine & (self._query_ids[rows] == self._item_ids[columns])
+        n_excluded = self._count_exactly(rows[~is_own], columns[~is_own])
         n = n_excluded.copy()
         for band in self._bands():
             floor = self._rough_floor[band, None]

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.layouts import MOVIE_NEIGHBORS, RATING_FEED, RATINGS
 from reelrank.operators import realtime
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.neighbors import Neighbors
 from reelrank.operators.ratings import history, rated_pairs
-from reelrank.operators.realtime import Neighbors, Scoring
+from reelrank.operators.realtime import Scoring
 from reelrank.operators.records import rating_events
 from reelrank.operators.replay import replay_scores
 from reelrank.session import spooled
@@ -59,5 +60,5 @@ def realtime_replay(spark: SparkSession, data_dir: Location, *, scoring: Scoring
 
 def _stored_inputs(data: Store, scoring: Scoring) -> tuple[DataFrame, Neighbors, DataFrame]:
     rows = history(data.read(RATINGS))
-    neighbors = Neighbors.of(data.read(MOVIE_NEIGHBORS), scoring)
+    neighbors = Neighbors.of(data.read(MOVIE_NEIGHBORS), scoring.similar_above)
     return spooled(realtime.latest_triggers(rows, scoring)), neighbors, rated_pairs(rows)

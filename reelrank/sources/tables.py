@@ -25,6 +25,11 @@ Transform = Callable[[DataFrame], DataFrame]
 
 MAX_LIVE_WRITES = 16
 _MARKERS = "_commits"
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "20",
+}
 
 
 @dataclass(frozen=True)
@@ -200,8 +205,11 @@ class FileTable:
         if lookup:
             # Unlike a plain repartition, a rebalance splits the partition of a very frequent key.
             rows = (rows.hint("rebalance", lookup[0]) if cluster else rows).sortWithinPartitions(*lookup)
-        filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup[1:]}
-        rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", "true").save(path, self._format)
+        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup[1:]}
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        if self.layout.long_rows:
+            options.update(_SMALL_ROW_GROUPS)
+        rows.write.options(**options).save(path, self._format)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,8 @@
 import pytest
 
 from reelrank.layouts import EVENT_SCHEMA, GENRE_TOP_MOVIES, MOVIE_NEIGHBORS, RATINGS, SEARCH_DOCUMENTS, USER_RECS
-from reelrank.operators.realtime import Neighbors, Scoring
+from reelrank.operators.neighbors import Neighbors, similarity_to
+from reelrank.operators.realtime import Scoring
 from reelrank.plans import scoring as batch
 from reelrank.plans import statistics
 from reelrank.plans.common_sql import LIST_TEXT, LOGGED_EVENTS
@@ -14,7 +15,7 @@ from reelrank.streaming import recommender
 from reelrank.streaming.recommender import RATING_EVENTS, STREAM_RECS, LiveRecommender
 from reelrank.streaming.recommender_sql import SCORES_FROM_LOG
 from reelrank.streaming.runner import StreamSettings
-from tests.support import assert_matches_sql, database, records, rows, write_tables
+from tests.support import assert_matches_sql, database, plan, records, rows, write_tables
 
 SIMILARITIES = {
     (10, 20): 0.9,
@@ -50,6 +51,28 @@ def test_scoring_options(spark, tmp_path, scoring, expected):
     assert [row[2:] for row in rows(batch.score_candidates(spark, data, scoring=scoring))] == expected
 
 
+def test_long_lists_are_ordered_and_every_strong_similarity_is_found(spark):
+    hit = {(-1) ** n * n**7: (n % 10 + 1) / 10 for n in range(500)} | {-(2**63): 0.9, 2**63 - 1: 0.9}
+    stored = spark.createDataFrame([(1, list(hit.items())), (2, []), (3, [(0, 0.6)])], MOVIE_NEIGHBORS.schema)
+    neighbors = Neighbors.of(stored.coalesce(1), strong_above=0.6)
+    best_first = sorted(hit, key=lambda other: (-hit[other], other))
+    assert rows(neighbors.lists) == [(1, best_first, [hit[other] for other in best_first]), (3, [0], [0.6])]
+
+    probes = spark.createDataFrame([(mid, other) for mid in (1, 2, 3) for other in [*hit, 5]], "mid long, other long")
+    found = probes.join(neighbors.lookups, "mid").selectExpr("mid", "other", f"{similarity_to('other')} AS sim")
+    assert rows(found.dropna()) == sorted((1, other, sim) for other, sim in hit.items() if sim > 0.6)
+
+
+def test_a_small_batch_travels_to_lists_that_are_too_large_to_broadcast(spark, tmp_path):
+    filler = [(mid, [{"mid": mid * 7919 + n, "r": 1 / (mid + n)} for n in range(50)]) for mid in range(100, 600)]
+    data = write_tables(tmp_path, ratings=[*EARLIER, (1, 10, 5.0, 400)], movie_neighbors=LISTS + filler)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    scored = batch.score_candidates(session, data)
+    assert "hashpartitioning(mid" not in plan(scored) and "hashpartitioning(trigger_mid" not in plan(scored)
+    assert [row[2:] for row in rows(scored)] == [(20, 4.266667), (40, 3.5), (30, 1.466667)]
+
+
 def test_each_replayed_event_knows_only_its_past(spark, tmp_path):
     feed = records("1|10|5|400", "1|20|1|1", "1|10|5|2")
     data = write_tables(tmp_path, ratings=EARLIER, movie_neighbors=LISTS, rating_feed=feed)
@@ -60,7 +83,8 @@ def test_each_replayed_event_knows_only_its_past(spark, tmp_path):
 def test_late_events_replays_and_empty_results(spark, tmp_path):
     data = Store(spark, write_tables(tmp_path, ratings=[*EARLIER, (2, 40, 4.0, 1)], movie_neighbors=LISTS))
     out = Store(spark, tmp_path / "out")
-    live = LiveRecommender(out, data.read(RATINGS), Neighbors.of(data.read(MOVIE_NEIGHBORS), Scoring()), Scoring())
+    neighbors = Neighbors.of(data.read(MOVIE_NEIGHBORS), Scoring.similar_above)
+    live = LiveRecommender(out, data.read(RATINGS), neighbors, Scoring())
     live.backfill()
 
     def after(event: tuple) -> list[tuple]:
