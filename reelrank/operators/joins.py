@@ -1,17 +1,20 @@
 """Joins that stay balanced when one user or movie holds a large share of the rows."""
 
-from collections.abc import Callable, Mapping
-from math import ceil
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.session import small_table
+from reelrank.session import materialize_and_count
 
 ROWS_PER_SHARD = 100_000
-# Bounds the broadcast list of hot keys. Any further key holds under 0.01% of the rows and is joined as usual.
-MAX_HOT_KEYS = 10_000
 MAX_PUSHED_IDS = 1000
+_BYTES_PER_HOT_KEY = 24
+
+_counted: WeakKeyDictionary[DataFrame, dict[str, "HotKeys"]] = WeakKeyDictionary()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,50 +22,81 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative where broadcasts are switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
-    """Whether `copies` of `rows` are known to stay within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) * copies <= limit
+    """Whether `copies` of `rows` are known to stay within the session's limit for broadcasts."""
+    return estimated_bytes(rows) * copies <= broadcast_limit(rows.sparkSession)
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """The ids in the column `key` that have too many rows for one task, and into how many shards to split each."""
-    most_shards = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = rows.groupBy(key).count().where(f"count > {ROWS_PER_SHARD}").orderBy(F.desc("count"), key)
-    return {value: min(ceil(count / ROWS_PER_SHARD), most_shards) for value, count in crowded.take(MAX_HOT_KEYS)}
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a key column that have too many rows for one task.
 
+    Attributes:
+        shards: (key, _shards): into how many parts to split each of them; None if there is no such value.
+    """
 
-def with_shards(rows: DataFrame, key: str, shards: Mapping[int, int], name: str = "_shards") -> DataFrame:
-    """Add each row's number of `shards`, which is 1 for all but a few ids, as the column `name`."""
-    if not shards:
-        return rows.withColumn(name, F.lit(1))
-    listed = small_table(rows.sparkSession, list(shards.items()), f"{key} bigint, {name} int")
-    return rows.join(F.broadcast(listed), key, "left").fillna(1, name)
+    key: str
+    shards: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, rows_per_shard: int | None = None) -> "HotKeys":
+        """Count `rows` now. The answer stays on the cluster, however long, and can serve any number of joins."""
+        limit = rows_per_shard or ROWS_PER_SHARD
+        most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        crowded = rows.groupBy(key).count().where(f"count > {limit}")
+        shards = crowded.selectExpr(key, f"int(least(ceil(count / {limit}), {most})) AS _shards")
+        shards, found = materialize_and_count(shards)
+        if not found:
+            return cls(key)
+        small = found * _BYTES_PER_HOT_KEY <= broadcast_limit(rows.sparkSession)
+        return cls(key, F.broadcast(shards) if small else shards)
+
+    def mark(self, rows: DataFrame, name: str = "_shards") -> DataFrame:
+        """Add each row's number of shards, which is 1 for all but the hot keys, as the column `name`."""
+        if self.shards is None:
+            return rows.withColumn(name, F.lit(1))
+        return rows.join(self.shards.toDF(self.key, name), self.key, "left").fillna(1, name)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None
 ) -> DataFrame:
-    """Join `rows`, however skewed, to a `lookup` that has few rows per key.
+    """Join `rows`, however skewed, to a `lookup` that has few rows per value of the numeric `key`.
 
-    A lookup that is known to be small is broadcast. Otherwise the keys are counted right away, the rows of each
-    hot one are salted over several tasks, and only its lookup rows are copied to them. The salt is the input
-    partition, which also separates exact copies of a row and is the same when a task is retried.
+    A lookup that is known to be small is broadcast. Otherwise the keys are counted, the rows of each hot one are
+    salted over several tasks, and only its lookup rows are copied to them. The salt is the input partition,
+    which also separates exact copies of a row and is the same when a task is retried.
 
     Args:
         how: "inner", "left", "left_semi" or "left_anti".
-        counted: Rows with the same hot keys that are cheaper to scan than `rows`.
+        counted: Rows with the same hot keys that are cheaper to scan than `rows`. A DataFrame is counted once
+            per key, however many joins name it.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     hot = hot_keys(rows if counted is None else counted, key)
-    if not hot:
+    if hot.shards is None:
         return rows.join(lookup, key, how)
-    salted = with_shards(rows, key, hot).selectExpr(*rows.columns, "spark_partition_id() % _shards AS _salt")
-    copied = with_shards(lookup, key, hot).selectExpr(*lookup.columns, "explode(sequence(0, _shards - 1)) AS _salt")
+    salted = hot.mark(rows).selectExpr(*rows.columns, "spark_partition_id() % _shards AS _salt")
+    copied = hot.mark(lookup).selectExpr(*lookup.columns, "explode(sequence(0, _shards - 1)) AS _salt")
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The hot values of a column, remembered for as long as the DataFrame lives."""
+    known = _counted.setdefault(rows, {})
+    if key not in known:
+        known[key] = HotKeys.of(rows, key)
+    return known[key]
+
+
 def id_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that cuts any table down to the ids in the column `key` of `rows`.
 

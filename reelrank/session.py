@@ -9,7 +9,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,13 +61,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, which is taken on the way."""
+    seen = Observation()
+    kept = materialize(rows.observe(seen, F.count("*").alias("n")))
+    return kept, seen.get["n"]
+
+
 def spooled(rows: DataFrame) -> DataFrame:
     """Like `materialize`, through a table: later joins know its true size, and later scans can prune it.
 
     The table is removed when the application ends, so this is for batch jobs only.
     """
     folder = Folder(rows.sparkSession, fresh_folder(rows.sparkSession))
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression="zstd")
     folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 

@@ -23,11 +23,16 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(facts, lookup, as_if_large, monkeypatch, how):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
+def test_a_salted_join_equals_a_plain_one(facts, lookup, as_if_large, how):
     assert rows(lookup_join(facts, lookup, "key", how)) == rows(facts.join(lookup, "key", how))
 
 
+def test_every_hot_key_is_split_and_a_table_is_counted_once(spark, as_if_large):
+    crowded = spark.range(6 * 12_000).selectExpr("id div 6 AS key")
+    hot = joins.hot_keys(crowded, "key")
+    assert hot.shards.where("_shards = 2").count() == 12_000 and joins.hot_keys(crowded, "key") is hot
+
+
 def test_copies_of_a_hot_row_are_spread_over_tasks(spark, facts, lookup, as_if_large):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
