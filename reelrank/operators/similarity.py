@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import is_nonzero
 from reelrank.layouts import RECS
 from reelrank.operators.tile_kernel import Match
-from reelrank.operators.tiles import count_matches, match_lists, match_pairs
+from reelrank.operators.tiles import count_matches, match_lists, mutual_lists, mutual_pairs
 
 SIMILAR_ABOVE = 0.6
 
@@ -18,16 +18,15 @@ def directed(movie_vectors: DataFrame) -> DataFrame:
 
 def similar_pairs(movie_vectors: DataFrame, above: float = SIMILAR_ABOVE) -> DataFrame:
     """(mid, other, sim) for every ordered pair of different movies with a cosine above the threshold."""
-    vectors = directed(movie_vectors)
-    return match_pairs(vectors, vectors, Match(cosine=True, above=above)).toDF("mid", "other", "sim")
+    return mutual_pairs(directed(movie_vectors), Match(cosine=True, above=above)).toDF("mid", "other", "sim")
 
 
 def similar_lists(
     movie_vectors: DataFrame, above: float = SIMILAR_ABOVE, top: int | None = None, decimals: int | None = None
 ) -> DataFrame:
     """(mid, recs): the similar movies, most similar first, of each movie that has any."""
-    vectors = directed(movie_vectors)
-    lists = match_lists(vectors, vectors, Match(cosine=True, above=above, top=top, decimals=decimals))
+    vectors, match = directed(movie_vectors), Match(cosine=True, above=above, top=top, decimals=decimals)
+    lists = mutual_lists(vectors, match) if top is None else match_lists(vectors, vectors, match)
     return lists.selectExpr("id AS mid", f"cast(recs AS {RECS}) AS recs")
 
 

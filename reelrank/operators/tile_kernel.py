@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import inf
+from itertools import starmap
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,13 @@ from reelrank.operators.matrices import to_matrix
 # A patch of scores of this shape stays in the processor's cache.
 _PATCH_HEIGHT, _PATCH_WIDTH = 512, 2048
 _PAIRS_PER_STEP = 1 << 13
+_TASTE_SIZE = 128
+# A task passes matches on when it holds this many, which with one more patch is about 50 MB.
+MATCHES_PER_PART = 1 << 20
+
+# The queries, items and scores of some matches.
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NOTHING = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
 
 @dataclass(frozen=True)
@@ -25,12 +33,15 @@ class Match:
         above: Only scores strictly above this match.
         top: Keep this many best matches per query, the smaller id on ties, or all if None.
         decimals: Cut scores half-up to this many places before ranking them.
+        patience: With a `top`, let a query stop once this many times more items have not changed its list. Such
+            a search can miss matches.
     """
 
     cosine: bool = False
     above: float = -inf
     top: int | None = None
     decimals: int | None = None
+    patience: int | None = None
 
 
 class Tile:
@@ -38,21 +49,22 @@ class Tile:
 
     A fast single-precision product, scaled into [-1, 1], shortlists the pairs, with a margin that covers its
     error. Their scores are then computed in double precision in a fixed order, so that results, ties included,
-    do not depend on the tiling.
+    do not depend on the tiling. On the `diagonal`, both blocks are the same and each pair is taken once.
     """
 
-    def __init__(self, queries: pa.Table, items: pa.Table, excluded: pa.Table, match: Match):
-        self._match = match
+    def __init__(self, queries: pa.Table, items: pa.Table, excluded: pa.Table, match: Match, diagonal: bool, cell: int):
+        self._match, self._diagonal, self.cell = match, diagonal, cell
         self._query_ids, self._item_ids = queries["id"].to_numpy(), items["id"].to_numpy()
-        self._queries, self._items = to_matrix(queries["features"]), to_matrix(items["features"])
-        self._query_norms = np.linalg.norm(self._queries, axis=1)
-        self._item_norms = np.linalg.norm(self._items, axis=1)
+        self.queries, self.items = to_matrix(queries["features"]), to_matrix(items["features"])
+        self._query_norms = np.linalg.norm(self.queries, axis=1)
+        self._item_norms = np.linalg.norm(self.items, axis=1)
 
         query_scale = np.where(self._query_norms > 0, self._query_norms, 1.0)
         item_scale = self._item_norms[:, None] if match.cosine else self._item_norms.max() or 1.0
-        self._rough_queries = (self._queries / query_scale[:, None]).astype(np.float32)
-        self._rough_items = (self._items / item_scale).astype(np.float32)
-        self._margin = (self._items.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        self._rough_queries = (self.queries / query_scale[:, None]).astype(np.float32)
+        self._rough_items = (self.items / item_scale).astype(np.float32)
+        self._rough_lengths = np.linalg.norm(self._rough_items, axis=1)
+        self._margin = (self.items.shape[1] + 4) * float(np.finfo(np.float32).eps)
         self._rough_unit = np.ones(len(queries)) if match.cosine else query_scale * item_scale
         # A zero vector scores exactly 0 with everything, which needs no second look.
         floor = np.where(self._query_norms > 0, match.above / self._rough_unit, inf if match.above >= 0 else -inf)
@@ -64,17 +76,38 @@ class Tile:
         cells = np.sort((rows * len(items) + columns)[(rows >= 0) & (columns >= 0)])
         self._excluded_rows, self._excluded_columns = np.divmod(cells, len(items))
 
-    def matches(self) -> Iterator[pa.RecordBatch]:
-        """(id, recs) for the queries with a match in this tile."""
-        top = self._match.top
-        earlier_copies = None if top is None else _earlier_copies(self._items)
-        for band in self._bands():
-            columns = np.arange(len(self._items))
-            if top is not None:
-                # Of many identical items, only the first few that a query does not exclude can rank.
-                most_excluded = np.bincount(self._excluded(band)[0], minlength=1).max()
-                columns = columns[earlier_copies < top + most_excluded]
-            yield self._ranked(*self._shortlist(band, columns))
+    def scored(self) -> Iterator[Found]:
+        """The matches by position, a bounded number at a time. With a `top`, a query's come together and in order."""
+        top, every = self._match.top, np.arange(len(self.items))
+        earlier_copies = None if top is None else _earlier_copies(self.items)
+        for rows in self._tastes() if self._match.patience else self._bands():
+            if top is None:
+                yield from self._exact_matches(rows, every[rows[0] + 1 :] if self._diagonal else every)
+                continue
+            # Of many identical items, only the first few that a query does not exclude can rank.
+            most_excluded = np.bincount(self._excluded(rows)[0], minlength=1).max()
+            columns = every[earlier_copies < top + most_excluded]
+            yield self._best_with_patience(rows, columns) if self._match.patience else self._best(rows, columns)
+
+    def pairs(self) -> Iterator[pa.RecordBatch]:
+        """The matches as (id, item, r)."""
+        return starmap(self.as_pairs, self.scored())
+
+    def as_pairs(self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        """Name matches that are given by position."""
+        return pa.record_batch({"id": self._query_ids[rows], "item": self._item_ids[columns], "r": scores})
+
+    def lists(self) -> Iterator[pa.RecordBatch]:
+        """The matches as (id, recs). Without a `top`, a list comes in parts."""
+        for rows, columns, scores in self.scored():
+            yield as_lists(self._query_ids[rows], self._item_ids[columns], scores)
+
+    def mirrored_lists(self) -> Iterator[pa.RecordBatch]:
+        """Parts of the lists of both the queries and the items."""
+        for rows, columns, scores in self.scored():
+            queries, items, by_item = self._query_ids[rows], self._item_ids[columns], np.argsort(columns)
+            yield as_lists(queries, items, scores)
+            yield as_lists(items[by_item], queries[by_item], scores[by_item])
 
     def counts(self) -> Iterator[pa.RecordBatch]:
         """(id, n, n_excluded): how many items score above the threshold, and how many of those are excluded."""
@@ -84,79 +117,128 @@ class Tile:
         n = n_excluded.copy()
         for band in self._bands():
             floor = self._rough_floor[band, None]
-            doubtful = []
-            for columns, rough in self._patches(band, np.arange(len(self._items))):
+            for columns, rough in self._patches(band, np.arange(len(self.items))):
                 certain = rough > floor + self._margin
                 n[band] += np.bitwise_count(np.packbits(certain, axis=1)).sum(axis=1, dtype=np.int64)
                 rows, places = _true_cells((rough > floor - self._margin) ^ certain)
-                doubtful.append((rows + band.start, columns[places]))
-            n += self._count_exactly(*map(np.concatenate, zip(*doubtful)))
+                n += self._count_exactly(band[rows], columns[places])
         yield pa.record_batch({"id": self._query_ids, "n": n, "n_excluded": n_excluded})
 
-    def _bands(self) -> list[slice]:
-        return [slice(start, start + _PATCH_HEIGHT) for start in range(0, len(self._queries), _PATCH_HEIGHT)]
+    def _bands(self) -> list[np.ndarray]:
+        return np.array_split(np.arange(len(self.queries)), ceil(len(self.queries) / _PATCH_HEIGHT))
+
+    def _tastes(self) -> Iterator[np.ndarray]:
+        """Small groups of queries that point in similar directions, by repeated halving along the widest axis."""
+        groups = [np.arange(len(self.queries))]
+        while groups:
+            rows = groups.pop()
+            if len(rows) <= _TASTE_SIZE:
+                yield np.sort(rows)
+            else:
+                spread = self._rough_queries[rows] - self._rough_queries[rows].mean(axis=0)
+                widest = np.linalg.eigh(spread.T @ spread).eigenvectors[:, -1]
+                groups += np.array_split(rows[np.argsort(spread @ widest, kind="stable")], 2)
 
-    def _excluded(self, band: slice) -> tuple[np.ndarray, np.ndarray]:
-        within = slice(*np.searchsorted(self._excluded_rows, [band.start, band.stop]))
-        return self._excluded_rows[within] - band.start, self._excluded_columns[within]
+    def _excluded(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The excluded pairs of some rising rows, which are given by their places among these."""
+        within = slice(*np.searchsorted(self._excluded_rows, [rows[0], rows[-1] + 1]))
+        places = np.searchsorted(rows, self._excluded_rows[within])
+        theirs = rows[places] == self._excluded_rows[within]
+        return places[theirs], self._excluded_columns[within][theirs]
 
-    def _patches(self, band: slice, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rough scores of a band of queries, a few `columns` at a time. Excluded pairs get minus infinity."""
-        skipped_rows, skipped_columns = self._excluded(band)
-        places = np.full(len(self._items), -1)
+    def _patches(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rough scores of some queries, a few `columns` at a time. Excluded pairs get minus infinity."""
+        skipped_rows, skipped_columns = self._excluded(rows)
+        places = np.full(len(self.items), -1)
         places[columns] = np.arange(len(columns))
         skipped_patches, skipped_places = np.divmod(places[skipped_columns], _PATCH_WIDTH)
-        items = self._rough_items if len(columns) == len(self._items) else self._rough_items[columns]
+        queries = self._rough_queries[rows]
         for number, start in enumerate(range(0, len(columns), _PATCH_WIDTH)):
-            rough = self._rough_queries[band] @ items[start : start + _PATCH_WIDTH].T
+            some = columns[start : start + _PATCH_WIDTH]
+            rough = queries @ self._rough_items.take(some, 0).T
             here = np.flatnonzero(skipped_patches == number)
             rough[skipped_rows[here], skipped_places[here]] = -inf
-            yield columns[start : start + _PATCH_WIDTH], rough
+            if self._diagonal and some[0] <= rows[-1]:
+                rough[some <= rows[:, None]] = -inf
+            yield some, rough
 
-    def _shortlist(self, band: slice, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that may match. With a `top`, a query's bar rises as better items turn up."""
+    def _exact_matches(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[Found]:
+        """The pairs that may match, in bounded parts. With a `top`, a query's bar rises as better items turn up.
+
+        The search ends when no remaining item is long enough to reach any bar.
+        """
         top, decimals = self._match.top, self._match.decimals
-        slack = 2 * self._margin + (0.0 if decimals is None else 10.0**-decimals / self._rough_unit[band])
-        bar = self._rough_floor[band] - self._margin
+        slack = 2 * self._margin + (0.0 if decimals is None else 10.0**-decimals / self._rough_unit[rows])
+        bar = self._rough_floor[rows] - self._margin
         leaders = np.full((len(bar), top or 0), -inf, np.float32)
-        found = []
-        for columns, rough in self._patches(band, wanted):
+        reach = np.maximum.accumulate(np.append(self._rough_lengths[columns], -inf)[::-1])[::-1]
+        held, done = [], 0
+        for some, rough in self._patches(rows, columns):
+            done += len(some)
             if top is not None:
                 # The best of each stretch of items stands in for it, which can only set the bar too low.
-                stretch = max(1, len(columns) * (len(found) + 1) // (4 * top))
-                maxima = np.maximum.reduceat(rough, np.arange(0, len(columns), stretch), axis=1)
+                maxima = np.maximum.reduceat(rough, np.arange(0, len(some), max(1, done // (4 * top))), axis=1)
                 leaders = np.sort(np.hstack([leaders, maxima]), axis=1)[:, -top:]
                 bar = np.maximum(bar, leaders[:, 0] - slack, dtype=np.float32)
-            rows, places = _true_cells(rough > bar[:, None])
-            found.append((rows, columns[places], rough[rows, places]))
-        rows, columns, scores = map(np.concatenate, zip(*found))
-        kept = scores > bar[rows]
-        return rows[kept] + band.start, columns[kept]
+            at, places = _true_cells(rough > bar[:, None])
+            held.append((at, some[places], rough[at, places]))
+            finished = reach[done] + 2 * self._margin < bar.min()
+            if finished or sum(len(part[0]) for part in held) >= MATCHES_PER_PART:
+                at, found, scores = map(np.concatenate, zip(*held))
+                kept, held = scores > bar[at], []
+                yield self._verified(rows[at[kept]], found[kept])
+            if finished:
+                return
+
+    def _best(self, rows: np.ndarray, columns: np.ndarray, best: Found = _NOTHING) -> Found:
+        for found in self._exact_matches(rows, columns[np.argsort(-self._rough_lengths[columns])]):
+            best = ranked(*map(np.concatenate, zip(best, found)), self._match.top)
+        return best
+
+    def _best_with_patience(self, rows: np.ndarray, columns: np.ndarray) -> Found:
+        top, patience = self._match.top, self._match.patience
+        appeal = (self._rough_items @ self._rough_queries[rows].mean(axis=0))[columns]
+        columns = columns[np.argsort(-appeal, kind="stable")]
+        best, start, stop = _NOTHING, 0, patience**2 * top
+        while len(rows) and start < len(columns):
+            best = owners, chosen, _ = self._best(rows, columns[start:stop], best)
+            older = np.bincount(owners[~np.isin(chosen, columns[start:stop])], minlength=rows[-1] + 1)
+            rows, start, stop = rows[older[rows] < top], stop, stop * patience
+        return best
 
     def _exact_scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         scores = np.empty(len(rows))
         for start in range(0, len(rows), _PAIRS_PER_STEP):
             step = slice(start, start + _PAIRS_PER_STEP)
-            scores[step] = np.einsum("ij,ij->i", self._queries.take(rows[step], 0), self._items.take(columns[step], 0))
+            scores[step] = np.einsum("ij,ij->i", self.queries.take(rows[step], 0), self.items.take(columns[step], 0))
         return scores / (self._query_norms[rows] * self._item_norms[columns]) if self._match.cosine else scores
 
     def _count_exactly(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        return np.bincount(rows[self._exact_scores(rows, columns) > self._match.above], minlength=len(self._queries))
+        return np.bincount(rows[self._exact_scores(rows, columns) > self._match.above], minlength=len(self.queries))
 
-    def _ranked(self, rows: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
+    def _verified(self, rows: np.ndarray, columns: np.ndarray) -> Found:
         scores = self._exact_scores(rows, columns)
         kept = np.flatnonzero(scores > self._match.above)
         if self._match.decimals is not None:
             scale = 10.0**self._match.decimals
             scores = np.trunc(scores * scale + np.copysign(0.5, scores)) / scale + 0.0
-        # The sort is stable and a query's pairs come by item id, which settles ties.
-        kept = kept[np.lexsort((-scores[kept], rows[kept]))]
-        if self._match.top is not None:
-            kept = kept[_places_in_runs(rows[kept]) < self._match.top]
-        starts = np.flatnonzero(np.diff(rows[kept], prepend=-1))
-        entries = pa.StructArray.from_arrays([self._item_ids[columns[kept]], scores[kept]], ["item", "r"])
-        recs = pa.ListArray.from_arrays(np.append(starts, len(kept)).astype(np.int32), entries)
-        return pa.record_batch({"id": self._query_ids[rows[kept[starts]]], "recs": recs})
+        return rows[kept], columns[kept], scores[kept]
+
+
+def ranked(owners: np.ndarray, items: np.ndarray, scores: np.ndarray, top: int | None) -> Found:
+    """Matches by owner, then best first, then by item, and at most `top` of each owner."""
+    order = np.lexsort((items, -scores, owners))
+    if top is not None:
+        order = order[_places_in_runs(owners[order]) < top]
+    return owners[order], items[order], scores[order]
+
+
+def as_lists(owners: np.ndarray, items: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    """(id, recs), with a row for each run of one owner."""
+    starts = np.flatnonzero(np.append(len(owners) > 0, owners[1:] != owners[:-1]))
+    entries = pa.StructArray.from_arrays([items, scores], ["item", "r"])
+    recs = pa.ListArray.from_arrays(np.append(starts, len(owners)).astype(np.int32), entries)
+    return pa.record_batch({"id": owners[starts], "recs": recs})
 
 
 def _positions(ids: np.ndarray, among: pa.ChunkedArray) -> np.ndarray:

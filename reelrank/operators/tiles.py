@@ -1,119 +1,165 @@
-"""Compare one table of vectors with another without ever forming their pairs as rows.
+"""Compare vectors with vectors without ever forming their pairs as rows.
 
 Queries and items are hashed into blocks of bounded size, and each block of queries meets each block of items
 in one tile. A task multiplies a tile's two matrices and emits only the matches. Nothing that grows with the
 data is broadcast, and identical vectors spread over the tiles like any others.
-
-Vectors meet only within a `cell`. An exact search has one cell; an approximate one has many.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.lists import best_first
-from reelrank.operators.tile_kernel import Match, Tile
-from reelrank.session import small_table
+from reelrank.operators.joins import lookup_join
+from reelrank.operators.tile_kernel import Match, Tile, as_lists
+from reelrank.session import materialize_and_count, spooled
 
 MAX_BLOCK = 65_536
 MIN_TILE_PAIRS = 1 << 18
+MAX_EXCLUDED_PER_TILE = 1 << 21
+LISTS = "id bigint, recs array<struct<item: bigint, r: double>>"
+PAIRS = "id bigint, item bigint, r double"
+
+# The result of a search with patience depends on its tiles, so these must not depend on the cluster.
+_FIXED_CORES = 8
 _QUERY, _ITEM, _EXCLUDED = range(3)
 
 
 def match_lists(queries: DataFrame, items: DataFrame, match: Match, excluded: DataFrame | None = None) -> DataFrame:
     """(id, recs): each query's matches as a list of (item, r), best first. Queries without any have no row.
 
-    `queries` and `items` hold (id, features) and optionally `cell`. A query lies in one cell; an item may
-    lie in several. In a search without cells, `excluded` lists distinct (query, item) pairs to pass over.
+    `queries` and `items` hold (id, features), and `excluded` lists distinct (query, item) pairs to pass over.
     """
-    tiling = _Tiling(queries, items)
-    parts = tiling.matches(match, excluded)
-    if tiling.keeps_queries_whole:
-        return parts
-    merged = parts.groupBy("id").agg(best_first("flatten(collect_list(recs))", "item").alias("recs"))
-    return merged if match.top is None else merged.selectExpr("id", f"slice(recs, 1, {match.top:d}) AS recs")
+    tiling = Tiling(queries, items, excluded, _FIXED_CORES if match.patience else None)
+    parts = tiling.apply(Tile.lists, LISTS, match)
+    return parts if match.top is not None and tiling.keeps_queries_whole else _merged(parts, match.top)
 
 
 def match_pairs(queries: DataFrame, items: DataFrame, match: Match) -> DataFrame:
-    """The matches of `match_lists` as rows (id, item, r).
+    """The matches of `match_lists` as rows (id, item, r). Without a `top`, no list is ever assembled."""
+    if match.top is None:
+        return Tiling(queries, items).apply(Tile.pairs, PAIRS, match)
+    return match_lists(queries, items, match).selectExpr("id", "inline(recs)")
+
+
+def mutual_pairs(vectors: DataFrame, match: Match) -> DataFrame:
+    """`match_pairs` between different vectors of one table, without a `top`. Each pair is scored once."""
+    return both_ways(Tiling(vectors).apply(Tile.pairs, PAIRS, match))
 
-    Without a `top`, no list is ever assembled, and a query may visit several cells.
-    """
-    lists = _Tiling(queries, items).matches(match) if match.top is None else match_lists(queries, items, match)
-    return lists.selectExpr("id", "inline(recs)")
+
+def mutual_lists(vectors: DataFrame, match: Match) -> DataFrame:
+    """`mutual_pairs` as lists."""
+    return _merged(Tiling(vectors).apply(Tile.mirrored_lists, LISTS, match), None)
 
 
 def count_matches(queries: DataFrame, items: DataFrame, match: Match, excluded: DataFrame) -> DataFrame:
     """(id, n, n_excluded): how many items score above the threshold, and how many of them are `excluded`."""
-    parts = _Tiling(queries, items).apply(Tile.counts, "id bigint, n bigint, n_excluded bigint", match, excluded)
+    parts = Tiling(queries, items, excluded).apply(Tile.counts, "id bigint, n bigint, n_excluded bigint", match)
     return parts.groupBy("id").agg(F.expr("sum(n) AS n"), F.expr("sum(n_excluded) AS n_excluded"))
 
 
-class _Tiling:
-    """The tiles for two tables, sized from their row counts per cell."""
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """`PAIRS` and their mirror images."""
+    return pairs.selectExpr("stack(2, id, item, item, id) AS (id, item)", "r")
 
-    def __init__(self, queries: DataFrame, items: DataFrame):
-        spark = queries.sparkSession
-        self._queries, self._items = _tagged(queries, _QUERY), _tagged(items, _ITEM)
-        sizes = self._queries.union(self._items).groupBy("cell").agg(
-            F.expr(f"count_if(role = {_QUERY}) AS queries"), F.expr(f"count_if(role = {_ITEM}) AS items")
-        )
-        cells = sorted(sizes.where("queries > 0 AND items > 0").collect())
-        cores = spark.sparkContext.defaultParallelism
-        pairs_per_tile = max(MIN_TILE_PAIRS, ceil(sum(n * m for _, n, m in cells) / cores))
-        grids, tiles, shipped = [], 0, 0
-        for cell, n_queries, n_items in cells:
-            columns = ceil(n_items / MAX_BLOCK)
-            rows = max(ceil(n_queries / MAX_BLOCK), ceil(n_queries * n_items / columns / pairs_per_tile))
-            grids.append((cell, tiles, rows, columns))
-            tiles += rows * columns
-            shipped += n_queries * columns + n_items * rows
-        self._grids = grids
-        self._partitions = max(1, min(tiles, max(cores, ceil(shipped / (2 * MAX_BLOCK)))))
-        self.keeps_queries_whole = all(width == 1 for *_, width in grids)
-
-    def matches(self, match: Match, excluded: DataFrame | None = None) -> DataFrame:
-        schema = "id bigint, recs array<struct<item: bigint, r: double>>"
-        return self.apply(Tile.matches, schema, match, excluded)
-
-    def apply(self, kernel: Callable, schema: str, match: Match, excluded: DataFrame | None) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches)
-            sides = [rows.filter(pc.equal(rows["role"], role)).sort_by("id") for role in (_QUERY, _ITEM, _EXCLUDED)]
-            if len(sides[_QUERY]) and len(sides[_ITEM]):
-                yield from kernel(Tile(*sides, match))
 
-        own_row, own_column = "pmod(xxhash64(id), height)", "pmod(xxhash64(item), width)"
-        routed = self._route(self._queries, own_row, "explode(sequence(0, width - 1))").union(
-            self._route(self._items, "explode(sequence(0, height - 1))", own_column)
+class Tiling:
+    """The tiles for a search, sized from the row counts.
+
+    Without `items`, the queries meet each other, in the tiles on and above the diagonal. If they have a column
+    `cell`, only those of one cell meet.
+    """
+
+    def __init__(
+        self,
+        queries: DataFrame,
+        items: DataFrame | None = None,
+        excluded: DataFrame | None = None,
+        cores: int | None = None,
+    ):
+        self._mutual, has_cells = items is None, "cell" in queries.columns
+        self._queries, self._items = _tagged(queries, _QUERY), _tagged(queries if self._mutual else items, _ITEM)
+        self._excluded, n_excluded = (None, 0) if excluded is None else materialize_and_count(excluded)
+        if self._mutual:
+            sizes = self._queries.groupBy("cell").agg(F.count("*").alias("n"), F.count("*").alias("m"))
+        else:
+            sizes = self._queries.union(self._items).groupBy("cell")
+            sizes = sizes.agg(F.expr(f"count_if(role = {_QUERY}) AS n"), F.expr(f"count_if(role = {_ITEM}) AS m"))
+
+        cores = cores or queries.sparkSession.sparkContext.defaultParallelism
+        wanted = "1" if has_cells else f"least({cores}, double(n) * m / {MIN_TILE_PAIRS})"
+        width = f"ceil(greatest(1, m / {MAX_BLOCK}))"
+        needed = f"greatest({wanted}, {n_excluded} / {MAX_EXCLUDED_PER_TILE})"
+        height = f"ceil(greatest(1, n / {MAX_BLOCK}, {needed} / {width}))"
+        if self._mutual:
+            height = width = f"ceil(greatest(1, n / {MAX_BLOCK}, floor(sqrt(2 * {wanted}))))"
+        self._shape = [f"{height} AS height", f"{width} AS width"]
+        self._grids = spooled(sizes) if has_cells else None
+        tiles, shipped, height, width = (
+            (self._grids or sizes)
+            .selectExpr("*", *self._shape)
+            .selectExpr("sum(height * width)", "sum(n * width + m * height)", "max(height)", "max(width)")
+            .fillna(1)
+            .first()
         )
-        if excluded is not None:
-            tagged = excluded.toDF("id", "item").selectExpr(
-                "0 AS cell", f"{_EXCLUDED} AS role", "id", "item", "array() AS features"
-            )
-            routed = routed.union(self._route(tagged, own_row, own_column))
+        self._only_shape = [f"{height}L AS height", f"{width}L AS width"]
+        self._partitions = min(tiles, max(2 * cores if self._mutual else cores, ceil(shipped / (2 * MAX_BLOCK))))
+        self.keeps_queries_whole = width == 1
+
+    def apply(self, kernel: Callable[[Tile], Iterator[pa.RecordBatch]], schema: str, match: Match) -> DataFrame:
+        """The rows that a kernel makes of all tiles."""
+        mutual = self._mutual
+
+        def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _, cell, down, across = (part.as_py() for part in key)
+            rows = pa.Table.from_batches(batches)
+            queries, items, excluded = (rows.filter(pc.equal(rows["role"], role)).sort_by("id") for role in range(3))
+            if len(queries) and len(items):
+                yield from kernel(Tile(queries, items, excluded, match, mutual and down == across, cell))
+
+        row, column = "pmod(xxhash64(id), height)", "pmod(xxhash64(item), width)"
+        first_column, last_row = (row, column) if mutual else ("0L", "height - 1")
+        routed = self._route(self._queries, row, f"explode(sequence({first_column}, width - 1))")
+        routed = routed.union(self._route(self._items, f"explode(sequence(0L, {last_row}))", column))
+        if self._excluded:
+            pairs = self._excluded.toDF("id", "item")
+            tagged = pairs.selectExpr("0 AS cell", f"{_EXCLUDED} AS role", "id", "item", "array() AS features")
+            routed = routed.union(self._route(tagged, row, column))
         # Tiles are small to ship but slow to compute, so they are dealt out evenly and never coalesced.
-        dealt = routed.withColumn("part", F.expr(f"int(tile % {self._partitions})"))
-        return dealt.repartitionById(self._partitions, "part").groupBy("part", "tile").applyInArrow(run, schema)
+        dealt = routed.repartitionById(self._partitions, "part")
+        return dealt.groupBy("part", "cell", "down", "across").applyInArrow(run, schema)
 
     def _route(self, rows: DataFrame, row: str, column: str) -> DataFrame:
-        placed = self._with_grid(rows).selectExpr("*", f"{row} AS down", f"{column} AS across")
-        return placed.selectExpr("start + bigint(down) * width + across AS tile", "role", "id", "item", "features")
-
-    def _with_grid(self, rows: DataFrame) -> DataFrame:
-        if len(self._grids) == 1:
-            [(cell, start, height, width)] = self._grids
-            grid = [f"{start} AS start", f"{height} AS height", f"{width} AS width"]
-            return rows.where(f"cell = {cell}").selectExpr("*", *grid)
-        # One row per cell, and the callers bound the number of cells.
-        grids = small_table(rows.sparkSession, self._grids, "cell int, start bigint, height int, width int")
-        return rows.join(F.broadcast(grids), "cell")
+        if self._grids:
+            shaped = lookup_join(rows, self._grids, "cell").selectExpr("*", *self._shape)
+        else:
+            shaped = rows.selectExpr("*", *self._only_shape)
+        part = f"int(pmod(cell + down * width + across, {self._partitions})) AS part"
+        placed = shaped.selectExpr("*", f"{row} AS down", f"{column} AS across")
+        return placed.selectExpr(part, "down", "across", *rows.columns)
 
 
 def _tagged(vectors: DataFrame, role: int) -> DataFrame:
     cell = "cell" if "cell" in vectors.columns else "0 AS cell"
     return vectors.selectExpr(cell, f"{role} AS role", "id", "id AS item", "features")
+
+
+def _merged(parts: DataFrame, top: int | None) -> DataFrame:
+    """Join the parts of each list. This is the only place where a whole list is in one task."""
+
+    def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists in batches:
+            items, scores = (lists[name].flatten().to_numpy() for name in ("items", "scores"))
+            bounds = pairwise(np.append(0, np.cumsum(lists["items"].value_lengths().to_numpy())))
+            orders = [start + np.lexsort((items[start:stop], -scores[start:stop]))[:top] for start, stop in bounds]
+            order = np.concatenate(orders)
+            yield as_lists(np.repeat(lists["id"].to_numpy(), list(map(len, orders))), items[order], scores[order])
+
+    whole = parts.groupBy("id").agg(F.expr("collect_list(struct(recs.item AS items, recs.r AS scores)) AS parts"))
+    flat = whole.selectExpr("id", "flatten(parts.items) AS items", "flatten(parts.scores) AS scores")
+    return flat.mapInArrow(in_order, LISTS)

@@ -1,11 +1,15 @@
 """The approximate jobs and the clustering, against exact answers."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.layouts import MOVIE_FACTORS
-from reelrank.operators.approximate import approximate_pairs
+from reelrank.operators import approximate
+from reelrank.operators.approximate import approximate_pairs, approximate_user_lists
 from reelrank.operators.clustering import shelves
+from reelrank.operators.matrices import to_lists
+from reelrank.operators.prediction import Model
 from reelrank.operators.similarity import similar_pairs
 from reelrank.operators.statistics import audience_estimates, audience_sketches
 from reelrank.plans import evaluation, recommendations, recommendations_sql, similarity, similarity_sql, statistics
@@ -14,6 +18,10 @@ from reelrank.sources.store import Store
 from tests.support import assert_matches_sql, assert_rows, database, rows
 
 
+def factor_table(spark, key: str, points: np.ndarray):
+    return spark.createDataFrame(pa.table({key: range(len(points)), "features": to_lists(points)}))
+
+
 def assert_nearly_all_pairs(found: list[tuple], exact: list[tuple]) -> None:
     sims, true_sims = ({(a, b): sim for a, b, sim in pairs} for pairs in (found, exact))
     assert len(sims) == len(found) >= 0.9 * len(exact) > 0
@@ -27,7 +35,7 @@ def test_approximate_pairs_are_true_and_nearly_complete(spark, tables):
     assert_nearly_all_pairs(rows(similarity.approx_item_similarity(spark, tables)), exact)
 
 
-def test_search_depth_adapts_to_vectors_without_clusters_and_is_repeatable(spark):
+def test_vectors_without_clusters_are_searched_well_and_repeatably(spark):
     random = np.random.default_rng(5)
     points = random.normal(size=(1500, 16)) * random.uniform(0.1, 10, (1500, 1))
     points[:5], points[5:25] = 0, points[25]
@@ -37,6 +45,26 @@ def test_search_depth_adapts_to_vectors_without_clusters_and_is_repeatable(spark
     assert rows(approximate_pairs(table.repartition(3))) == found
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_the_few_pairs_among_random_vectors_are_found_across_many_cells(spark, monkeypatch, seed):
+    monkeypatch.setattr(approximate, "VECTORS_PER_CELL", 1000)
+    points = np.random.default_rng(seed).normal(size=(5000, 50))
+    table = factor_table(spark, "mid", points)
+    assert_nearly_all_pairs(rows(approximate_pairs(table)), rows(similar_pairs(table)))
+
+
+@pytest.mark.parametrize(("seed", "length", "density"), [(0, 50, 1.0), (1, 50, 0.1), (2, 8, 1.0), (3, 20, 0.3)])
+def test_the_best_movies_of_random_vectors_are_found(spark, seed, length, density):
+    random = np.random.default_rng(seed)
+    users, movies = (random.normal(size=(n, length)) * (random.random((n, length)) < density) for n in (2000, 8000))
+    model = Model(factor_table(spark, "uid", users), factor_table(spark, "mid", movies))
+    found = set(rows(approximate_user_lists(model, model.movies).selectExpr("uid", "explode(recs.mid)")))
+    scores = users @ movies.T
+    top = np.argpartition(-scores, 10)[:, :10]
+    best = {(uid, mid) for uid, mids in enumerate(top) for mid in mids if scores[uid, mid] > 0}
+    assert len(found & best) >= 0.9 * len(best)
+
+
 def test_approximate_lists_hold_true_scores_and_nearly_all_best_movies(spark, tables):
     found = recommendations.approx_user_top_n(spark, tables)
     connection = database(tables)
