@@ -1,14 +1,17 @@
 """The movie catalog: versions of a movie, its tags, its genres and its serving page."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import GENRES, matching_genres
+from reelrank.functions.text import trimmed
 from reelrank.layouts import MOVIE_TEXTS
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ranking import first_per_group, nest, top_per_group
+from reelrank.session import spooled
 
 
 def catalog_ids(movies: DataFrame) -> DataFrame:
@@ -64,6 +67,20 @@ def catalog_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return latest.join(before, "mid", "left").selectExpr("mid", *MOVIE_TEXTS, f"{status} AS status")
 
 
+def weighted_terms(movies: DataFrame, taggings: DataFrame) -> DataFrame:
+    """(mid, term, weight): hashes of the genres, actors, directors and tags of catalog movies.
+
+    Terms are trimmed and A to Z lower-cased. Rarer ones weigh more, and one that all movies have is left out.
+    """
+    listed = movies.unpivot("mid", ["genres", "actors", "directors"], "kind", "text")
+    tags = lookup_join(distinct_tags(taggings), catalog_ids(movies), "mid", "left_semi", taggings)
+    pieces = listed.withColumn("text", F.explode(F.split("text", r"\|"))).union(tags.selectExpr("mid", "'tag'", "tag"))
+    cleaned = pieces.withColumn("text", F.translate(trimmed(F.col("text")), ascii_uppercase, ascii_lowercase))
+    terms = spooled(cleaned.where("text != ''").selectExpr("mid", "xxhash64(kind, text) AS term").distinct())
+    weight = F.log(catalog_ids(movies).count() / F.count("*")).alias("weight")
+    return lookup_join(terms, terms.groupBy("term").agg(weight).where("weight > 0"), "term")
+
+
 def top_tags(taggings: DataFrame, n: int) -> DataFrame:
     """(mid, top_tags): the non-empty tags that the most distinct users gave a movie, joined by `|`."""
     votes = taggings.where("tag != ''").groupBy("mid", "tag").agg(F.count_distinct("uid").alias("users"))

@@ -1,6 +1,8 @@
 """What the exact similarity jobs return, in DuckDB SQL."""
 
-from reelrank.plans.common_sql import CATALOG, COSINES, LIST_TEXT, LISTED_EDGES, SIMILAR_PAIRS, rank
+from string import ascii_lowercase, ascii_uppercase
+
+from reelrank.plans.common_sql import CATALOG, COSINES, LIST_TEXT, LISTED_EDGES, SIMILAR_PAIRS, USABLE, rank, trimmed
 
 _STEPS = f"(SELECT * FROM {LISTED_EDGES} WHERE sim > 0.6)"
 
@@ -46,3 +48,36 @@ best AS (
 )
 SELECT mid, {rank("mid", "strength DESC, other")}, other, strength FROM best QUALIFY rank <= 20
 """
+
+_LOWERED = f"translate({trimmed('text')}, '{ascii_uppercase}', '{ascii_lowercase}')"
+_PIECES = " UNION ALL ".join(
+    f"SELECT mid, '{column}' AS kind, unnest(string_split({column}, '|')) AS text FROM movies"
+    for column in ("genres", "actors", "directors")
+)
+
+NEAREST_BY_CONTENT = f"""
+WITH terms AS (
+    SELECT DISTINCT mid, kind, {_LOWERED} AS term
+    FROM ({_PIECES} UNION ALL SELECT mid, 'tag', tag FROM movie_tags SEMI JOIN movies USING (mid)) WHERE term != ''
+),
+weights AS (SELECT *, ln((SELECT count(*) FROM {CATALOG}) / count(*) OVER (PARTITION BY kind, term)) AS w FROM terms),
+vectors AS (SELECT *, sqrt(sum(w * w) OVER (PARTITION BY mid)) AS norm FROM weights WHERE w > 0)
+SELECT mid, {rank("mid", "r DESC, other")}, other, r
+FROM (
+    SELECT a.mid, b.mid AS other, round(sum(a.w * b.w) / any_value(a.norm * b.norm), 9) AS r
+    FROM vectors a JOIN vectors b USING (kind, term) WHERE a.mid != b.mid GROUP BY ALL
+)
+WHERE r > 0 QUALIFY rank <= 20
+"""
+
+NEAREST_BY_FANS = f"""
+WITH likes AS (
+    SELECT *, count(*) OVER (PARTITION BY mid) AS fans FROM (SELECT DISTINCT uid, mid FROM {USABLE} WHERE score > 3)
+)
+SELECT mid, {rank("mid", "r DESC, other")}, other, n_both, r
+FROM (
+    SELECT a.mid, b.mid AS other, count(*) AS n_both, round(count(*) / sqrt(any_value(a.fans * b.fans)), 9) AS r
+    FROM likes a JOIN likes b USING (uid) WHERE a.mid != b.mid GROUP BY ALL
+)
+WHERE n_both >= 2 QUALIFY rank <= 20
+"""
