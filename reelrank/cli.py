@@ -25,10 +25,11 @@ from reelrank.plans import (
     training,
 )
 from reelrank.session import build_session
+from reelrank.sources.log_files import LogFiles
 from reelrank.sources.store import Store
 from reelrank.sources.tables import Connector
-from reelrank.sources.topics import FolderTopic, KafkaTopic, LogFiles, Topic
-from reelrank.streaming import logs, recommender
+from reelrank.sources.topics import FolderTopic, KafkaTopic, Topic
+from reelrank.streaming import cache_recommender, logs, pages, recommender
 from reelrank.streaming import model as live_model
 from reelrank.streaming import ratings as live_ratings
 from reelrank.streaming import statistics as live_statistics
@@ -36,7 +37,7 @@ from reelrank.streaming import statistics as live_statistics
 Job = Callable[..., DataFrame]
 
 _BATCH_MODULES = (ingest, catalog, ratings, statistics, training, recommendations, similarity, scoring, evaluation)
-_STREAMING_MODULES = (logs, recommender, live_statistics, live_ratings, live_model, system)
+_STREAMING_MODULES = (logs, pages, recommender, cache_recommender, live_statistics, live_ratings, live_model, system)
 
 JOBS: dict[str, Job] = {
     name: function
@@ -47,7 +48,7 @@ JOBS: dict[str, Job] = {
 }
 
 
-def parse_topic(address: str) -> Topic:
+def parse_topic(address: str) -> Topic | LogFiles:
     """`kafka://HOST:PORT/TOPIC?OPTION=VALUE`, `text:FOLDER` of rolled logs, or a folder of Parquet records."""
     if address.startswith("kafka://"):
         url = urlsplit(address)
@@ -93,6 +94,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         Store(spark, root, options.format, {name: Connector(**route) for name, route in routes.get(side, {}).items()})
         for side, root in (("data", options.data), ("out", options.out))
     )
+    data = data.reading(**dict(item.split("=", 1) for item in options.read))
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, data, out, **settings)
     else:
@@ -127,6 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--format", default="parquet", help="the file format of the tables")
     common.add_argument("--connectors", type=Path, help="a JSON file that routes tables to external systems")
     common.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting")
+    common.add_argument(
+        "--read", action="append", default=[], metavar="TABLE=OTHER", help="such as ratings=current_ratings"
+    )
     common.add_argument("--topic", action="append", default=[], metavar="NAME=ADDRESS", help=parse_topic.__doc__)
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")

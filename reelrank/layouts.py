@@ -16,11 +16,11 @@ class Layout:
         key: The columns that identify a row in upserts. A snapshot is stored as given, repeated keys too.
         newest: The columns whose highest values decide which version of a key is current, null being
             lowest. Where they tie, or if there are none, the version written last is.
-        lookup: The columns that readers filter by. Rows are clustered by the first and sorted by all, and
-            Parquet files get a Bloom filter for the others.
+        lookup: The columns that readers filter by, and by which the rows are laid out.
         format: The file format, if it must differ from the store's.
         long_rows: Whether a row can run to megabytes. Row groups are then kept small, and with them the
             batches that a reader holds in memory.
+        state: Whether it changes a batch at a time, in a folder per batch, and not as one plain snapshot.
     """
 
     name: str
@@ -30,6 +30,12 @@ class Layout:
     lookup: tuple[str, ...] = ()
     format: str | None = None
     long_rows: bool = False
+    state: bool = False
+
+
+def state(name: str, schema: str, *key: str, **details) -> Layout:
+    """The layout of a table that changes a batch at a time. Unless `lookup` says otherwise, it is looked up by key."""
+    return Layout(name, schema, key, state=True, **{"lookup": key, **details})
 
 
 # The catalog's text columns, in the order of the delivered file.
@@ -60,3 +66,24 @@ MOVIE_FACTORS = Layout("movie_factors", "mid bigint, features array<double>", ke
 USER_RECS = Layout("user_recs", f"uid bigint, recs {RECS}", key=("uid",))
 MOVIE_NEIGHBORS = Layout("movie_neighbors", f"mid bigint, recs {RECS}", key=("mid",), long_rows=True)
 GENRE_TOP_MOVIES = Layout("genre_top_movies", f"genre string, recs {RECS}", key=("genre",))
+
+# Tables that jobs keep more current than the ones above.
+MERGED_RATINGS = state("merged_ratings", f"{RATING_SCHEMA}, origin string", "uid", "mid", newest=("ts",), lookup=())
+CURRENT_RATINGS = state("current_ratings", EVENT_SCHEMA, "uid", "mid", newest=("ts", "seq", "score"))
+LIVE_RECENT_LISTS = state("live_recent_lists", f"{RECENT_LISTS.schema}, seqs array<bigint>", "list_key")
+LIVE_USER_FACTORS = state("live_user_factors", "uid bigint, n bigint, features array<double>", "uid")
+LIVE_MOVIE_FACTORS = state("live_movie_factors", "mid bigint, n bigint, features array<double>", "mid")
+LIVE_MOVIE_NEIGHBORS = state("live_movie_neighbors", MOVIE_NEIGHBORS.schema, "mid", long_rows=True)
+
+# Which of them a store can read in place of which input, by the two names.
+STAND_INS = {
+    (usual.name, other.name): other
+    for usual, other in (
+        (RATINGS, MERGED_RATINGS),
+        (RATINGS, CURRENT_RATINGS),
+        (RECENT_LISTS, LIVE_RECENT_LISTS),
+        (USER_FACTORS, LIVE_USER_FACTORS),
+        (MOVIE_FACTORS, LIVE_MOVIE_FACTORS),
+        (MOVIE_NEIGHBORS, LIVE_MOVIE_NEIGHBORS),
+    )
+}

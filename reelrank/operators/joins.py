@@ -1,18 +1,17 @@
 """Joins that stay balanced when one user or movie holds a large share of the rows."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.session import materialize_and_count
+from reelrank.session import materialize
 
-ROWS_PER_SHARD = 100_000
+MIN_ROWS_PER_SHARD = 100_000
 MAX_PUSHED_IDS = 1000
-_BYTES_PER_HOT_KEY = 24
 
 _counted: WeakKeyDictionary[DataFrame, dict[str, "HotKeys"]] = WeakKeyDictionary()
 
@@ -29,9 +28,9 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
-    """Whether `copies` of `rows` are known to stay within the session's limit for broadcasts."""
-    return estimated_bytes(rows) * copies <= broadcast_limit(rows.sparkSession)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are known to stay within the session's limit for broadcasts."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 @dataclass(frozen=True)
@@ -46,17 +45,20 @@ class HotKeys:
     shards: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, rows_per_shard: int | None = None) -> "HotKeys":
-        """Count `rows` now. The answer stays on the cluster, however long, and can serve any number of joins."""
-        limit = rows_per_shard or ROWS_PER_SHARD
-        most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        crowded = rows.groupBy(key).count().where(f"count > {limit}")
-        shards = crowded.selectExpr(key, f"int(least(ceil(count / {limit}), {most})) AS _shards")
-        shards, found = materialize_and_count(shards)
-        if not found:
+    def of(cls, rows: DataFrame, key: str, parts: int | None = None, min_rows: int | None = None) -> "HotKeys":
+        """Count `rows` now. A key is hot if it has more rows than one of `parts` equal parts of them.
+
+        There are fewer such keys than parts, by default the shuffle partitions, so their table can be broadcast.
+        """
+        parts = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        least, seen = min_rows or MIN_ROWS_PER_SHARD, Observation()
+        counts = rows.groupBy(key).count().observe(seen, F.sum("count").alias("total"), F.max("count").alias("most"))
+        crowded = materialize(counts.where(f"count > {least}"))
+        limit = max(least, (seen.get.get("total") or 0) // parts)
+        if (seen.get.get("most") or 0) <= limit:
             return cls(key)
-        small = found * _BYTES_PER_HOT_KEY <= broadcast_limit(rows.sparkSession)
-        return cls(key, F.broadcast(shards) if small else shards)
+        shards = crowded.where(f"count > {limit}").selectExpr(key, f"int(ceil(count / {limit})) AS _shards")
+        return cls(key, F.broadcast(shards))
 
     def mark(self, rows: DataFrame, name: str = "_shards") -> DataFrame:
         """Add each row's number of shards, which is 1 for all but the hot keys, as the column `name`."""
@@ -66,7 +68,12 @@ class HotKeys:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", counted: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, however skewed, to a `lookup` that has few rows per value of the numeric `key`.
 
@@ -78,15 +85,16 @@ def lookup_join(
         how: "inner", "left", "left_semi" or "left_anti".
         counted: Rows with the same hot keys that are cheaper to scan than `rows`. A DataFrame is counted once
             per key, however many joins name it.
+        also: Further columns that must be equal.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), [key, *also], how)
     hot = hot_keys(rows if counted is None else counted, key)
     if hot.shards is None:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, [key, *also], how)
     salted = hot.mark(rows).selectExpr(*rows.columns, "spark_partition_id() % _shards AS _salt")
     copied = hot.mark(lookup).selectExpr(*lookup.columns, "explode(sequence(0, _shards - 1)) AS _salt")
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [key, *also, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -97,14 +105,38 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return known[key]
 
 
-def id_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that cuts any table down to the ids in the column `key` of `rows`.
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket, from 0, in which a stored table keeps a key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
-    The ids of a few rows become a predicate, with which a scan skips most of a table sorted by that key.
+
+class KeyFilter:
+    """Cuts any table down to the values in the column `key` of some rows, such as the users of a micro-batch.
+
+    A few distinct values become a predicate, with which a scan skips most of a table that is sorted by the key.
     """
-    ids = [f"{row[0]:d}L" for row in rows.select(key).take(MAX_PUSHED_IDS + 1)]
-    if len(ids) > MAX_PUSHED_IDS:
-        wanted = rows.select(key).distinct()
-        return lambda table: lookup_join(table, wanted, key, "left_semi")
-    predicate = F.expr(f"{key} IN ({', '.join(dict.fromkeys(ids))})" if ids else "false")
-    return lambda table: table.where(predicate)
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.key = key
+        self._wanted = rows.select(key).distinct()
+        listed = self._wanted.select(key, F.xxhash64(key)).take(MAX_PUSHED_IDS + 1)
+        self._hashes = dict(listed) if len(listed) <= MAX_PUSHED_IDS else None
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        if self._hashes is None:
+            return lookup_join(table, self._wanted, self.key, "left_semi").select(table.columns)
+        return table.where(_is_in(self.key, self._hashes))
+
+    def in_buckets(self, column: str, buckets: int) -> Column:
+        """A predicate that picks, in a column of `bucket_of`, the buckets that can hold the values."""
+        if self._hashes is None:
+            touched = self._wanted.select(bucket_of(self.key, buckets)).distinct()
+            return _is_in(column, [bucket for [bucket] in touched.collect()])
+        return _is_in(column, {code % buckets for code in self._hashes.values()})
+
+
+def _is_in(column: str, values: Collection) -> Column:
+    if values and all(isinstance(value, int) for value in values):
+        # One expression is parsed much faster than a thousand literals are handed over.
+        return F.expr(f"{column} IN ({', '.join(f'{value}L' for value in values)})")
+    return F.col(column).isin(list(values))

@@ -29,7 +29,7 @@ def replay_scores(events: DataFrame, ratings: DataFrame, lists: DataFrame, scori
     unseen = f"slice(filter(pool, e -> e.since IS NULL OR e.since > seq), 1, {scoring.candidates:d}).mid"
     pools = spooled(_pools(triggers, neighbors, seen, scoring))
     chosen = triggers.join(pools, _SPAN).selectExpr("seq", "uid", *RECENT_ARRAYS, f"explode({unseen}) AS mid")
-    found = weigh(lookup_join(chosen, neighbors.lookups, "mid"), ["seq", "uid"])
+    found = weigh(chosen, neighbors, ["seq", "uid"], chosen)
     return scores(found, scoring, ["seq", "uid"])
 
 

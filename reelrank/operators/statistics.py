@@ -81,13 +81,11 @@ def monthly_chart(ratings: DataFrame, movies: DataFrame, n: int) -> DataFrame:
     """
     dated = ratings.where("ts IS NOT NULL").select(utc_month("ts").alias("yearmonth"), "mid")
     counts = spooled(in_catalog(dated.groupBy("yearmonth", "mid").count(), movies))
-    chart = top_per_group(counts, ["yearmonth"], [F.desc("count"), "mid"], n)
+    chart = spooled(top_per_group(counts, ["yearmonth"], [F.desc("count"), "mid"], n))
     before = counts.select(next_month("yearmonth").alias("yearmonth"), "mid", F.col("count").alias("had"))
-    # The chart has at most `n` rows per calendar month, whatever the size of the data.
-    charted = before.join(F.broadcast(chart), ["yearmonth", "mid"], "left_semi")
+    charted = spooled(before.join(chart, ["yearmonth", "mid"], "left_semi"))
     previous = (
-        before.toDF("yearmonth", "rival", "rival_had")
-        .join(F.broadcast(charted), "yearmonth")
+        lookup_join(before.toDF("yearmonth", "rival", "rival_had"), charted, "yearmonth")
         .where("rival_had > had OR (rival_had = had AND rival <= mid)")
         .groupBy("yearmonth", "mid")
         .agg(F.expr("int(count(*)) AS previous_rank"))

@@ -65,7 +65,7 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows, which is taken on the way."""
     seen = Observation()
     kept = materialize(rows.observe(seen, F.count("*").alias("n")))
-    return kept, seen.get["n"]
+    return kept, seen.get.get("n", 0)
 
 
 def spooled(rows: DataFrame) -> DataFrame:
@@ -89,6 +89,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session has chosen itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A literal table whose size the optimizer knows and whose scan needs no Python worker."""
     fields = StructType.fromDDL(schema)

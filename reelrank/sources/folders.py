@@ -1,10 +1,17 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
+def digest(*parts: object) -> str:
+    """A short name for a combination of versions and settings."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
 class Folder:
-    """A path on HDFS, an object store or a shared disk."""
+    """A path on HDFS, an object store or a shared disk. An empty name stands for the path itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -17,7 +24,7 @@ class Folder:
         return self._hadoop_path(self._root, name) if name else self._root
 
     def has(self, name: str = "") -> bool:
-        """Whether an entry exists; without a name, whether the folder itself does."""
+        """Whether an entry exists."""
         return self._files.exists(self._entry(name))
 
     def names(self, subfolder: str = "") -> list[str]:
@@ -30,6 +37,25 @@ class Folder:
         """The bytes in and below an entry."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
+    def version(self) -> str:
+        """A text that changes whenever the files at this path, or matching this pattern, do."""
+        matches = [*(self._files.globStatus(self._root) or ())]
+        sizes = [self._files.getContentSummary(status.getPath()).getLength() for status in matches]
+        # Folders in an object store have no time of their own, but the marker of a finished write has.
+        if len(matches) == 1 and matches[0].isDirectory():
+            matches += self._files.globStatus(self._entry("_SUCCESS")) or ()
+        return digest(sizes, [(status.getPath().toString(), status.getModificationTime()) for status in matches])
+
+    def read(self, name: str) -> str | None:
+        """A small text file, if it is there."""
+        if not self.has(name):
+            return None
+        stream = self._files.open(self._entry(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write(self, name: str, text: str = "") -> None:
         """Write a small text file."""
         stream = self._files.create(self._entry(name))
@@ -38,13 +64,19 @@ class Folder:
         finally:
             stream.close()
 
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._files.mkdirs(self._root)
+
     def set_modified(self, name: str, epoch_millis: int) -> None:
         """Set a file's modification time."""
         self._files.setTimes(self._entry(name), epoch_millis, -1)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free."""
-        if not self._files.rename(self._entry(name), self._entry(new_name)):
+        target = self._entry(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._entry(name), target):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
     def remove(self, name: str) -> None:

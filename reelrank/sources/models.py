@@ -1,18 +1,13 @@
-"""How factor models are stored."""
-
-from functools import partial
+"""How factor models are stored. Every trainer switches the two tables of the model in service together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelrank.layouts import MOVIE_FACTORS, USER_FACTORS, Layout
+from reelrank.functions.scores import is_finite
+from reelrank.layouts import MOVIE_FACTORS, USER_FACTORS
 from reelrank.operators.prediction import Model
-from reelrank.session import run_together
 from reelrank.sources.store import Store
 
-# Both sides of a model in one table, so that a single write replaces them together.
-SERVING_MODEL = Layout("serving_model", "side string, id bigint, features array<double>")
-CANDIDATE_MODEL = Layout("candidate_model", SERVING_MODEL.schema)
-
 
 def both_sides(users: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
     """Rows about users and about movies as one table (side, id, columns)."""
@@ -21,26 +16,14 @@ def both_sides(users: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def read_movie_vectors(store: Store) -> DataFrame:
-    """The movie side of `read_model`, for jobs that need no users."""
-    promoted = store.table(SERVING_MODEL)
-    return _side(promoted.read(), "movie", "mid") if promoted.exists() else store.read(MOVIE_FACTORS)
-
-
 def read_model(store: Store) -> Model:
-    """The model in service: the last one promoted in this store, or else its two factor tables."""
-    promoted = store.table(SERVING_MODEL)
-    if not promoted.exists():
-        return Model(store.read(USER_FACTORS), store.read(MOVIE_FACTORS))
-    rows = promoted.read()
-    return Model(_side(rows, "user", "uid"), _side(rows, "movie", "mid"))
-
-
-def save_factors(store: Store, model: Model) -> Model:
-    """Replace the two factor tables, and return the model as read back."""
-    writes = [partial(store.publish, USER_FACTORS, model.users), partial(store.publish, MOVIE_FACTORS, model.movies)]
-    return Model(*run_together(store.spark, writes))
+    """The model in service."""
+    return Model(store.read(USER_FACTORS), store.read(MOVIE_FACTORS))
 
 
-def _side(rows: DataFrame, side: str, key: str) -> DataFrame:
-    return rows.where(f"side = '{side}'").selectExpr(f"id AS {key}", "features")
+def publish_model(store: Store, model: Model) -> Model:
+    """Put a model in service, and return it as read back. One with a number that is not finite is refused."""
+    all_finite = is_finite(F.array_min("features")) & is_finite(F.array_max("features"))
+    checked = F.when(all_finite, F.col("features")).otherwise(F.raise_error("The model is not finite"))
+    sides = {USER_FACTORS: model.users, MOVIE_FACTORS: model.movies}
+    return Model(*store.publish_all({layout: rows.withColumn("features", checked) for layout, rows in sides.items()}))

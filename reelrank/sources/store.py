@@ -1,17 +1,29 @@
 """A store is a folder of named tables. One job's output store can be the next job's input."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.layouts import Layout
+from reelrank.layouts import STAND_INS, Layout
 from reelrank.session import fresh_folder
-from reelrank.sources.tables import Connector, ConnectorTable, FileTable, Table
+from reelrank.sources.folders import Folder
+from reelrank.sources.state import StateTable
+from reelrank.sources.tables import Connector, ConnectorTable, FileTable, conform, switch
+
+Table = FileTable | StateTable | ConnectorTable
+
+_STEPS = "_steps"
 
 
 class Store:
-    """Tables at `<root>/<name>.<format>`, except those that `connectors` routes elsewhere by name."""
+    """Tables at `<root>/<name>.<format>`.
+
+    Args:
+        connectors: Routes tables, by name, to external systems.
+        stand_ins: Reads tables, by name, from others that jobs keep more current: {"ratings": "current_ratings"}.
+            `layouts.STAND_INS` lists the choices.
+    """
 
     def __init__(
         self,
@@ -19,12 +31,22 @@ class Store:
         root: str | PathLike,
         file_format: str = "parquet",
         connectors: Mapping[str, Connector] | None = None,
+        stand_ins: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.file_format = file_format
         self._connectors = connectors or {}
+        self._stand_ins = dict(stand_ins or {})
+        self._folder = Folder(spark, self.root)
         self._tables: dict[Layout, Table] = {}
+        for name, other in self._stand_ins.items():
+            if (name, other) not in STAND_INS:
+                raise ValueError(f"{other} cannot stand in for {name}; the choices are {list(STAND_INS)}")
+
+    def reading(self, **stand_ins: str) -> "Store":
+        """This store with further `stand_ins`."""
+        return Store(self.spark, self.root, self.file_format, self._connectors, self._stand_ins | stand_ins)
 
     def table(self, layout: Layout) -> Table:
         """The table with this layout, whether or not it has rows yet."""
@@ -32,34 +54,82 @@ class Store:
             self._tables[layout] = self._open(layout)
         return self._tables[layout]
 
+    def source(self, layout: Layout) -> Table:
+        """The table from which `read` takes the rows of a layout."""
+        return self.table(STAND_INS.get((layout.name, self._stand_ins.get(layout.name)), layout))
+
     def read(self, layout: Layout, view: str | None = None) -> DataFrame:
         """A table's current rows under its declared schema, optionally exposed to SQL as `view`."""
-        rows = self.table(layout).read()
+        source = self.source(layout)
+        rows = source.read() if source.layout == layout else conform(source.read(), layout)
         if view:
             rows.createOrReplaceTempView(view)
         return rows
 
+    def version(self, *layouts: Layout) -> str:
+        """A text that changes whenever `read` would give other rows for any of the layouts."""
+        return " ".join(self.source(layout).version() for layout in layouts)
+
     def publish(self, layout: Layout, rows: DataFrame) -> DataFrame:
         """Replace a table by `rows`, and return it as read back."""
-        return self.table(layout).replace(rows)
-
-    def seeded(self, layout: Layout, rows: DataFrame) -> Table:
-        """A table that starts out as `rows`. If an earlier run created it, it is left as it is."""
+        return self.publish_all({layout: rows})[0]
+
+    def publish_all(self, snapshots: Mapping[Layout, DataFrame]) -> list[DataFrame]:
+        """`publish` several tables. If they are plain files, all of them are replaced or none."""
+        tables = {self.table(layout): rows for layout, rows in snapshots.items()}
+        if all(isinstance(table, FileTable) for table in tables):
+            stored = switch(self._folder, tables)
+        else:
+            stored = [table.replace(rows) for table, rows in tables.items()]
+        for layout in snapshots:
+            self._forget(layout.name)
+        return stored
+
+    def derived(self, layout: Layout, basis: str, build: Callable[[], DataFrame]) -> Table:
+        """A table that starts out as `build()`, and is built anew when the `basis`, a version of its inputs, changes.
+
+        Until then it keeps what jobs upsert and append.
+        """
         table = self.table(layout)
         if not table.exists():
-            table.replace(rows)
+            self._forget(layout.name)
+        self.once(layout.name, basis, lambda: table.replace(build()))
         return table
 
+    def copy_of(self, other: "Store", layout: Layout) -> Table:
+        """A `derived` copy of another store's table, or the table itself if both stores mean the same one."""
+        basis = other.version(layout)
+        if self.table(layout).version() == basis:
+            return self.table(layout)
+        return self.derived(layout, basis, lambda: other.read(layout))
+
+    def once(self, step: str, basis: str, run: Callable[[], object]) -> None:
+        """Run a step, unless its latest run finished and had the same `basis`."""
+        if not self.has_run(step, basis):
+            self._forget(step)
+            run()
+            self._folder.write(f"{_STEPS}/{step}", basis)
+
+    def has_run(self, step: str, basis: str) -> bool:
+        """Whether `once` would skip a step."""
+        return self._folder.read(f"{_STEPS}/{step}") == basis
+
     def maintain(self) -> None:
         """Tidy the tables that a stream has written, after one of its batches."""
         for table in self._tables.values():
-            table.maintain()
+            if isinstance(table, StateTable):
+                table.maintain()
+
+    def _forget(self, step: str) -> None:
+        if self._folder.has(f"{_STEPS}/{step}"):
+            self._folder.write(f"{_STEPS}/{step}")
 
     def _open(self, layout: Layout) -> Table:
         if layout.name in self._connectors:
             return ConnectorTable(self.spark, layout, self._connectors[layout.name])
-        file_format = layout.format or self.file_format
-        return FileTable(self.spark, f"{self.root}/{layout.name}.{file_format}", layout, file_format)
+        if layout.state:
+            return StateTable(Folder(self.spark, f"{self.root}/{layout.name}.state"), layout)
+        return FileTable(self._folder, layout, layout.format or self.file_format)
 
 
 Location = Store | str | PathLike

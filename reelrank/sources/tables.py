@@ -1,215 +1,118 @@
-"""Tables that jobs replace, append to and upsert into.
-
-Plain files have no transactions, and `foreachBatch` may run a batch twice. So each write goes to a new
-folder and counts only once its marker exists. Readers never see half a write, a failed job leaves the old
-rows in service, and a write whose label is already marked is skipped. A table has one writer at a time.
-"""
+"""Published tables: plain folders of files, or tables in an external system. Any program can read them."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
-from urllib.parse import quote
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.layouts import Layout
-from reelrank.operators.ranking import first_per_group
-from reelrank.session import small_table
+from reelrank.session import run_together, small_table
 from reelrank.sources.folders import Folder
 
-Transform = Callable[[DataFrame], DataFrame]
-
-MAX_LIVE_WRITES = 16
-_MARKERS = "_commits"
-_SMALL_ROW_GROUPS = {
+SUPERSEDED = "_superseded"
+# A reader holds a row group's rows in memory, so groups of rows that run to megabytes must be small.
+LONG_ROW_OPTIONS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "20",
 }
 
-
-@dataclass(frozen=True)
-class _Write:
-    """A finished write. It stands for all writes numbered `since` to `number`: a snapshot starts at 0."""
-
-    number: int
-    since: int
-    token: str
-    label: str
-
-    @classmethod
-    def from_marker(cls, marker: str) -> "_Write":
-        number, since, token, label = marker.split("-", 3)
-        return cls(int(number), int(since), token, label)
-
-    @property
-    def marker(self) -> str:
-        return f"{_MARKERS}/{self.number:010d}-{self.since}-{self.token}-{self.label}"
-
-    @property
-    def folder(self) -> str:
-        return f"{self.number:010d}-{self.token}"
+_DRAFTS, _PENDING = "_drafts", "_pending"
+_READ_OPTIONS = {"json": {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}, "csv": {"mode": "FAILFAST"}}
 
 
 class FileTable:
-    """A table in files. A location that another tool filled with plain files is read as it is."""
+    """A folder that holds exactly the current rows. It has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, file_format: str):
-        self.spark = spark
+    def __init__(self, root: Folder, layout: Layout, file_format: str):
         self.layout = layout
+        self.name = f"{layout.name}.{file_format}"
+        self._root = root
         self._format = file_format
-        self._folder = Folder(spark, path)
-        self._made_here: list[_Write] = []
+        self._own_version: str | None = None
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._writes())
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(write.label == quote(label, safe="") for write in self._writes())
-
-    def paths(self) -> list[str]:
-        """The folders that hold the current rows, oldest first."""
-        return [self._path(write) for write in self._live()]
-
-    def superseded(self) -> list[str]:
-        """The folders that no new reader will open, for the retention policy of the storage."""
-        writes = self._writes()
-        live = self._live()
-        return [self._path(write) for write in writes if write not in live]
-
-    def read(self, only: Transform | None = None, missing_ok: bool = False) -> DataFrame:
-        """The current rows. `only` picks keys, and is applied before their versions are compared."""
-        live = self._live()
-        if live:
-            return self._combine(live, only)
-        rows = small_table(self.spark, [], self.layout.schema) if missing_ok else self._scan(self._folder.path)
-        return only(rows) if only else rows
-
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._commit(rows, label, since=0)
-
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add `rows`, unless this label was written before, and return the label's rows as stored."""
-        return self._commit(rows, label)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Like `append`, for one new version per key. It costs only the new rows: readers pick the winners."""
-        if not self.layout.key:
-            raise ValueError(f"Table {self.layout.name} has no key to upsert by")
-        return self._commit(rows, label)
-
-    def merge(self, rows: DataFrame, combine: Transform, label: str, only: Transform | None = None) -> DataFrame:
-        """Upsert what `combine` makes of `rows` together with the stored rows of the same keys.
+    @property
+    def path(self) -> str:
+        """The table's folder or, if a switch was cut short, the rows that are about to take its place."""
+        return f"{self._root.path}/{self._pending() or self.name}"
 
-        The label keeps a retry from counting the rows twice. `only` is a cheaper way to pick those keys.
-        """
-        key = list(self.layout.key)
-        only = only or (lambda stored: stored.join(rows.select(*key), key, "left_semi"))
-        stored = self.read(only, missing_ok=True)
-        return self.upsert(combine(stored.unionByName(rows, allowMissingColumns=True)), label)
-
-    def compact(self, max_live: int = MAX_LIVE_WRITES) -> None:
-        """If this object's writes have left more than `max_live` folders, merge the newest into one.
-
-        An older folder joins in only if it is no more than twice their size, so a large base is rewritten rarely.
-        """
-        live = self._live() if self._made_here else []
-        if len(live) > max_live:
-            sizes = [self._folder.size(write.folder) for write in live]
-            start = min(len(live) // 2, len(live) - 2)
-            while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-                start -= 1
-            self._commit(self._combine(live[start:]), "", since=live[start].since)
-
-    def maintain(self, max_live: int = MAX_LIVE_WRITES) -> None:
-        """Keep a stream's table from piling up folders: `compact` it, and remove what this object wrote itself.
-
-        A folder goes `max_live` writes after it was superseded, when its readers have had time to finish. Its
-        label goes with it, which is safe because a stream only ever repeats its last batch.
-        """
-        self.compact(max_live)
-        if len(self._made_here) <= max_live:
-            return
-        needed = self._live(before=self._made_here[-max_live].number)
-        for write in [write for write in self._made_here[:-max_live] if write not in needed]:
-            self._folder.remove(write.marker)
-            self._folder.remove(write.folder)
-            self._made_here.remove(write)
-
-    def _writes(self) -> list[_Write]:
-        return [_Write.from_marker(marker) for marker in self._folder.names(_MARKERS)]
-
-    def _live(self, before: float = float("inf")) -> list[_Write]:
-        live = []
-        for write in reversed(self._writes()):
-            if write.number < before:
-                live.insert(0, write)
-                before = write.since
-        return live
-
-    def _path(self, write: _Write) -> str:
-        return f"{self._folder.path}/{write.folder}"
-
-    @cached_property
-    def _schema(self) -> StructType:
-        return StructType.fromDDL(self.layout.schema)
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.load(list(paths), self._format, self.layout.schema)
-
-    def _combine(self, writes: list[_Write], only: Transform | None = None) -> DataFrame:
-        if len(writes) == 1 or not self.layout.key:
-            rows = self._scan(*map(self._path, writes))
-            return only(rows) if only else rows
-        if only:
-            return self._winners(only(self._versions(writes)))
-        # The oldest folder is usually the bulk of the table: its untouched rows bypass the ranking.
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return Folder(self._root.spark, self.path).has()
+
+    def version(self) -> str:
+        """A text that changes whenever the rows do."""
+        return Folder(self._root.spark, self.path).version()
+
+    def read(self, missing_ok: bool = False) -> DataFrame:
+        """The current rows. They cannot be read any more once the table has been replaced."""
+        if missing_ok and not self.exists():
+            return small_table(self._root.spark, [], self.layout.schema)
+        options = _READ_OPTIONS.get(self._format, {})
+        return self._root.spark.read.load(self.path, self._format, self.layout.schema, **options)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows`, which may derive from the old ones, the whole table, and return them as stored."""
+        return switch(self._root, {self: rows})[0]
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Rewrite the table with `rows` in place of those with the same key."""
         key = list(self.layout.key)
-        base, changes = self._versions(writes[:1]), self._versions(writes[1:])
-        changed_keys = changes.select(*key)
-        if self.layout.newest:
-            changes = changes.unionByName(base.join(changed_keys, key, "left_semi"))
-        untouched = base.drop("_written").join(changed_keys, key, "left_anti")
-        return self._winners(changes).unionByName(untouched)
-
-    def _versions(self, writes: list[_Write]) -> DataFrame:
-        """Rows with the path of their file, which sorts in the order of writing."""
-        return self._scan(*map(self._path, writes)).selectExpr("*", "_metadata.file_path AS _written")
-
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        order = [F.desc(column) for column in (*self.layout.newest, "_written")]
-        return first_per_group(versions, self.layout.key, order).drop("_written")
-
-    def _commit(self, rows: DataFrame, label: str, since: int | None = None) -> DataFrame:
-        writes = self._writes()
-        label = quote(label, safe="")
-        write = next((write for write in writes if label and write.label == label), None)
-        if write is None:
-            number = writes[-1].number + 1 if writes else 0
-            write = _Write(number, number if since is None else since, uuid.uuid4().hex[:8], label)
-            self._save(rows, self._path(write), cluster=since is not None)
-            self._folder.write(write.marker)
-            self._made_here.append(write)
-        return self._scan(self._path(write))
-
-    def _save(self, rows: DataFrame, path: str, cluster: bool) -> None:
-        rows = conform(rows, self._schema)
-        lookup = self.layout.lookup
-        if lookup:
-            # Unlike a plain repartition, a rebalance splits the partition of a very frequent key.
-            rows = (rows.hint("rebalance", lookup[0]) if cluster else rows).sortWithinPartitions(*lookup)
-        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup[1:]}
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        if self.layout.long_rows:
-            options.update(_SMALL_ROW_GROUPS)
-        rows.write.options(**options).save(path, self._format)
+        others = self.read(missing_ok=True).join(rows.select(*key), key, "left_anti")
+        self.replace(others.unionByName(conform(rows, self.layout)))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` as further files."""
+        self.save(rows, self.path)
+
+    def save(self, rows: DataFrame, path: str) -> None:
+        """Write files in this table's layout. Their key ranges do not overlap, so a lookup skips all but one."""
+        rows, lookup = conform(rows, self.layout), self.layout.lookup
+        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup}
+        options |= {"parquet.bloom.filter.adaptive.enabled": "true"}
+        options |= LONG_ROW_OPTIONS if self.layout.long_rows else {}
+        (rows.orderBy(*lookup) if lookup else rows).write.options(**options).save(path, self._format, "append")
+
+    def settle(self) -> None:
+        """Move pending rows into place. The old ones are set aside, unless this object wrote them itself."""
+        if pending := self._pending():
+            if Folder(self._root.spark, f"{self._root.path}/{self.name}").version() == self._own_version:
+                self._root.remove(self.name)
+            elif self._root.has(self.name):
+                self._root.rename(self.name, pending.replace(_PENDING, SUPERSEDED, 1))
+            self._root.rename(pending, self.name)
+            self._root.spark.catalog.refreshByPath(self.path)
+
+    def claim(self) -> None:
+        """Note that the current rows are this object's own work."""
+        self._own_version = self.version()
+
+    def _pending(self) -> str | None:
+        places = (f"{_PENDING}/{token}/{self.name}" for token in self._root.names(_PENDING))
+        return next(filter(self._root.has, places), None)
+
+
+def switch(root: Folder, snapshots: Mapping[FileTable, DataFrame]) -> list[DataFrame]:
+    """Replace several tables of one folder, all or none, and return them as stored.
+
+    Unlike an overwrite, this leaves the old rows in service until all new ones are written. One rename commits.
+    """
+    token = uuid.uuid4().hex
+    draft, pending = f"{_DRAFTS}/{token}", f"{_PENDING}/{token}"
+    saves = [partial(table.save, rows, f"{root.path}/{draft}/{table.name}") for table, rows in snapshots.items()]
+    run_together(root.spark, saves)
+    for table in snapshots:
+        table.settle()
+    root.rename(draft, pending)
+    for table in snapshots:
+        table.settle()
+        table.claim()
+    root.remove(pending)
+    return [table.read() for table in snapshots]
 
 
 @dataclass(frozen=True)
@@ -233,6 +136,7 @@ class ConnectorTable:
         self.spark = spark
         self.layout = layout
         self._connector = connector
+        self._version = uuid.uuid4().hex
 
     def exists(self) -> bool:
         """Whether the table is there and has rows."""
@@ -243,39 +147,32 @@ class ConnectorTable:
                 raise
             return False
 
-    def has(self, label: str) -> bool:
-        """No label is remembered, so every write is sent again."""
-        return False
+    def version(self) -> str:
+        """Changes cannot be seen from outside, so the rows count as new in every run."""
+        return self._version
 
-    def read(self, only: Transform | None = None, missing_ok: bool = False) -> DataFrame:
+    def read(self, missing_ok: bool = False) -> DataFrame:
         """The current rows. What a missing table means is up to the connector."""
         reader = self.spark.read.options(**self._connector.options)
-        rows = reader.load(format=self._connector.format, schema=self.layout.schema)
-        return only(rows) if only else rows
+        return reader.load(format=self._connector.format, schema=self.layout.schema)
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self._save(rows, "overwrite")
         return self.read()
 
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Send one new version per key. Sending the same rows again changes nothing."""
         self._save(rows, "append")
-        return rows
-
-    def compact(self) -> None:
-        """The external system looks after its own files."""
 
-    maintain = compact
+    append = upsert
 
     def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = conform(rows, StructType.fromDDL(self.layout.schema)).write
+        writer = conform(rows, self.layout).write
         writer.options(**self._connector.options).save(format=self._connector.format, mode=mode)
 
 
-Table = FileTable | ConnectorTable
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of `schema`, in its order and with its types."""
-    return rows.selectExpr(*(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
+def conform(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Exactly the columns of a layout, in its order and with its types."""
+    fields = StructType.fromDDL(layout.schema)
+    return rows.selectExpr(*(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields))

@@ -1,29 +1,45 @@
-"""Delivered text files as tables of numbered lines."""
+"""Text files as tables of lines."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.session import fresh_folder, spooled
+from reelrank.session import fresh_folder, materialize
 from reelrank.sources.folders import Folder
 
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_SPLIT = ["file", "split_start", "split_length"]
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or folder as `value`. Only a line feed ends a line."""
-    return spark.read.schema("value string").text(path, lineSep="\n")
 
+def read_lines(spark: SparkSession, paths: str | list[str], ending: str | None = "\n") -> DataFrame:
+    """The lines of files or folders as `value`. Without an `ending`, a line feed, a carriage return or both end one."""
+    return spark.read.schema("value string").text(paths, lineSep=ending)
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines as (line_no, value), counted from 1 through the files in the order of their names.
 
-    The files are read once, because a second scan might split them differently. Each task numbers its own
-    lines, and only one row per split is sorted to find the offsets.
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """Add to `read_lines` where each line lies: its file and split, and a number that rises within the split."""
+    spark = lines.sparkSession
+    # Two scans must split the files alike, also if executors come or go between them.
+    spark.conf.set(_SPLITS_SETTING, spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    origin = zip(("file_path", "file_block_start", "file_block_length"), _SPLIT)
+    places = [F.col(f"_metadata.{field}").alias(name) for field, name in origin]
+    return lines.select("*", *places, F.monotonically_increasing_id().alias("row_id"))
+
+
+def number_lines(placed: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Add line numbers to the `wanted` ones of some `placed_lines`, or to all.
+
+    `line_no` counts from 1 through the files in the order of their names, and `line_in_file` within each. No text
+    is stored or shuffled: one scan counts the lines of each split, and only these counts are sorted.
     """
-    origin = ["_metadata.file_path AS file", "_metadata.file_block_start AS start"]
-    lines = spooled(read_lines(spark, path).selectExpr(*origin, "monotonically_increasing_id() AS row_id", "value"))
-    splits = lines.groupBy("file", "start").agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
-    lines_so_far = F.sum("n").over(Window.orderBy("file", "start"))
-    offsets = spooled(splits.select("file", "start", (lines_so_far - F.col("last_id")).alias("offset")))
-    return lines.join(offsets, ["file", "start"]).selectExpr("row_id + offset AS line_no", "value")
+    splits = placed.groupBy(_SPLIT).agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
+    orders = {"line_no": Window.orderBy(_SPLIT), "line_in_file": Window.partitionBy("file").orderBy("split_start")}
+    shifts = splits.withColumns({name: F.sum("n").over(by) - F.col("last_id") for name, by in orders.items()})
+    # One row per split is no more than Spark's own list of the scan's tasks.
+    per_split = F.broadcast(materialize(shifts.drop("n", "last_id")))
+    joined = (placed if wanted is None else wanted).join(per_split, _SPLIT, "left")
+    moved = F.raise_error("A text file changed while it was read")
+    numbers = {name: F.col("row_id") + F.coalesce(name, moved) for name in orders}
+    return joined.withColumns(numbers).drop("row_id", *_SPLIT[1:])
 
 
 def unpack_lines(lines: DataFrame) -> str:

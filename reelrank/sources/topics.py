@@ -16,47 +16,43 @@ MIN_RECORDS_PER_FILE = 10_000
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
-def _utc(instant: str) -> str:
+def utc(instant: str) -> str:
+    """SQL for an instant as a zoneless UTC timestamp."""
     return f"timestamp_ntz '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
 
 
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip any that is a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "365000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def batch_label(spark: SparkSession, batch_id: int) -> str:
+    """A name for the running micro-batch that is the same on a retry, and differs under a new checkpoint."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder to which Parquet files of records are added."""
+    """A folder to which Parquet files of records, or folders of them, are added."""
 
     path: str
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records, file by file in the order of their modification times."""
-        return _file_reader(spark, self.files_per_batch).schema(STREAM_SCHEMA).parquet(self.path)
+        reader = file_reader(spark, self.files_per_batch)
+        return reader.schema(STREAM_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+
+    def stored(self, spark: SparkSession, schema: str = STREAM_SCHEMA) -> DataFrame:
+        """The records so far, as a table."""
+        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A sink that adds each record exactly once, with all its columns."""
         return records.writeStream.format("parquet").option("path", self.path)
 
 
-@dataclass(frozen=True)
-class LogFiles:
-    """A folder to which rolled text logs are moved.
-
-    Lines have no offsets, so they share their file's modification time as `arrived_at` and `seq`.
-    """
-
-    path: str
-    files_per_batch: int | None = None
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The lines of each new file."""
-        lines = _file_reader(spark, self.files_per_batch).text(self.path, lineSep="\n")
-        rolled = "_metadata.file_modification_time"
-        return lines.selectExpr(f"unix_micros({rolled}) AS seq", f"{_utc(rolled)} AS arrived_at", "value")
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic, through Spark's Kafka connector.
@@ -82,33 +78,34 @@ class KafkaTopic:
     def to_records(messages: DataFrame) -> DataFrame:
         """Turn the connector's rows into records."""
         return messages.selectExpr(
-            "shiftleft(offset, 16) + partition AS seq", f"{_utc('timestamp')} AS arrived_at", "string(value) AS value"
+            "shiftleft(offset, 16) + partition AS seq", f"{utc('timestamp')} AS arrived_at", "string(value) AS value"
         )
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-Topic = FolderTopic | LogFiles | KafkaTopic
+Topic = FolderTopic | KafkaTopic
 
 
-def replay(archive: DataFrame, path: str, batches: int, segment: str = "archive") -> FolderTopic:
-    """Turn archived records into a topic at `path` that delivers them in the order of their arrival.
+def replay(archive: DataFrame, path: str, batches: int) -> FolderTopic:
+    """Add the archived records that it lacks to a topic at `path`, which delivers them in the order of their arrival.
 
-    There are at least `batches` micro-batches, and more if one would exceed a file per core. Further segments
-    extend the same topic; one that is already there is left alone, so that a stopped job can resume.
+    They come in at least `batches` micro-batches, and more if one would exceed a file per core. A stopped job can
+    resume from the topic, and a grown archive extends it.
     """
-    spark = archive.sparkSession
-    count = archive.count()
+    spark, folder = archive.sparkSession, Folder(archive.sparkSession, path)
+    segments = [name for name in folder.names() if name.startswith("segment-")]
+    new = archive.subtract(FolderTopic(path).stored(spark)) if segments else archive
+    count = new.count()
     files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, count // batches // MIN_RECORDS_PER_FILE))
-    topic = Folder(spark, path)
-    if not topic.has(f"segment-{segment}"):
+    if count or not segments:
         files = max(batches * files_per_batch, ceil(count / MAX_RECORDS_PER_FILE))
-        draft = f"draft-{uuid.uuid4().hex}"
-        archive.repartitionByRange(files, "arrived_at", "seq").write.parquet(f"{path}/{draft}")
+        draft = f"_draft-{uuid.uuid4().hex}"
+        new.repartitionByRange(files, "seq").write.parquet(f"{path}/{draft}")
         start = time.time_ns() // 1_000_000 - files
-        for name in topic.names(draft):
+        for name in folder.names(draft):
             if name.startswith("part-"):
-                topic.set_modified(f"{draft}/{name}", start + int(name.split("-")[1]))
-        topic.rename(draft, f"segment-{segment}")
-    return FolderTopic(f"{path}/segment-*", files_per_batch)
+                folder.set_modified(f"{draft}/{name}", start + int(name.split("-")[1]))
+        folder.rename(draft, f"segment-{len(segments):06d}")
+    return FolderTopic(path, files_per_batch)

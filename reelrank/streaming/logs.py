@@ -1,5 +1,6 @@
 """Jobs that filter, stamp, parse and watch the raw streams."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,23 +8,23 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import HOUR, MICROS_PER_SECOND, epoch_micros, epoch_seconds
 from reelrank.functions.text import RATING_MARKER, payload
-from reelrank.layouts import APP_LOG, RATING_FEED, Layout
+from reelrank.layouts import APP_LOG, RATING_FEED, state
 from reelrank.operators.forwarding import first_forwards
 from reelrank.operators.records import EVENT_RECORD, log_payloads, parse
-from reelrank.sources.store import Location, Store
+from reelrank.sources.log_files import SHIPPED_SCHEMA, LogFiles
+from reelrank.sources.store import Location, Store, open_store
 from reelrank.sources.topics import FolderTopic, KafkaTopic
 from reelrank.streaming.runner import StreamJob, StreamSettings, counted, event_stream, read_counters
 
-LOG_HEALTH = Layout(
+LOG_HEALTH = state(
     "log_health",
     "hour_start bigint, n_lines bigint, n_marked bigint, n_empty bigint, n_malformed bigint, n_events bigint, "
     "n_late bigint",
-    key=("hour_start",),
+    "hour_start",
 )
-FORWARDING_JOURNAL = Layout(
-    "forwarding_journal", "batch string, is_log boolean, seq bigint, at bigint, value string", lookup=("at",)
-)
-FORWARDING_AUDIT = Layout("forwarding_audit", "seq bigint, feed_seq bigint, lag_ms bigint", key=("seq",))
+# Records come roughly in the order of `at`, so the statistics of the files let a scan skip other times.
+FORWARDING_JOURNAL = state("forwarding_journal", "batch string, is_log boolean, seq bigint, at bigint, value string")
+FORWARDING_AUDIT = state("forwarding_audit", "seq bigint, feed_seq bigint, lag_ms bigint", "seq", lookup=())
 
 
 def log_filter_stream(
@@ -41,14 +42,38 @@ def log_filter_stream(
     If they are sent to a `target` topic instead, the job's counters are returned.
     """
     job = StreamJob("log_filter_stream", spark, data_dir, out_dir, stream)
-    payloads = counted(log_payloads(job.records(APP_LOG), marker), forwarded="value != ''", empty="value = ''")
-    messages = payloads.where("value != ''").withColumn("msg_key", F.substring_index("value", "|", 1))
+    messages = _messages(job, marker)
     if target is None:
         return job.to_files(messages, "forwarded_ratings").select("seq", "msg_key", "value")
     job.run(target.writer(messages))
     return read_counters(job.out, job.name)
 
 
+def ship_log_files(
+    spark: SparkSession,
+    data_dir: Location,
+    out_dir: Location | None = None,
+    *,
+    marker: str = RATING_MARKER,
+    stream: StreamSettings = StreamSettings(),
+) -> DataFrame:
+    """Ship the rolled text logs in the folder `data_dir` into a log topic, and their payloads on to a rating topic.
+
+    Every line is kept, under an offset that rises with the date in its file's name and then with its place in the
+    file. Returns the log topic, each line with what was forwarded of it.
+    """
+    files = {APP_LOG.name: LogFiles(open_store(spark, data_dir).root)}
+    job = StreamJob("ship_log_files", spark, data_dir, out_dir, replace(stream, topics=files | dict(stream.topics)))
+    payloads = job.to_files(_messages(job, marker), "forwarded_ratings").selectExpr("seq", "value AS payload")
+    lines = job.shipped(APP_LOG).stored(spark, SHIPPED_SCHEMA).join(payloads, "seq", "left")
+    return lines.selectExpr("day", "line_no", "seq AS offset", "value", "payload")
+
+
+def _messages(job: StreamJob, marker: str) -> DataFrame:
+    payloads = counted(log_payloads(job.records(APP_LOG), marker), forwarded="value != ''", empty="value = ''")
+    return payloads.where("value != ''").withColumn("msg_key", F.substring_index("value", "|", 1))
+
+
 def stamp_ingest_time(
     spark: SparkSession,
     data_dir: Location,
@@ -127,7 +152,7 @@ def stream_forwarding_audit(
 def _audit(out: Store, max_lag: int, batch: DataFrame, label: str) -> None:
     """Match again only the stretches of time that this batch touches. The scan skips the rest of the journal."""
     journal = out.table(FORWARDING_JOURNAL)
-    journal.append(batch.withColumn("batch", F.lit(label)), label)
+    journal.append(batch.withColumn("batch", F.lit(label)).sortWithinPartitions("at"), label)
     spans = batch.groupBy("is_log").agg(F.min("at"), F.max("at")).collect()
 
     def near_batch(reach: int) -> str:

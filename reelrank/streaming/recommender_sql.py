@@ -2,6 +2,7 @@
 
 from reelrank.plans.common_sql import (
     CACHE_ENTRIES,
+    DELIVERED_RATINGS,
     EVENTS,
     LIST_TEXT,
     LISTED_EDGES,
@@ -52,3 +53,22 @@ LISTS_AFTER_CATCH_UP = f"""
 SELECT uid, recs, 'event' AS origin FROM ({LIVE_LISTS})
 UNION ALL SELECT uid, recs, 'backfill' FROM ({_lists(USABLE, SCORES)}) ANTI JOIN {EVENTS} USING (uid)
 """
+
+
+def _lists_from_live_cache(events: str, ratings: str) -> str:
+    entries = f"""
+        FROM {events} UNION ALL BY NAME
+        FROM {CACHE_ENTRIES} JOIN (SELECT DISTINCT uid FROM {events}) ON list_key = 'uid:' || uid"""
+    scoring = steps(
+        triggers=f"(SELECT uid AS owner, arg_max(mid, seq) AS mid FROM {events} GROUP BY uid)",
+        history=f"(SELECT uid AS owner, mid, score, {rank('uid', 'seq DESC, place')} FROM ({entries}))",
+        seen=f"(SELECT uid AS owner, mid FROM {ratings})",
+    )
+    lists = _lists(events, f"{scoring} SELECT owner AS uid, mid, r FROM scores")
+    return f"FROM (SELECT uid, max(seq) AS seq FROM {events} GROUP BY uid) JOIN ({lists}) USING (uid)"
+
+
+LISTS_AFTER_RELOAD = f"""
+{_lists_from_live_cache(EVENTS, DELIVERED_RATINGS)} SEMI JOIN {_LATE} USING (uid)
+UNION ALL {_lists_from_live_cache(_EARLY, "ratings")} ANTI JOIN {_LATE} USING (uid)
+"""

@@ -2,8 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.layouts import Layout
+from reelrank.operators.joins import MAX_PUSHED_IDS, KeyFilter
 from reelrank.operators.records import EVENT_RECORD, accepted, parse
-from reelrank.session import cached, small_table
+from reelrank.session import cached, configured, small_table
 from reelrank.sources.folders import Folder
+from reelrank.sources.log_files import LogFiles
 from reelrank.sources.store import Location, Store, open_stores
-from reelrank.sources.topics import FolderTopic, Topic, replay
+from reelrank.sources.tables import ConnectorTable, conform
+from reelrank.sources.topics import FolderTopic, Topic, batch_label, replay
 
 log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 5
+_POLL_SECONDS = 1
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,11 +32,12 @@ class StreamSettings:
 
     Attributes:
         topics: Live topics by name ("app_log", "rating_feed"). Any other is replayed from its archive.
-        interval: The time between micro-batches, such as "2 seconds", or None to stop when caught up.
+        interval: The time between micro-batches, such as "2 seconds". With it, a job follows live topics until it is
+            stopped. Without it, or on archives alone, a job ends when it has caught up.
         replay_batches: The least number of micro-batches into which an archive is cut.
     """
 
-    topics: Mapping[str, Topic] = field(default_factory=dict)
+    topics: Mapping[str, Topic | LogFiles] = field(default_factory=dict)
     interval: str | None = None
     replay_batches: int = 3
 
@@ -49,27 +53,45 @@ class StreamJob:
         self.settings = settings
         self.data, self.out = open_stores(spark, data_dir, out_dir)
         self.folder = _job_folder(self.out, name)
+        self._shippers: dict[str, DataStreamWriter] = {}
 
     def records(self, topic: Layout) -> DataFrame:
         """A topic's stream of (seq, arrived_at, value)."""
         live = self.settings.topics.get(topic.name)
+        if isinstance(live, LogFiles):
+            shipped = self.shipped(topic)
+            self._shippers[f"shipping/{topic.name}"] = live.shipper(self.spark, shipped.path)
+            return shipped.read(self.spark)
         return live.read(self.spark) if live else self.replayed(topic, self.data.read(topic))
 
-    def replayed(self, topic: Layout, archive: DataFrame, segment: str = "archive") -> DataFrame:
-        """A stream of archived records, which follow those of any earlier segment."""
-        path = f"{self.folder}/replay/{topic.name}"
-        return replay(archive, path, self.settings.replay_batches, segment).read(self.spark)
+    def shipped(self, topic: Layout) -> FolderTopic:
+        """Where the lines go if a topic is given as `LogFiles`."""
+        return FolderTopic(f"{self.folder}/{topic.name}")
+
+    def replayed(self, topic: Layout, archive: DataFrame) -> DataFrame:
+        """A stream of the archived records. Those that an earlier run has not had follow the others."""
+        return replay(archive, f"{self.folder}/replay/{topic.name}", self.settings.replay_batches).read(self.spark)
+
+    def look_up(self, tables: Store, layout: Layout, copy: Layout, only: KeyFilter) -> DataFrame:
+        """The rows of some keys, as they are now, in a table that others maintain.
+
+        Plain files are not laid out for that, so their distinct rows are copied whenever they have changed.
+        """
+        source = tables.source(layout)
+        if isinstance(source, ConnectorTable):
+            return only(source.read())
+        if not (source.layout.state and source.layout.lookup[:1] == (only.key,)):
+            source = self.out.derived(copy, source.version(), lambda: conform(tables.read(layout), copy).distinct())
+        return source.read(only)
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append") -> None:
         """Run the stream, handing each micro-batch to `apply` with a label that is the same on a retry."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            # Batch numbers start again with a new checkpoint, which also gives the query a new id.
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with cached(batch):
                 # A full pass commits the stream's state and counters, even if `apply` finds its work done.
                 batch.count()
-                apply(batch, f"{query_id}-{batch_id}")
+                apply(batch, batch_label(self.spark, batch_id))
             self.out.maintain()
 
         self.run(rows.writeStream.outputMode(mode).foreachBatch(process))
@@ -83,25 +105,31 @@ class StreamJob:
     def run(self, writer: DataStreamWriter) -> None:
         """Start the query and wait for its end, saving the counters of each micro-batch."""
         interval = self.settings.interval
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _stream_defaults(self.spark):
-            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-        saved = -1
-        try:
-            while not query.awaitTermination(_POLL_SECONDS):
-                saved = self._save_counters(query, saved)
-        finally:
-            query.stop()
-            self._save_counters(query, saved)
+        follows = bool(interval and self.settings.topics)
+        with configured(self.spark, _stream_defaults(self.spark)), ExitStack() as running:
+            queries = []
+            for checkpoint, sink in {**self._shippers, "checkpoint": writer}.items():
+                sink = sink.trigger(processingTime=interval) if interval else sink.trigger(availableNow=True)
+                queries.append(query := sink.option("checkpointLocation", f"{self.folder}/{checkpoint}").start())
+                running.callback(query.stop)
+                if not follows and checkpoint in self._shippers:
+                    queries.pop().awaitTermination()
+            saved = -1
+            try:
+                while not any(each.awaitTermination(_POLL_SECONDS) for each in queries):
+                    saved = self._save_counters(query, saved)
+                    if not follows and interval and _has_caught_up(query):
+                        break
+            finally:
+                running.close()
+                self._save_counters(query, saved)
 
     def _save_counters(self, query: StreamingQuery, saved: int) -> int:
-        folder = Folder(self.spark, f"{self.folder}/counters")
-        for progress in query.recentProgress:
+        folder, last = Folder(self.spark, f"{self.folder}/counters"), query.lastProgress
+        for progress in query.recentProgress if last and last.batchId > saved else ():
             if progress.batchId > saved and progress.numInputRows:
                 saved = progress.batchId
                 counts = {name: n for row in progress.observedMetrics.values() for name, n in row.asDict().items()}
-                if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                    counts["behind_watermark"] = dropped
                 log.info("%s, batch %d: %s", self.name, saved, counts)
                 folder.write(f"{saved}.json", json.dumps({"batch": saved, "counts": counts}))
         return saved
@@ -131,24 +159,21 @@ def event_stream(records: DataFrame) -> DataFrame:
     return accepted(parsed_events(records))
 
 
+def _has_caught_up(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]
+
+
 def _job_folder(store: Store, job: str) -> str:
     return f"{store.root}/streams/{job}"
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query fixes when it starts, for a session that has not chosen them itself."""
-    defaults = {
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Parquet skips pages for each id of a list up to this length, and only outside the range of a longer one.
+        "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_IDS),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

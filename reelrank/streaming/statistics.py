@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import DAY, HOUR, epoch_seconds, reporting_month
 from reelrank.functions.genres import GENRES
-from reelrank.layouts import GENRE_TOP_MOVIES, MOVIES, RATING_FEED, RATINGS, Layout
+from reelrank.layouts import GENRE_TOP_MOVIES, MOVIES, RATING_FEED, RATINGS, Layout, state
+from reelrank.operators import leaders
 from reelrank.operators.catalog import movie_genres
+from reelrank.operators.joins import KeyFilter
 from reelrank.operators.ranking import first_per_group, nest, top_per_group, unnest
 from reelrank.operators.ratings import RATING_COLUMNS
-from reelrank.operators.statistics import TOTALS_SCHEMA, add_up, best_by_genre, totals
+from reelrank.operators.statistics import TOTALS_SCHEMA, add_up, averages, totals
 from reelrank.session import cached
+from reelrank.sources.state import StateTable
 from reelrank.sources.store import Location
-from reelrank.sources.tables import FileTable
 from reelrank.streaming.runner import StreamJob, StreamSettings, counted, event_stream
 
-MOVIE_STATISTICS = Layout("movie_statistics", f"mid bigint, n_events bigint, {TOTALS_SCHEMA}", key=("mid",))
-GENRE_MOVIE_TOTALS = Layout("genre_movie_totals", MOVIE_STATISTICS.schema, key=("mid",))
-LIVE_MONTHLY_COUNTS = Layout(
-    "live_monthly_counts", "mid bigint, count bigint, yearmonth bigint", key=("yearmonth", "mid")
-)
-TRENDING_MOVIES = Layout(
+_EVENT_SUMS = ["n_events", "event_total"]
+_RUNNING_TOTALS = f"mid bigint, n_events bigint, event_total double, {TOTALS_SCHEMA}"
+MOVIE_STATISTICS = state("movie_statistics", _RUNNING_TOTALS, "mid")
+GENRE_MOVIE_TOTALS = state("genre_movie_totals", _RUNNING_TOTALS, "mid")
+GENRE_MEMBERS = state("genre_members", "mid bigint, genre string", "mid", "genre")
+GENRE_LEADERS = state("genre_leaders", "genre string, rank int, mid bigint, r double, complete boolean")
+LIVE_MONTHLY_COUNTS = state("live_monthly_counts", "mid bigint, count bigint, yearmonth bigint", "mid", "yearmonth")
+WINDOW_TOTALS = state("window_totals", f"window_start bigint, mid bigint, {TOTALS_SCHEMA}", "window_start", "mid")
+TRENDING_MOVIES = state(
     "trending_movies",
     "window_start bigint, recs array<struct<mid: bigint, count: bigint, avg: double>>",
-    key=("window_start",),
+    "window_start",
 )
 
 
@@ -50,35 +55,54 @@ def stream_genre_top_n(
     out_dir: Location | None = None,
     *,
     n: int = 10,
+    reserve: int = 100,
     genres: Sequence[str] = GENRES,
     stream: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep each genre's best movies current.
 
-    A falling mean can make room for a movie without any event, so the lists are drawn from the running
-    totals of all movies. The ratings themselves are read only once.
+    A falling mean can make room for a movie without any event, so `reserve` further leaders are kept behind each
+    list. A batch ranks only these and its own movies. All movies are ranked again when a reserve is used up.
     """
     job = StreamJob("stream_genre_top_n", spark, data_dir, out_dir, stream)
-    table = _stored_totals(job, GENRE_MOVIE_TOTALS)
-    with cached(movie_genres(job.data.read(MOVIES), genres)) as membership:
+    table, basis = _stored_totals(job, GENRE_MOVIE_TOTALS), f"{job.data.version(MOVIES, RATINGS)} {n} {list(genres)}"
+    members = job.out.derived(GENRE_MEMBERS, basis, lambda: movie_genres(job.data.read(MOVIES), genres))
+
+    def scored(movie_totals: DataFrame, only: KeyFilter | None = None) -> DataFrame:
+        return members.read(only).join(averages(movie_totals).toDF("mid", "r"), "mid")
+
+    def rank_all() -> DataFrame:
+        return leaders.rank_all(scored(table.read()), n + reserve)
 
-        def current_lists() -> DataFrame:
-            return nest(best_by_genre(membership, table.read(), n), ["genre"])
+    def publish(ranked: DataFrame) -> DataFrame:
+        return job.out.publish(GENRE_TOP_MOVIES, nest(ranked.where(F.col("rank") <= n), ["genre"]))
 
-        def refresh(events: DataFrame, label: str) -> None:
-            _add_events(table, events, label)
-            job.out.table(GENRE_TOP_MOVIES).replace(current_lists(), label)
+    def refresh(events: DataFrame, label: str) -> None:
+        movies, before = KeyFilter(events, "mid"), ranking.read()
+        after = leaders.advance(before, scored(_add_events(table, events, label, movies), movies), n + reserve)
+        with cached(after):
+            publish(ranking.replace(after if leaders.suffice(before, after, n) else rank_all()))
 
-        job.for_each_batch(event_stream(job.records(RATING_FEED)), refresh)
-        return unnest(job.out.seeded(GENRE_TOP_MOVIES, current_lists()).read(), ["genre"])
+    ranking = job.out.derived(GENRE_LEADERS, basis, rank_all)
+    job.for_each_batch(event_stream(job.records(RATING_FEED)), refresh)
+    return unnest(publish(ranking.read()), ["genre"])
 
 
-def _stored_totals(job: StreamJob, layout: Layout) -> FileTable:
-    return job.out.seeded(layout, totals(job.data.read(RATINGS)).withColumn("n_events", F.lit(0)))
+def _stored_totals(job: StreamJob, layout: Layout) -> StateTable:
+    """Totals of the stored ratings and of the events so far. The events' share survives a reload of the ratings."""
 
+    def rebuild() -> DataFrame:
+        streamed = job.out.table(layout).read(missing_ok=True).where("n_events > 0")
+        streamed = streamed.selectExpr("mid", *_EVENT_SUMS, "n_events count", "n_events n_scored", "event_total total")
+        stored = totals(job.data.read(RATINGS)).withColumn("n_events", F.lit(0))
+        return add_up(stored.unionByName(streamed, allowMissingColumns=True), also=_EVENT_SUMS)
 
-def _add_events(table: FileTable, events: DataFrame, label: str) -> None:
-    table.merge(totals(events).selectExpr("*", "count AS n_events"), partial(add_up, also=["n_events"]), label)
+    return job.out.derived(layout, job.data.version(RATINGS), rebuild)
+
+
+def _add_events(table: StateTable, events: DataFrame, label: str, movies: KeyFilter | None = None) -> DataFrame:
+    new = totals(events).selectExpr("*", "count AS n_events", "total AS event_total")
+    return table.merge(new, partial(add_up, also=_EVENT_SUMS), label, movies)
 
 
 def stream_monthly_counts(
@@ -114,21 +138,16 @@ def stream_trending_movies(
 ) -> DataFrame:
     """Keep the most rated movies of each sliding window current. All times are in seconds.
 
-    Events whose own time is too far from their arrival are counted and left out. The watermark allows for
-    all the others, so it only frees the state of closed windows.
+    Events whose own time is too far from their arrival are counted and left out. No window is ever closed, so all
+    others count, however far their file or partition lags behind the rest.
     """
     job = StreamJob("stream_trending_movies", spark, data_dir, out_dir, stream)
     events = event_stream(job.records(RATING_FEED)).withColumn("at", epoch_seconds("arrived_at"))
     too_late, too_early = f"ts < at - {max_late:d}", f"ts > at + {max_early:d}"
-    counts = (
-        counted(events, too_late=too_late, too_early=too_early)
-        .where(f"NOT ({too_late} OR {too_early})")
-        .withColumn("time", F.timestamp_seconds("ts"))
-        .withWatermark("time", f"{max_late + max_early + 1} seconds")
-        .groupBy(F.window("time", f"{length} seconds", f"{slide} seconds"), "mid")
-        .agg(F.count("*").alias("count"), F.avg("score").alias("avg"))
-        .selectExpr("unix_seconds(window.start) AS window_start", "array(struct(mid, count, avg)) AS recs")
-    )
+    timely = counted(events, too_late=too_late, too_early=too_early).where(f"NOT ({too_late} OR {too_early})")
+    window = F.window(F.timestamp_seconds("ts"), f"{length} seconds", f"{slide} seconds")
+    windowed = timely.select(window, "mid", "score")
+    sightings = windowed.selectExpr("unix_seconds(window.start) AS window_start", "mid", "score")
 
     def best(lists: DataFrame) -> DataFrame:
         # Counts only rise, so a window's new list is among its old list and the movies that just changed.
@@ -137,6 +156,12 @@ def stream_trending_movies(
         ranked = top_per_group(latest, ["window_start"], [F.desc("count"), "mid"], n)
         return nest(ranked, ["window_start"], ["mid", "count", "avg"])
 
+    def refresh(batch: DataFrame, label: str) -> None:
+        keys = WINDOW_TOTALS.key
+        windows = KeyFilter(batch, "window_start")
+        changed = job.out.table(WINDOW_TOTALS).merge(totals(batch, keys), partial(add_up, keys=keys), label, windows)
+        table.merge(changed.selectExpr("window_start", "array(struct(mid, count, avg)) AS recs"), best, label, windows)
+
     table = job.out.table(TRENDING_MOVIES)
-    job.for_each_batch(counts, lambda changed, label: table.merge(changed, best, label), mode="update")
+    job.for_each_batch(sightings, refresh)
     return unnest(table.read(missing_ok=True), ["window_start"])

@@ -17,6 +17,7 @@ SCORES = [0.5, 1.0, 2.5, 3.0, 3.0, 3.5, 4.0, 5.0, 5.0, -1.0, 10.0]
 TIMES = [None, 0, -1, -2_208_988_800, 1_259_625_599, 1_259_625_600, 1_262_304_000, START_SECONDS, 7_000_000_000]
 TEXTS = [None, "", " ", "a", "A", "a|b", 'say "hi"', "tab\there", "\u00e9", "e\u0301", "\uffff", "\U0001f3ac"]
 GENRE_TEXTS = [None, "", "Drama", "drama|COMEDY", " Musical ", "Sci-Fi", "Award Season|War", "Science Fiction|TV Movie"]
+REQUESTS = ["", "GET /movie/{} user={} ", "get /movie/{} user={} ", "GET /movie/{} user={}", "GET /movie/0{} user={} "]
 BROKEN = ["", " ", "uid|mid|score|ts", "1|2|3", "1|2|NaN|4", "1|2.0|3|4", "1|2|3|", f"{2**63}|2|3|4", "1|2|1e999|4"]
 
 
@@ -60,7 +61,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         offset = step // 3 * 300
         at, payload = START + timedelta(seconds=offset), record(START_SECONDS + offset)
         shape = dice.choice(["INFO {m}{p}", "INFO {m}{p}", "{m} {p} {m}again", "INFO started", "INFO {m}"])
-        log.append((at, dice.choice([None, *[shape.format(m=RATING_MARKER, p=payload)] * 20])))
+        request = dice.choice(REQUESTS).format(dice.choice([movie(), movie(), 999, 2**63]), user())
+        log.append((at, dice.choice([None, *[request + shape.format(m=RATING_MARKER, p=payload)] * 20])))
         lag = timedelta(seconds=dice.choice([-0.000001, 0, 0.0019, 600, 600.000001]))
         feed.append((at + lag, dice.choice([None, *[payload] * 20])))
 

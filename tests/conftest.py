@@ -5,8 +5,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reelrank.operators import joins, least_squares, replay, tiles
+from reelrank.operators import joins, least_squares, replay, sparse_search, tile_kernel, tiles
 from reelrank.session import build_session
+from reelrank.sources import state
 from tests.support import shared_tables
 
 
@@ -42,11 +43,14 @@ def tables(request) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Shrink every size limit, so that small inputs take the paths of large ones: salts, tiles and shards."""
-    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 5)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SHARD", 5)
     monkeypatch.setattr(joins, "MAX_PUSHED_IDS", 1)
     monkeypatch.setattr(tiles, "MAX_BLOCK", 16)
     monkeypatch.setattr(least_squares, "MIN_PAIRS_PER_BLOCK", 4)
     monkeypatch.setattr(replay, "EVENTS_PER_SPAN", 40)
+    monkeypatch.setattr(tile_kernel, "MATCHES_PER_PART", 20)
+    monkeypatch.setattr(sparse_search, "ENTRIES_PER_BLOCK", 60)
+    monkeypatch.setattr(state, "BYTES_PER_BUCKET", 2000)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

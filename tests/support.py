@@ -38,6 +38,8 @@ START_SECONDS = 1_735_686_000
 
 def shared_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from reelrank.layouts import EVENT_SCHEMA, GENRE_TOP_MOVIES, MOVIE_NEIGHBORS, RATINGS, SEARCH_DOCUMENTS, USER_RECS
-from reelrank.operators.neighbors import Neighbors, similarity_to
+from reelrank.operators.neighbors import Neighbors
 from reelrank.operators.realtime import Scoring
 from reelrank.plans import scoring as batch
 from reelrank.plans import statistics
@@ -11,7 +11,7 @@ from reelrank.plans.common_sql import LIST_TEXT, LOGGED_EVENTS
 from reelrank.plans.system import files_to_live_recommendations
 from reelrank.session import small_table
 from reelrank.sources.store import Store
-from reelrank.streaming import recommender
+from reelrank.streaming import cache_recommender, recommender
 from reelrank.streaming.recommender import RATING_EVENTS, STREAM_RECS, LiveRecommender
 from reelrank.streaming.recommender_sql import SCORES_FROM_LOG
 from reelrank.streaming.runner import StreamSettings
@@ -57,10 +57,7 @@ def test_long_lists_are_ordered_and_every_strong_similarity_is_found(spark):
     neighbors = Neighbors.of(stored.coalesce(1), strong_above=0.6)
     best_first = sorted(hit, key=lambda other: (-hit[other], other))
     assert rows(neighbors.lists) == [(1, best_first, [hit[other] for other in best_first]), (3, [0], [0.6])]
-
-    probes = spark.createDataFrame([(mid, other) for mid in (1, 2, 3) for other in [*hit, 5]], "mid long, other long")
-    found = probes.join(neighbors.lookups, "mid").selectExpr("mid", "other", f"{similarity_to('other')} AS sim")
-    assert rows(found.dropna()) == sorted((1, other, sim) for other, sim in hit.items() if sim > 0.6)
+    assert rows(neighbors.strong) == sorted((1, other, sim) for other, sim in hit.items() if sim > 0.6)
 
 
 def test_a_small_batch_travels_to_lists_that_are_too_large_to_broadcast(spark, tmp_path):
@@ -84,7 +81,7 @@ def test_late_events_replays_and_empty_results(spark, tmp_path):
     data = Store(spark, write_tables(tmp_path, ratings=[*EARLIER, (2, 40, 4.0, 1)], movie_neighbors=LISTS))
     out = Store(spark, tmp_path / "out")
     neighbors = Neighbors.of(data.read(MOVIE_NEIGHBORS), Scoring.similar_above)
-    live = LiveRecommender(out, data.read(RATINGS), neighbors, Scoring())
+    live = LiveRecommender(data, out, neighbors, Scoring())
     live.backfill()
 
     def after(event: tuple) -> list[tuple]:
@@ -101,8 +98,9 @@ def test_late_events_replays_and_empty_results(spark, tmp_path):
     assert out.read(RATING_EVENTS).count() == 3
 
 
-def test_a_second_catch_up_applies_only_the_new_day(spark, tmp_path):
-    feed = records("1|10|5|400", "1|40|2|50", seconds_apart=86400)
+@pytest.mark.parametrize("seconds_apart", [60, 86400])
+def test_a_second_catch_up_applies_the_rest_of_a_day_and_new_days(spark, tmp_path, seconds_apart):
+    feed = records("1|10|5|400", "1|40|2|50", seconds_apart=seconds_apart)
     for days, expected in ((1, AFTER_MOVIE_10), (2, "20:4.266667|30:1.466667")):
         data = write_tables(tmp_path / f"in{days}", ratings=EARLIER, movie_neighbors=LISTS, rating_feed=feed[:days])
         assert rows(recommender.upsert_user_recs(spark, data, tmp_path / "out")) == [(1, expected, "event")]
@@ -117,7 +115,7 @@ def test_with_the_web_cache_an_event_only_names_the_trigger(spark, tmp_path):
         movie_neighbors=LISTS,
         rating_feed=records("1|20|5|999", "1|10|5|400", "2|10|5|400"),
     )
-    result = recommender.realtime_from_recent_lists(spark, data, stream=StreamSettings(replay_batches=1))
+    result = cache_recommender.realtime_from_recent_lists(spark, data, stream=StreamSettings(replay_batches=1))
     assert rows(result) == [(1, "20:2.650000|30:0.700000"), (2, "")]
 
 
@@ -138,5 +136,6 @@ def test_the_whole_system_serves_from_the_tables_it_publishes(spark, tables, tmp
         LEFT JOIN ({SCORES_FROM_LOG}) USING (uid) GROUP BY ALL"""
     assert_matches_sql(served, expected, connection)
     assert not served.where("recs != ''").isEmpty()
+    trained = out.version(USER_RECS)
     assert_matches_sql(files_to_live_recommendations(spark, tables, tmp_path), expected, connection)
-    assert not out.table(USER_RECS).superseded()
+    assert out.version(USER_RECS) == trained

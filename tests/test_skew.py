@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import joins
-from reelrank.operators.joins import id_filter, lookup_join
+from reelrank.operators.joins import HotKeys, KeyFilter, lookup_join
 from reelrank.operators.ranking import nest, number_rows, running_top, top_per_group, unnest
 from tests.support import plan, rows
 
@@ -29,8 +29,8 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, as_if_large, how):
 
 def test_every_hot_key_is_split_and_a_table_is_counted_once(spark, as_if_large):
     crowded = spark.range(6 * 12_000).selectExpr("id div 6 AS key")
-    hot = joins.hot_keys(crowded, "key")
-    assert hot.shards.where("_shards = 2").count() == 12_000 and joins.hot_keys(crowded, "key") is hot
+    assert HotKeys.of(crowded, "key", parts=15_000).shards.where("_shards = 2").count() == 12_000
+    assert joins.hot_keys(crowded, "key") is joins.hot_keys(crowded, "key")
 
 
 def test_copies_of_a_hot_row_are_spread_over_tasks(spark, facts, lookup, as_if_large):
@@ -45,7 +45,7 @@ def test_copies_of_a_hot_row_are_spread_over_tasks(spark, facts, lookup, as_if_l
 
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark, facts, lookup):
     huge_lookup = spark.range(10**10).toDF("key")
-    hot_facts = spark.range(3 * joins.ROWS_PER_SHARD).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    hot_facts = spark.range(3 * joins.MIN_ROWS_PER_SHARD).selectExpr("if(id % 2 = 0, 0, id) AS key")
     with_small_lookup = plan(lookup_join(hot_facts, lookup, "key"))
     assert "Inner, BuildRight" in with_small_lookup and "_salt" not in with_small_lookup
     assert "Inner, BuildRight" not in plan(lookup_join(facts, huge_lookup, "key"))
@@ -56,9 +56,9 @@ def test_only_a_lookup_of_known_small_size_is_broadcast(spark, facts, lookup):
 def test_a_few_ids_are_pushed_into_the_scan(spark, tmp_path):
     spark.range(50).write.parquet(str(tmp_path / "ids"))
     table = spark.read.parquet(str(tmp_path / "ids"))
-    picked = id_filter(spark.createDataFrame([(3,), (3,), (7,), (-(2**63),)], "id long"), "id")(table)
+    picked = KeyFilter(spark.createDataFrame([*[(3,)] * 2000, (7,), (-(2**63),)], "id long"), "id")(table)
     assert "PushedFilters: [In(id" in plan(picked) and rows(picked) == [(3,), (7,)]
-    assert id_filter(spark.range(0), "id")(table).isEmpty()
+    assert KeyFilter(spark.range(0), "id")(table).isEmpty()
 
 
 def test_groups_are_cut_before_the_shuffle_and_survive_nesting(spark):

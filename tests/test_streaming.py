@@ -8,15 +8,19 @@ from pathlib import Path
 import pytest
 
 from reelrank.functions.text import RATING_MARKER
-from reelrank.layouts import APP_LOG, STREAM_SCHEMA
+from reelrank.layouts import APP_LOG, STREAM_SCHEMA, state
 from reelrank.session import small_table
+from reelrank.sources.log_files import LogFiles
 from reelrank.sources.store import Store
-from reelrank.sources.topics import FolderTopic, KafkaTopic, LogFiles
+from reelrank.sources.topics import FolderTopic, KafkaTopic
 from reelrank.streaming import (
+    cache_recommender,
     logs,
     logs_sql,
     model,
     model_sql,
+    pages,
+    pages_sql,
     ratings,
     ratings_sql,
     recommender,
@@ -41,6 +45,9 @@ def counters(spark, out: Path, job) -> dict[str, int]:
     ("job", "sql"),
     [
         (recommender.log_to_recommendations, recommender_sql.SCORES_FROM_LOG),
+        (cache_recommender.realtime_live_stores, recommender_sql.LISTS_AFTER_RELOAD),
+        (pages.serve_page_requests, pages_sql.PAGE_ANSWERS),
+        (statistics.stream_movie_statistics, statistics_sql.MOVIE_STATISTICS),
         (statistics.stream_genre_top_n, statistics_sql.BEST_BY_GENRE),
         (statistics.stream_monthly_counts, statistics_sql.DISTINCT_MONTHLY_COUNTS),
         (statistics.stream_trending_movies, statistics_sql.TRENDING_MOVIES),
@@ -82,10 +89,11 @@ def test_the_log_filter_resumes_and_feeds_another_stream(spark, tmp_path):
 
 def test_batches_under_a_new_checkpoint_are_not_mistaken_for_repeats(spark, tmp_path):
     data, out = write_tables(tmp_path, app_log=records("a")), Store(spark, tmp_path / "out")
+    copy = state("copy", STREAM_SCHEMA)
     for name in ("first", "second"):
         job = StreamJob(name, spark, data, out, StreamSettings(replay_batches=1))
-        job.for_each_batch(job.records(APP_LOG), out.table(APP_LOG).append)
-    assert out.read(APP_LOG).count() == 2
+        job.for_each_batch(job.records(APP_LOG), out.table(copy).append)
+    assert out.read(copy).count() == 2
     assert read_counters(out, "never_run").isEmpty()
 
 
@@ -95,16 +103,17 @@ def test_with_an_interval_a_job_follows_rolled_log_files_until_it_is_stopped(spa
     target = FolderTopic(str(tmp_path / "ratings"))
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(logs.log_filter_stream, spark, tmp_path, tmp_path / "out", target=target, stream=stream)
-        while not (spark.streams.active or running.done()):
+        while not (len(spark.streams.active) == 2 or running.done()):
             time.sleep(0.05)
-        [query] = spark.streams.active
+        queries = spark.streams.active
         try:
             for uid in (1, 2):
                 (tmp_path / "current.log").write_text(f"INFO started\nINFO {RATING_MARKER}{uid}|2|4|5\n")
                 (tmp_path / "current.log").rename(tmp_path / "logs" / f"{uid}.log")
-                query.processAllAvailable()
+                for query in queries * 2:
+                    query.processAllAvailable()
         finally:
-            query.stop()
+            queries[0].stop()
     assert running.result().where("counter = 'forwarded'").count() == 2
     forwarded = rows(spark.read.parquet(target.path))
     assert [value for _, _, value, _ in forwarded] == ["1|2|4|5", "2|2|4|5"]
