@@ -21,8 +21,13 @@ class Model:
     @cached_property
     def rank(self) -> int:
         """The length of the vectors, or 0 for an empty model."""
-        sample = self.movies.selectExpr("size(features)").first()
-        return sample[0] if sample else 0
+        return vector_length(self.movies)
+
+
+def vector_length(vectors: DataFrame) -> int:
+    """The common length of a table's `features`, or 0 if it is empty."""
+    first = vectors.selectExpr("size(features)").first()
+    return first[0] if first else 0
 
 
 def predict(pairs: DataFrame, model: Model, keep_unknown: bool = False) -> DataFrame:
