@@ -60,6 +60,7 @@ class WordEncoder:
     def _cut(self, text: Ragged) -> tuple[pa.Array, np.ndarray]:
         cut = np.zeros(len(text.values) + 1, bool)
         cut[:-2] = is_space(text.values[:-1]) & self._starts_word.take(text.values[1:])
+        cut[text.offsets - 1] = False
         cut[text.offsets] = True
         bounds = np.flatnonzero(cut)
         return Ragged(text.values, bounds).to_binary(), np.diff(np.searchsorted(bounds, text.offsets))
