@@ -46,7 +46,7 @@ class SortedTable(NamedTuple):
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """For each length from 1: the discounted share of each n-gram, and the weight each context leaves to shorter ones."""
+    """For each length from 1: the discounted share of each n-gram, and what each context leaves to shorter ones."""
 
     shares: list[SortedTable]
     weights: list[SortedTable]

@@ -65,5 +65,6 @@ def grow(words: pa.Table, word_chances: np.ndarray, longer: list[pa.Table], min_
     for level, owner, parent, stays in reversed(candidates):
         stays[needed] = True
         needed, listed = parent[stays], stays[owner]
-        levels.append(Level(level.contexts[stays], level.rest_factors[stays], level.grams[listed], level.chances[listed]))
+        nodes = level.contexts[stays], level.rest_factors[stays]
+        levels.append(Level(*nodes, level.grams[listed], level.chances[listed]))
     return [level for level in reversed(levels) if len(level.contexts)]
