@@ -4,17 +4,19 @@ A window is a string of the minimum length. Its anchor is the substring of a thi
 hash, so equal windows have equal anchors. Consecutive windows with one anchor form a segment.
 
 1. Anchors are shuffled without text. A window whose anchor occurs once cannot repeat; the others are suspects.
-2. The suspect segments are cut out, reduced to the earliest of identical ones, and bucketed by anchor.
+2. The suspect segments are cut out and bucketed by anchor. Of identical ones, the earliest is enough.
 3. Each bucket's suffix array and common prefixes give the earliest occurrence of every distinct window.
 4. Every other suspect window is a repeat, and its bytes are removed.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.buffers import (
@@ -31,11 +33,15 @@ from reelrank.llm.buffers import (
 )
 from reelrank.llm.corpus import DOCUMENT_KEY, text_version, texts
 from reelrank.llm.suffix_array import common_prefixes, suffix_array
+from reelrank.operators.joins import lookup_join
+from reelrank.session import spooled
 
 MIN_LENGTH = 100
 MAX_SEGMENTS_PER_ANCHOR = 16_384
 
-_SLICE_BYTES = 1 << 17
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BLOCK_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 16
 _BUCKET_BYTES = 1 << 18
 _PLACE = "doc_id bigint, version int, start int"
 
@@ -52,54 +58,70 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     if min_length < 3:
         raise ValueError("The minimum length must be at least 3 bytes")
     corpus = texts(docs)
-    suspects = _ranges(_suspect_windows(corpus, min_length), "suspects")
-    # Both uses share the exchanges of this join, so the texts are shuffled once.
-    marked = corpus.join(suspects, "doc_id", "left").withColumn("version", text_version(F.col("text")))
+    with _freeing_shuffles(docs.sparkSession):
+        suspects = spooled(_suspect_windows(corpus, min_length))
+    crowded = spooled(suspects.select("anchor").dropna().distinct())
+    # All uses share the exchanges of this join, so the texts are shuffled once.
+    marked = corpus.join(_ranges(suspects.drop("anchor"), "suspects"), "doc_id", "left")
+    marked = marked.withColumn("version", text_version(F.col("text")))
     segments = marked.mapInArrow(partial(_cut_segments, length=min_length), f"{_PLACE}, anchor bigint, text binary")
-    firsts = _ranges(_first_windows(_earliest(segments, "anchor", "text"), min_length), "firsts")
+    firsts = _ranges(_first_windows(segments, crowded, min_length), "firsts")
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
     return marked.join(firsts, "doc_id", "left").mapInArrow(partial(_remove, length=min_length), schema)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a query when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _ranges(windows: DataFrame, name: str) -> DataFrame:
     return windows.groupBy("doc_id").agg(F.collect_list(F.struct(windows.drop("doc_id").columns)).alias(name))
 
 
-def _earliest(places: DataFrame, *keys: str) -> DataFrame:
+def _earliest(places: DataFrame) -> DataFrame:
     first = F.min(F.struct(*DOCUMENT_KEY, "start")).alias("place")
-    return places.groupBy(*keys).agg(first).select("place.*", *keys)
+    return places.groupBy("text").agg(first).select("place.*", "text")
 
 
 def _suspect_windows(corpus: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, stop): the window starts of the segments whose anchor occurs twice or more."""
-    schema = "anchor bigint, doc_id bigint, start int, stop int, repeated boolean"
+    """(doc_id, start, stop, anchor): the window starts of the segments whose anchor repeats, and that if crowded."""
+    schema = "anchor bigint, doc_id bigint, start int, size int, n bigint"
     anchors = corpus.mapInArrow(partial(_find_anchors, length=length), schema)
-    alike = Window.partitionBy("anchor").orderBy("anchor")
-    has_twin = F.lag("anchor").over(alike).isNotNull() | F.lead("anchor").over(alike).isNotNull()
-    return anchors.withColumn("twin", has_twin).where("repeated OR twin").select("doc_id", "start", "stop")
+    repeated = anchors.withColumn("n", F.sum("n").over(Window.partitionBy("anchor"))).where("n > 1")
+    crowded = f"if(n > {MAX_SEGMENTS_PER_ANCHOR}, anchor, NULL) AS anchor"
+    return repeated.selectExpr("doc_id", "start", "start + size AS stop", crowded)
 
 
-def _first_windows(segments: DataFrame, length: int) -> DataFrame:
+def _first_windows(segments: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
     """(doc_id, version, start, stop): the starts of the windows that occur nowhere earlier.
 
-    An anchor with more distinct segments than one suffix array should hold is spread out window by window.
+    A `crowded` anchor has more segments than one suffix array should hold, and is spread out window by window.
     """
-    crowded = segments.groupBy("anchor").agg(F.count("start").alias("n")).where(f"n > {MAX_SEGMENTS_PER_ANCHOR}")
-    buckets = segments.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    sorted_out = buckets.mapInArrow(partial(_sort_buckets, length=length), f"{_PLACE}, stop int")
+    buckets = lookup_join(segments, crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    firsts = buckets.mapInArrow(partial(_sort_buckets, length=length), f"{_PLACE}, stop int")
+    if crowded.isEmpty():
+        return firsts
     windows = (
-        segments.join(crowded, "anchor", "left_semi")
+        _earliest(lookup_join(segments, crowded, "anchor", "left_semi"))
         .selectExpr("*", f"explode(sequence(0, length(text) - {length})) AS shift")
         .selectExpr(*DOCUMENT_KEY, "start + shift AS start", f"substring(text, shift + 1, {length}) AS text")
     )
-    return sorted_out.union(_earliest(windows, "text").selectExpr(*DOCUMENT_KEY, "start", "start + 1 AS stop"))
+    return firsts.union(_earliest(windows).selectExpr(*DOCUMENT_KEY, "start", "start + 1 AS stop"))
 
 
-def _segments(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(start, stop, anchor) of the segments in rising ranges of window starts, a bounded part at a time."""
+def _segments(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
+    """The starts, stops and anchors of the segments in rising ranges of window starts."""
     _, starts, stops = subdivide(starts, np.maximum(starts, stops), _SLICE_BYTES)
     sizes = stops - starts + length - 1
     steps = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES)) + 1
+    found = [np.empty((3, 0), np.int64)]
     for part in np.split(np.arange(len(starts)), steps) if len(starts) else ():
         passages = np.concatenate([data[start : start + size] for start, size in zip(starts[part], sizes[part])])
         heads = np.cumsum(sizes[part]) - sizes[part]
@@ -111,8 +133,9 @@ def _segments(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: i
         bounds = np.flatnonzero(is_bound)
         passage = np.searchsorted(heads, bounds[:-1], side="right") - 1
         inside = np.flatnonzero(bounds[:-1] < limits[passage])
-        shift = (starts[part] - heads)[passage[inside]]
-        yield bounds[inside] + shift, bounds[inside + 1] + shift, hashes[chosen[bounds[inside]]]
+        shift, anchors = (starts[part] - heads)[passage[inside]], hashes[chosen[bounds[inside]]].view(np.int64)
+        found.append([bounds[inside] + shift, bounds[inside + 1] + shift, anchors])
+    return np.hstack(found)
 
 
 def _lowest(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -125,24 +148,27 @@ def _lowest(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """One row per distinct anchor of a slice. Its further segments are known suspects and go under a spread key."""
-    for batch in rebatch(batches, 8 * _SLICE_BYTES):
-        text, doc_ids = bytes_of(batch["text"]), batch["doc_id"].to_numpy()
-        for starts, stops, anchors in _segments(text.values, text.offsets[:-1], text.offsets[1:] - length + 1, length):
-            anchors, first, counts = np.unique(anchors, return_index=True, return_counts=True)
-            more_starts, more_stops = merge_ranges(np.delete(starts, first), np.delete(stops, first))
-            spread = extend_hash(doc_ids[text.row_at(more_starts)].view(np.uint64), more_starts.view(np.uint64))
-            starts, stops = np.append(starts[first], more_starts), np.append(stops[first], more_stops)
-            row = text.row_at(starts)
-            yield pa.record_batch(
-                {
-                    "anchor": np.append(anchors, spread).view(np.int64),
-                    "doc_id": doc_ids[row],
-                    "start": (starts - text.offsets[row]).astype(np.int32),
-                    "stop": (stops - text.offsets[row]).astype(np.int32),
-                    "repeated": np.append(counts > 1, np.ones(len(spread), bool)),
-                }
-            )
+    """One counted row per distinct anchor of a block, so that no anchor is hot.
+
+    Its further segments are suspects in any case. They are merged, and go under keys that spread them out.
+    """
+    for block in rebatch(batches, _BLOCK_BYTES):
+        text, doc_ids = bytes_of(block["text"]), block["doc_id"].to_numpy()
+        starts, stops, anchors = _segments(text.values, text.offsets[:-1], text.offsets[1:] - length + 1, length)
+        anchors, first, counts = np.unique(anchors, return_index=True, return_counts=True)
+        more_starts, more_stops = merge_ranges(np.delete(starts, first), np.delete(stops, first))
+        spread = extend_hash(doc_ids[text.row_at(more_starts)].view(np.uint64), more_starts.view(np.uint64))
+        starts, stops = np.append(starts[first], more_starts), np.append(stops[first], more_stops)
+        row = text.row_at(starts)
+        yield pa.record_batch(
+            {
+                "anchor": np.append(anchors, spread.view(np.int64)),
+                "doc_id": doc_ids[row],
+                "start": (starts - text.offsets[row]).astype(np.int32),
+                "size": (stops - starts).astype(np.int32),
+                "n": np.append(counts, np.full(len(spread), 2)),
+            }
+        )
 
 
 def _flat_ranges(batch: pa.RecordBatch, name: str, text: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,18 +183,16 @@ def _flat_ranges(batch: pa.RecordBatch, name: str, text: Ragged, length: int) ->
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in rebatch(batches, 8 * _SLICE_BYTES):
-        batch = batch.sort_by([(key, "ascending") for key in DOCUMENT_KEY])
-        text = bytes_of(batch["text"])
-        raw = text.values.tobytes()
-        for starts, stops, anchors in _segments(text.values, *_flat_ranges(batch, "suspects", text, length), length):
-            distinct = {}
-            for number, (start, stop) in enumerate(zip(starts.tolist(), (stops + length - 1).tolist())):
-                distinct.setdefault(raw[start:stop], number)
-            first = np.fromiter(distinct.values(), np.int64)
-            places = _places(batch, text, starts[first])
-            contents = {"anchor": anchors[first].view(np.int64), "text": pa.array(list(distinct), pa.binary())}
-            yield pa.record_batch(places | contents)
+    for block in rebatch(batches, _BLOCK_BYTES):
+        block = block.sort_by([(key, "ascending") for key in DOCUMENT_KEY])
+        text = bytes_of(block["text"])
+        starts, stops, anchors = _segments(text.values, *_flat_ranges(block, "suspects", text, length), length)
+        raw, distinct = text.values.tobytes(), {}
+        for number, (start, stop) in enumerate(zip(starts, stops + length - 1)):
+            distinct.setdefault(raw[start:stop], number)
+        first = np.fromiter(distinct.values(), np.int64)
+        contents = {"anchor": anchors[first], "text": pa.array(list(distinct), pa.binary())}
+        yield pa.record_batch(_places(block, text, starts[first]) | contents)
 
 
 def _places(batch: pa.RecordBatch, text: Ragged, positions: np.ndarray) -> dict:
@@ -195,6 +219,7 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
     for bucket in _whole_anchors(batches):
         # Segments do not share windows, so in this order an earlier window has the lower position.
         bucket = bucket.sort_by([(key, "ascending") for key in (*DOCUMENT_KEY, "start")])
+        bucket = bucket.take(pc.index_in(bucket["text"].unique(), bucket["text"]))
         text = bytes_of(bucket["text"])
         order = suffix_array(text)
         windows = order[range_mask(text.offsets[:-1], text.offsets[1:] - length + 1, len(order))[order]]
@@ -206,7 +231,7 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
 
 def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in rebatch(batches, 8 * _SLICE_BYTES):
+    for batch in rebatch(batches, _BLOCK_BYTES):
         text = bytes_of(batch["text"])
         size = len(text.values)
         suspect, first = (range_mask(*_flat_ranges(batch, name, text, length), size) for name in ("suspects", "firsts"))
