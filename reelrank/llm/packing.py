@@ -25,7 +25,7 @@ from reelrank.llm.token_ids import WordEncoder, read_tokenizer
 
 PIECES_PER_GROUP = 500
 
-_BLOCK_BYTES = 1 << 24
+_BLOCK_BYTES = 1 << 23
 _SEQUENCE_BITS = 36
 
 

@@ -2,17 +2,21 @@
 
 import json
 import os
-from itertools import chain
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelrank.llm.buffers import Ragged, bytes_of, in_slices, is_space, offsets_of
 
 _SLICE_BYTES = 1 << 20
-_WORDS_PER_CALL = 256
+_MEMORY_BYTES = 1 << 25
+_WORDS_PER_RUN = 128
+_RUNS_PER_CALL = 8
 # In UTF-8, every white space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -48,28 +52,46 @@ class WordEncoder:
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._widths[number] = len(token.content.encode())
             self._starts_word[token.content.encode()[0]] = False
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, strings: pa.Array) -> Ragged:
         """The ids of each text."""
         parts = [self._cut(bytes_of(part)) for part in in_slices(strings, _SLICE_BYTES)]
         coded = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
-        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         first_words = offsets_of(np.concatenate([n_words for _, n_words in parts]))
         return Ragged(ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64))
 
     def _cut(self, text: Ragged) -> tuple[pa.Array, np.ndarray]:
-        cut = np.zeros(len(text.values) + 1, bool)
-        cut[:-2] = is_space(text.values[:-1]) & self._starts_word.take(text.values[1:])
-        cut[text.offsets - 1] = False
+        cut = self._before_word(text)
         cut[text.offsets] = True
         bounds = np.flatnonzero(cut)
         return Ragged(text.values, bounds).to_binary(), np.diff(np.searchsorted(bounds, text.offsets))
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        def ids_from(start: int) -> list[int]:
-            some = words.slice(start, _WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            return self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+    def _before_word(self, text: Ragged) -> np.ndarray:
+        mask = np.zeros(len(text.values) + 1, bool)
+        mask[:-2] = is_space(text.values[:-1]) & self._starts_word.take(text.values[1:])
+        mask[text.offsets - 1] = False
+        return mask
 
-        ids = np.fromiter(chain.from_iterable(map(ids_from, range(0, len(words), _WORDS_PER_CALL))), np.int32)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those of earlier calls are remembered until they take too much room."""
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        slot = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(slot < 0)
+        slot[slot < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(bytes_of(new))])
+        return self._ids.take(slot)
+
+    def _encode_words(self, words: Ragged) -> pa.Array:
+        """Words are encoded as running text wherever the tokenizer is sure to part them again."""
+        apart = ~self._before_word(words)[words.offsets]
+        apart[::_WORDS_PER_RUN] = True
+        runs = Ragged(words.values, words.offsets[apart]).to_binary().cast(pa.string()).to_pylist()
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = chain.from_iterable(map(encode, batched(runs, _RUNS_PER_CALL)))
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
         # Tokens cover the bytes exactly, so a word's ids end where their widths add up to its end.
-        return Ragged(ids, np.searchsorted(offsets_of(self._widths[ids]), bytes_of(words).offsets)).to_lists()
+        return Ragged(ids, np.searchsorted(offsets_of(self._widths[ids]), words.offsets)).to_lists()
