@@ -17,6 +17,7 @@ from reelrank.session import spooled
 UNDETERMINED = "und"
 
 _CALIBRATE_EVERY = 5
+_SPARE_DOCS = 30
 # A text of this many symbols varies as much by chance as long texts vary by topic.
 _NOISY_LENGTH = 200
 _VERDICT = "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols bigint"
@@ -115,12 +116,14 @@ def drop_rejected(docs: DataFrame, identifier: Identifier) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    """Ids are drawn first, so that only the drawn texts are sorted and shuffled."""
+    """A threshold on the lots leaves few more rows of a language than are needed, so only these are shuffled."""
     rows = texts(labelled, F.col("lang").cast("string")).where("lang IS NOT NULL AND text != ''")
-    lot = [F.xxhash64("doc_id", F.lit(training.seed)), F.col("doc_id")]
-    drawn = spooled(top_per_group(rows.drop("text"), ["lang"], lot, training.sample_docs).select("doc_id").distinct())
-    chosen = rows.join(drawn, "doc_id", "left_semi").distinct()
-    ranked = top_per_group(chosen, ["lang"], [*lot, F.col("text")], training.sample_docs)
+    rate = (1.25 * training.sample_docs + _SPARE_DOCS) / F.approx_count_distinct("doc_id")
+    rates = rows.groupBy("lang").agg(rate.alias("rate"))
+    lot = F.xxhash64("doc_id", F.lit(training.seed)) / 2.0**64 + 0.5
+    # One row per language is less than the models, which travel in any case.
+    drawn = rows.join(F.broadcast(rates), "lang").where(lot <= F.col("rate")).distinct()
+    ranked = top_per_group(drawn, ["lang"], [lot, F.col("doc_id"), F.col("text")], training.sample_docs)
     so_far = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("rank"))
     within = ranked.withColumn("before", so_far - F.length("text")).where(F.col("before") < training.sample_chars)
     return within.select("lang", "rank", "text")
