@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.session import materialize
 
-MIN_ROWS_PER_SHARD = 100_000
+MIN_ROWS_PER_SHARD = 500
 MAX_PUSHED_IDS = 1000
 
 _counted: WeakKeyDictionary[DataFrame, dict[str, "HotKeys"]] = WeakKeyDictionary()
