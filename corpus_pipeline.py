@@ -5,6 +5,8 @@ columns of `documents`. Rows without a `doc_id` go in whichever stage meets them
 through all stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.llm import language, packing, personal_data
@@ -12,7 +14,7 @@ from reelrank.llm.corpus import read_documents, tokenizer_file
 from reelrank.llm.exact_dedup import drop_exact_duplicates
 from reelrank.llm.queries import BYTE_TOKENIZER, piece_manifest
 from reelrank.llm.simhash import drop_near_duplicates
-from reelrank.session import spooled
+from reelrank.session import build_session, spooled
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spooled(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training windows.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("reelrank corpus pipeline"), options.data).write.parquet(options.out)
