@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +28,6 @@ from reelrank.session import spooled
 _BLOCK_BYTES = 1 << 24
 _SLICE_BYTES = 1 << 20
 _ROWS_PER_BATCH = 1 << 16
-_ROW_BITS = 36
 # Stands before the first word of a text, and is the end token after the last.
 _BOUNDARY = np.uint64(1)
 
@@ -107,7 +105,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "reader bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     )
     # Storing the rows fixes the numbers by which a text's rare words find their way back to it.
-    read = spooled(texts(docs).mapInArrow(partial(_read, tree=model.tree), schema))
+    numbered = texts(docs).withColumn("reader", F.monotonically_increasing_id())
+    read = spooled(numbered.mapInArrow(partial(_read, tree=model.tree), schema))
     # A word has at most one row per block of text, so no key is hot.
     counted = read.where("word IS NOT NULL").join(model.vocabulary, "word", "left")
     log_chance = F.log10((F.nvl("n", F.lit(0)) + 0.5) / model.mass)
@@ -205,12 +204,10 @@ def _recount(batches: Iterator[pa.RecordBatch], wanted: list[np.ndarray]) -> Ite
 
 def _read(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordBatch]:
     """A row for each text with what the tree alone can score, and one for each rare word with its readers."""
-    first_reader = TaskContext.get().partitionId() << _ROW_BITS
     for block in rebatch(batches, _BLOCK_BYTES):
         scored = [_walk(_tokenize(part), tree) for part in in_slices(block["text"], _BLOCK_BYTES // 4)]
         n_tokens, n_known, base_score, tree_score, rare_words = map(np.concatenate, zip(*scored))
-        readers = first_reader + np.arange(len(block))
-        first_reader += len(block)
+        readers = block["reader"].to_numpy()
         scores = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": tree_score}
         words, counts = np.unique(rare_words, return_counts=True)
         postings = Ragged(np.repeat(readers, n_tokens - n_known)[np.argsort(rare_words)], offsets_of(counts))

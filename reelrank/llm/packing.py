@@ -15,7 +15,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +59,8 @@ def pack(docs: DataFrame, tokenizer_path: str, windows: Windows = Windows()) ->
     """
     in_task = partial(_pack_partition, definition=read_tokenizer(tokenizer_path), windows=windows)
     schema = "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>"
-    return texts(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(in_task, f"{schema}, ids_crc32 bigint")
+    located = texts(docs).withColumns({"text": F.make_valid_utf8("text"), "partition": F.spark_partition_id()})
+    return located.mapInArrow(in_task, f"{schema}, ids_crc32 bigint")
 
 
 def assemble(pieces: DataFrame, windows: Windows = Windows(), pad_id: int = 0) -> DataFrame:
@@ -131,7 +131,7 @@ def _level(lengths: np.ndarray, window: np.ndarray, capacity: int) -> bool:
 
 
 def _pack_partition(batches: Iterator[pa.RecordBatch], definition: str, windows: Windows) -> Iterator[pa.RecordBatch]:
-    encoder, first_id = None, TaskContext.get().partitionId() << _SEQUENCE_BITS
+    encoder, used = None, 0
     for batch in rebatch(batches, _BLOCK_BYTES):
         encoder = encoder or WordEncoder(definition)
         bare = encoder.encode(batch["text"])
@@ -142,12 +142,12 @@ def _pack_partition(batches: Iterator[pa.RecordBatch], definition: str, windows:
             "doc_id": batch["doc_id"].take(row),
             "start": starts - ids.offsets[row],
             "doc_tokens": ids.lengths[row],
-            "sequence_id": first_id + sequence,
+            "sequence_id": (batch["partition"][0].as_py() << _SEQUENCE_BITS) + used + sequence,
             "offset": _offsets_within(sequence, pieces.lengths),
             "ids": pieces.to_lists(),
             "ids_crc32": [zlib.crc32(piece.astype("<u4")) for piece in np.split(ids.values, starts[1:])],
         }
-        first_id += int(sequence.max()) + 1
+        used += int(sequence.max()) + 1
         yield from pa.table(columns).to_batches(PIECES_PER_GROUP)
 
 

@@ -97,3 +97,8 @@ def test_assembled_windows_hold_a_repeated_row_twice(spark, tokenizer):
     windows, [word] = Windows(capacity=6, end_id=9), tokenizer.encode("a").ids
     pieces = pack(frame(spark, [(1, "a"), (1, "a"), (2, None)]).coalesce(1), tokenizer_file(BYTE_TOKENIZER), windows)
     assert rows(assemble(pieces, windows, pad_id=-1)) == [(0, [word, 9, word, 9, 9, -1], [2, 2, 1])]
+
+
+def test_sequence_ids_stay_unique_if_one_task_packs_several_partitions(spark):
+    docs = spark.range(4, numPartitions=4).selectExpr("id AS doc_id", "'a' AS text")
+    assert len({row.sequence_id for row in pack(docs, tokenizer_file(BYTE_TOKENIZER)).coalesce(1).collect()}) == 4
