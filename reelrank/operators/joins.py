@@ -12,6 +12,8 @@ from reelrank.session import materialize
 
 MIN_ROWS_PER_SHARD = 500
 MAX_PUSHED_IDS = 1000
+# Parquet gets a list as a chain of comparisons, and a long chain overflows its stack.
+IDS_PER_LIST = 64
 
 _counted: WeakKeyDictionary[DataFrame, dict[str, "HotKeys"]] = WeakKeyDictionary()
 
@@ -118,7 +120,7 @@ class KeyFilter:
 
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
-        self._wanted = rows.select(key).distinct()
+        self._wanted = rows.select(key).dropna().distinct()
         listed = self._wanted.select(key, F.xxhash64(key)).take(MAX_PUSHED_IDS + 1)
         self._hashes = dict(listed) if len(listed) <= MAX_PUSHED_IDS else None
 
@@ -136,7 +138,10 @@ class KeyFilter:
 
 
 def _is_in(column: str, values: Collection) -> Column:
-    if values and all(isinstance(value, int) for value in values):
-        # One expression is parsed much faster than a thousand literals are handed over.
+    values = sorted(values)
+    if len(values) > IDS_PER_LIST:
+        return _is_in(column, values[: len(values) // 2]) | _is_in(column, values[len(values) // 2 :])
+    if values and isinstance(values[0], int):
+        # One expression is parsed much faster than its literals are handed over one by one.
         return F.expr(f"{column} IN ({', '.join(f'{value}L' for value in values)})")
-    return F.col(column).isin(list(values))
+    return F.col(column).isin(values)

@@ -5,13 +5,16 @@ import logging
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.layouts import Layout
-from reelrank.operators.joins import MAX_PUSHED_IDS, KeyFilter
+from reelrank.operators.joins import IDS_PER_LIST, KeyFilter
 from reelrank.operators.records import EVENT_RECORD, accepted, parse
 from reelrank.session import cached, configured, small_table
 from reelrank.sources.folders import Folder
@@ -23,6 +26,8 @@ from reelrank.sources.topics import FolderTopic, Topic, batch_label, replay
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
+_ATTEMPTS = 3
+_VANISHED = ("FILE_NOT_EXIST", "PATH_NOT_FOUND")
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -91,7 +96,7 @@ class StreamJob:
             with cached(batch):
                 # A full pass commits the stream's state and counters, even if `apply` finds its work done.
                 batch.count()
-                apply(batch, batch_label(self.spark, batch_id))
+                _despite_reloads(partial(apply, batch, batch_label(self.spark, batch_id)))
             self.out.maintain()
 
         self.run(rows.writeStream.outputMode(mode).foreachBatch(process))
@@ -159,6 +164,18 @@ def event_stream(records: DataFrame) -> DataFrame:
     return accepted(parsed_events(records))
 
 
+def _despite_reloads(apply: Callable[[], object]) -> None:
+    """Repeat a batch, which is always safe, if another job replaced a table while the batch was reading it."""
+    for attempts_left in reversed(range(_ATTEMPTS)):
+        try:
+            apply()
+            return
+        except (PySparkException, Py4JJavaError) as error:
+            if not (attempts_left and any(condition in str(error) for condition in _VANISHED)):
+                raise
+            log.warning("A table was replaced during a micro-batch, which starts again")
+
+
 def _has_caught_up(query: StreamingQuery) -> bool:
     status = query.status
     return status["message"].startswith("Waiting") and not status["isDataAvailable"]
@@ -175,5 +192,5 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         # Parquet skips pages for each id of a list up to this length, and only outside the range of a longer one.
-        "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_IDS),
+        "spark.sql.parquet.pushdown.inFilterThreshold": str(IDS_PER_LIST),
     }
