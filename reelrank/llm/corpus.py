@@ -7,13 +7,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import estimated_bytes
+
 # A document's id and a hash of its text, which keeps apart rows that wrongly share an id.
 DOCUMENT_KEY = ["doc_id", "version"]
 
+_MEGABYTES_PER_SPLIT = 4
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `documents` of a folder."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The table `documents` of a folder. One that is too small to give each core a split is dealt out by id."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    megabytes, cores = estimated_bytes(docs) >> 20, spark.sparkContext.defaultParallelism
+    return docs.repartition(min(megabytes, cores), "doc_id") if 1 < megabytes < _MEGABYTES_PER_SPLIT * cores else docs
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
