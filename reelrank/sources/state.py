@@ -90,6 +90,10 @@ class StateTable:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.path}")
         return small_table(self._folder.spark, [], self.layout.schema)
 
+    def versions(self, only: KeyFilter) -> DataFrame:
+        """Like `read`, but with the older versions of a key too, which saves a shuffle where repeats do no harm."""
+        return self._scan(self._live(), only)
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self._commit(rows, label, since=0)
@@ -168,16 +172,16 @@ class StateTable:
         if len(writes) == 1 or not key:
             return self._scan(writes, only)
 
-        def versions(some: list[_Write]) -> DataFrame:
+        def dated(some: list[_Write]) -> DataFrame:
             return self._scan(some, only, "_metadata.file_path AS _written")
 
         def winners(rows: DataFrame) -> DataFrame:
             return first_per_group(rows, key, [F.desc(column) for column in (*self.layout.newest, "_written")])
 
         if only:
-            return winners(versions(writes)).drop("_written")
+            return winners(dated(writes)).drop("_written")
         # The oldest folder is usually the bulk of the table: its untouched rows bypass the ranking.
-        base, changes = versions(writes[:1]), versions(writes[1:])
+        base, changes = dated(writes[:1]), dated(writes[1:])
         changed_keys = changes.select(*key)
         if self.layout.newest:
             changes = changes.unionByName(base.join(changed_keys, key, "left_semi"))

@@ -17,7 +17,7 @@ from reelrank.plans.ingest import RATING_DELIVERY
 from reelrank.session import cached
 from reelrank.sources.store import Location, Store
 from reelrank.streaming.ratings import RecentCache
-from reelrank.streaming.recommender import loaded_neighbors
+from reelrank.streaming.recommender import load_neighbors
 from reelrank.streaming.runner import StreamJob, StreamSettings, event_stream
 
 CACHE_RECS = state("cache_recs", "uid bigint, recs string, seq bigint", "uid", newest=("seq",))
@@ -38,14 +38,14 @@ def realtime_from_recent_lists(
     Each batch sees both as they are then, and neither is written. A user's last event only names the trigger movie.
     """
     job = StreamJob("realtime_from_recent_lists", spark, data_dir, out_dir, stream)
-    with loaded_neighbors(job.data, job.out, scoring) as neighbors:
+    neighbors = load_neighbors(job.data, job.out, scoring)
 
-        def rescore(events: DataFrame, label: str) -> None:
-            their_keys = KeyFilter(events.selectExpr(CACHE_KEY), "list_key")
-            lists = job.look_up(job.data, RECENT_LISTS, CACHE_BY_KEY, their_keys)
-            _rescore(job, job.data, lists, neighbors, scoring, events, label)
+    def rescore(events: DataFrame, label: str) -> None:
+        their_keys = KeyFilter(events.selectExpr(CACHE_KEY), "list_key")
+        lists = job.look_up(job.data, RECENT_LISTS, CACHE_BY_KEY, their_keys)
+        _rescore(job, job.data, lists, neighbors, scoring, events, label)
 
-        job.for_each_batch(event_stream(job.records(RATING_FEED)), rescore)
+    job.for_each_batch(event_stream(job.records(RATING_FEED)), rescore)
     return job.out.table(CACHE_RECS).read(missing_ok=True).select("uid", "recs")
 
 
@@ -66,18 +66,18 @@ def realtime_live_stores(
     """
     job = StreamJob("realtime_live_stores", spark, data_dir, out_dir, stream)
     cache = RecentCache(job.data, job.out, scoring.recent)
-    with loaded_neighbors(job.data, job.out, scoring) as neighbors:
+    neighbors = load_neighbors(job.data, job.out, scoring)
 
-        def run(records: DataFrame, tables: Store) -> None:
-            def rescore(events: DataFrame, label: str) -> None:
-                _rescore(job, tables, cache.push(events, label), neighbors, scoring, events, label)
+    def run(records: DataFrame, tables: Store) -> None:
+        def rescore(events: DataFrame, label: str) -> None:
+            _rescore(job, tables, cache.push(events, label), neighbors, scoring, events, label)
 
-            job.for_each_batch(event_stream(records), rescore)
+        job.for_each_batch(event_stream(records), rescore)
 
-        if RATING_FEED.name in stream.topics or not reload_at:
-            run(job.records(RATING_FEED), job.data)
-        else:
-            _replay_across_reload(job, reload_at, partial(run, tables=job.out))
+    if RATING_FEED.name in stream.topics or not reload_at:
+        run(job.records(RATING_FEED), job.data)
+    else:
+        _replay_across_reload(job, reload_at, partial(run, tables=job.out))
     return job.out.table(CACHE_RECS).read(missing_ok=True).select("uid", "seq", "recs")
 
 
