@@ -62,13 +62,13 @@ class Identifier:
         """
 
         @F.arrow_udf(_VERDICT)
-        def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def classify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for strings in columns:
-                yield pa.concat_arrays([self._judge(part) for part in in_slices(strings, SLICE_BYTES)])
+                yield pa.concat_arrays([self._classify(part) for part in in_slices(strings, SLICE_BYTES)])
 
-        return judge(F.coalesce(text, F.lit("")))
+        return classify(F.coalesce(text, F.lit("")))
 
-    def _judge(self, strings: pa.Array) -> pa.Array:
+    def _classify(self, strings: pa.Array) -> pa.Array:
         grams = read_grams(strings, self.order)
         n_symbols, keys = grams.numbers.lengths, window_keys(grams.windows)
         bits = np.zeros((max(len(self.models), 1), len(strings)))

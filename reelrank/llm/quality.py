@@ -95,15 +95,15 @@ def clean(
         return F.length(F.array_join(lines, ""))
 
     count_words = F.arrow_udf(_word_measures, "n_words bigint, word_chars bigint, n_repeat_words bigint")
-    judged = texts(docs).select(
+    checked = texts(docs).select(
         "doc_id",
         count_words("text").alias("words"),
         F.regexp_count("text", F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         F.transform(F.split("text", "\n"), first_failure).alias("lines"),
     )
-    judged = judged.withColumn("passed", F.filter("lines", lambda line: line["failure"].isNull())["text"])
+    checked = checked.withColumn("passed", F.filter("lines", lambda line: line["failure"].isNull())["text"])
     worded = F.filter("lines.text", lambda line: line.rlike(r"\S"))
-    measured = judged.select(
+    measured = checked.select(
         "doc_id",
         "words.n_words",
         "words.word_chars",

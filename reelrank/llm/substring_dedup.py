@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """(doc_id, n_bytes, spans, kept): the removed byte ranges (start, stop) of each UTF-8 text, and the rest.
 
     A byte goes if a string of `min_length` bytes covers it that also starts earlier: in a document with a smaller
-    id, or further ahead in the same one. Strings may overlap but never cross documents, and all are judged on
+    id, or further ahead in the same one. Strings may overlap but never cross documents, and all are sought in
     the input. A span may end inside a character, so `kept` is binary.
 
     A shorter, empty or null text loses nothing. A repeated row is one document, and each copy gets its result.
