@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import fits_broadcast, lookup_join
+from reelrank.operators.joins import lookup_join
 from reelrank.session import spooled
 
 # Labels that announce a secret or a personal number when a colon or an equals sign follows.
 _LABELS = ("password", "passwd", "secret", "token", "apikey", "passport", "ssn", "iban")
 _TOKEN = r"[\p{L}\p{N}]++|[:=#]"
+_BITMAP_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -94,12 +95,14 @@ def _tokens(text: Column) -> Column:
 
 
 def _context_counts(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(context, occurrences) in the whole corpus. A short list of `wanted` ones filters them before the shuffle."""
+    """(context, occurrences) in the whole corpus, for at least the `wanted` contexts."""
     tokens = corpus.select(_tokens(F.col("text")).alias("tokens"))
     pairs = tokens.selectExpr("inline(arrays_zip(tokens, slice(tokens, 2, size(tokens)))) AS (token, following)")
     contexts = pairs.selectExpr(
         "explode(array(xxhash64(token), nvl2(following, xxhash64(token, following), NULL))) AS context"
     )
-    if fits_broadcast(wanted):
-        contexts = contexts.join(F.broadcast(wanted), "context", "left_semi")
-    return contexts.groupBy("context").agg(F.count("*").alias("occurrences"))
+    # The bitmap has a fixed number of rows, and what it lets through by mistake is only counted in vain.
+    slot, bit = F.expr(f"pmod(shiftright(context, 6), {_BITMAP_WORDS})"), "shiftleft(1L, int(context & 63))"
+    bitmap = wanted.groupBy(slot.alias("slot")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    likely = contexts.join(F.broadcast(bitmap), (slot == F.col("slot")) & F.expr(f"bits & {bit} != 0"), "left_semi")
+    return likely.groupBy("context").agg(F.count("*").alias("occurrences"))
