@@ -38,6 +38,11 @@ def text_version(text: Column) -> Column:
     return F.hash(text)
 
 
+def in_fixed_order(corpus: DataFrame) -> DataFrame:
+    """`texts` in a mixed but repeatable order within each partition, so that a retried task forms the same blocks."""
+    return corpus.sortWithinPartitions(F.xxhash64("doc_id"), "text")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A document's fold, from 0. It depends on the id alone, so a held-out set stays the same as a corpus grows."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

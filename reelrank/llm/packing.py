@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.buffers import Ragged, rebatch, subdivide
-from reelrank.llm.corpus import texts
+from reelrank.llm.corpus import in_fixed_order, texts
 from reelrank.llm.token_ids import WordEncoder, read_tokenizer
 
 PIECES_PER_GROUP = 500
@@ -54,12 +54,13 @@ def pack(docs: DataFrame, tokenizer_path: str, windows: Windows = Windows()) ->
     from `offset` 0 without gaps. An empty or null text is just the end id, and a repeated row is packed each time.
     Sequence ids are unique but not consecutive. The checksum covers the ids as little-endian 32-bit numbers.
 
-    Documents share windows with others of their partition; sort or repartition them first to mix sources. Equal
-    lengths are placed in the order of their rows.
+    Documents share windows with others of their partition, whatever the order of its rows; repartition them
+    first to mix sources. Equal lengths are placed by a hash of their ids.
     """
     in_task = partial(_pack_partition, definition=read_tokenizer(tokenizer_path), windows=windows)
     schema = "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>"
-    located = texts(docs).withColumns({"text": F.make_valid_utf8("text"), "partition": F.spark_partition_id()})
+    valid = in_fixed_order(texts(docs)).withColumn("text", F.make_valid_utf8("text"))
+    located = valid.withColumn("partition", F.spark_partition_id())
     return located.mapInArrow(in_task, f"{schema}, ids_crc32 bigint")
 
 

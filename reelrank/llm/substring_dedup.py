@@ -31,7 +31,7 @@ from reelrank.llm.buffers import (
     true_runs,
     unroll,
 )
-from reelrank.llm.corpus import DOCUMENT_KEY, text_version, texts
+from reelrank.llm.corpus import DOCUMENT_KEY, in_fixed_order, text_version, texts
 from reelrank.llm.suffix_array import common_prefixes, suffix_array
 from reelrank.operators.joins import lookup_join
 from reelrank.session import spooled
@@ -93,7 +93,7 @@ def _earliest(places: DataFrame) -> DataFrame:
 def _suspect_windows(corpus: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, stop, anchor): the window starts of the segments whose anchor repeats, and that if crowded."""
     schema = "anchor bigint, doc_id bigint, start int, size int, n bigint"
-    anchors = corpus.mapInArrow(partial(_find_anchors, length=length), schema)
+    anchors = in_fixed_order(corpus).mapInArrow(partial(_find_anchors, length=length), schema)
     repeated = anchors.withColumn("n", F.sum("n").over(Window.partitionBy("anchor"))).where("n > 1")
     crowded = f"if(n > {MAX_SEGMENTS_PER_ANCHOR}, anchor, NULL) AS anchor"
     return repeated.selectExpr("doc_id", "start", "start + size AS stop", crowded)

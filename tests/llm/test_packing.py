@@ -102,3 +102,8 @@ def test_assembled_windows_hold_a_repeated_row_twice(spark, tokenizer):
 def test_sequence_ids_stay_unique_if_one_task_packs_several_partitions(spark):
     docs = spark.range(4, numPartitions=4).selectExpr("id AS doc_id", "'a' AS text")
     assert len({row.sequence_id for row in pack(docs, tokenizer_file(BYTE_TOKENIZER)).coalesce(1).collect()}) == 4
+
+
+def test_the_order_of_rows_does_not_change_the_windows(spark):
+    table, path = list(odd_corpus().items()), tokenizer_file(BYTE_TOKENIZER)
+    assert rows(pack(frame(spark, table).coalesce(1), path)) == rows(pack(frame(spark, table[::-1]).coalesce(1), path))
