@@ -27,6 +27,10 @@ class Folder:
         """Whether an entry exists."""
         return self._files.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file after all."""
+        return self.has() and self._files.getFileStatus(self._root).isFile()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder or a subfolder; none if it is missing."""
         if not self.has(subfolder):

@@ -66,8 +66,11 @@ class FileTable:
         self.replace(others.unionByName(conform(rows, self.layout)))
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` as further files."""
-        self.save(rows, self.path)
+        """Add `rows` as further files. A table that another tool wrote as one file becomes a folder."""
+        if Folder(self._root.spark, self.path).is_file():
+            self.replace(self.read().union(conform(rows, self.layout)))
+        else:
+            self.save(rows, self.path)
 
     def save(self, rows: DataFrame, path: str) -> None:
         """Write files in this table's layout. Their key ranges do not overlap, so a lookup skips all but one."""

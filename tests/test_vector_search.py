@@ -13,7 +13,9 @@ from reelrank.operators.recommend import user_lists
 from reelrank.operators.similarity import similar_lists, similar_pairs
 from reelrank.operators.tile_kernel import MATCHES_PER_PART, Match, Tile
 from reelrank.operators.tiles import count_matches, match_lists
-from tests.support import assert_rows, plan, rows
+from reelrank.plans.similarity import co_liked_movies
+from reelrank.plans.similarity_sql import NEAREST_BY_FANS
+from tests.support import assert_matches_sql, assert_rows, plan, rows, write_tables
 
 MOVIES = {1: [1, 0], 2: [4, 3], 3: [3, 4], 4: [0, 1], 5: [12, 5], 7: [0, 0], 99: [-2, 0]}
 USERS = {1: [1, 0], 2: [0, 1], 3: [-1, 1], 4: [-1, -1]}
@@ -106,3 +108,11 @@ def test_counts_equal_brute_force(spark, hard_case):
 
 def test_an_empty_side_matches_nothing(spark):
     assert match_lists(table(spark, USERS), table(spark, {}), Match(top=3)).isEmpty()
+
+
+def test_movies_with_more_fans_than_a_block_holds_are_compared_exactly(spark, tmp_path, as_if_large):
+    liked = np.random.default_rng(9).random((90, 30)) < [0.9, 0.9, 0.7, *[0.1] * 27]
+    liked[0] = True
+    data = write_tables(tmp_path, ratings=[(uid, mid, 4.0, 0) for uid, mid in np.argwhere(liked).tolist()])
+    result = co_liked_movies(spark, data)
+    assert "giant" in plan(result) and assert_matches_sql(result, NEAREST_BY_FANS, data) > 200
