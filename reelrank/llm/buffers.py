@@ -63,6 +63,8 @@ def rebatch(batches: Iterable[pa.RecordBatch], size: int, column: str = "text")
                 held, room = [], size
     if held:
         yield pa.concat_batches(held)
+    # A worker outlives its task, and what Arrow's allocator holds back is of no use to the next kernel's numpy arrays.
+    pa.default_memory_pool().release_unused()
 
 
 def in_slices(strings: pa.Array, size: int) -> Iterator[pa.Array]:

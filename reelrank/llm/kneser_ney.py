@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.buffers import Ragged, extend_hash, gram_hashes, offsets_of, range_mask, rebatch, row_sums, true_runs
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _OTHER, _MARK, _LETTER = range(3)
 
