@@ -6,6 +6,8 @@ import pyarrow.compute as pc
 
 from reelrank.llm.buffers import Ragged, offsets_of
 
+_SUFFIXES_PER_STEP = 512
+
 
 def suffix_array(text: Ragged) -> np.ndarray:
     """The positions of all suffixes in rising order. A suffix ends with its row.
@@ -23,11 +25,9 @@ def suffix_array(text: Ragged) -> np.ndarray:
     tails = bounds[1:] - np.bincount(data[rising], minlength=256)
     order = np.empty(len(data), np.int64)
 
-    raw, direct = data.tobytes(), np.flatnonzero(rising)
-    for byte in present:
-        members = direct[data[direct] == byte]
-        suffixes = [raw[start:stop] for start, stop in zip(members.tolist(), ends[members].tolist())]
-        order[tails[byte] : bounds[byte + 1]] = members[pc.sort_indices(pa.array(suffixes, pa.binary())).to_numpy()]
+    direct = _compared(text, np.flatnonzero(rising), ends)
+    induced_so_far = np.cumsum(tails - bounds[:-1])
+    order[np.arange(len(direct)) + induced_so_far[data[direct]]] = direct
 
     free = bounds[:-1].copy()
     inducible = ~rising & ~is_last
@@ -55,8 +55,7 @@ def suffix_array(text: Ragged) -> np.ndarray:
 
 def common_prefixes(text: Ragged, order: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes, up to `limit`, each suffix in `order` shares with the one before it; 0 for the first."""
-    padded = np.append(text.values, np.zeros(8, np.uint8))
-    eight_bytes = np.ndarray(len(text.values) + 1, "<u8", padded, strides=1)
+    eight_bytes = _eight_bytes(text.values)
     room = np.minimum(np.repeat(text.offsets[1:], text.lengths)[order] - order, limit)
     room[1:], room[:1] = np.minimum(room[1:], room[:-1]), 0
     shared, active, depth = np.zeros(len(order), np.int64), np.arange(1, len(order)), 0
@@ -69,6 +68,28 @@ def common_prefixes(text: Ragged, order: np.ndarray, limit: int) -> np.ndarray:
     return np.minimum(shared, room)
 
 
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, the first lowest."""
+    return np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+
+def _compared(text: Ragged, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sort suffixes by their first eight bytes as numbers, and only those that tie as whole strings."""
+    beyond_row = (8 * np.maximum(starts + 8 - ends[starts], 0)).astype(np.uint64)
+    heads = _eight_bytes(text.values)[starts].byteswap() >> beyond_row << beyond_row
+    by_head = np.argsort(heads)
+    starts, same = starts[by_head], np.zeros(len(starts) + 1, bool)
+    same[1:-1] = np.diff(heads[by_head]) == 0
+    ties, raw = np.flatnonzero(same[:-1] | same[1:]), text.values.tobytes()
+    # Whole groups of ties are compared together, a few at a time, because short sorts need fewer comparisons.
+    groups = np.flatnonzero(~same[ties])
+    for part in np.split(ties, groups[1:][np.diff(groups // _SUFFIXES_PER_STEP) > 0]):
+        tied = starts[part]
+        suffixes = [raw[start:stop] for start, stop in zip(tied.tolist(), ends[tied].tolist())]
+        starts[part] = tied[pc.sort_indices(pa.array(suffixes, pa.binary())).to_numpy()]
+    return starts
+
+
 def _smaller_than_successor(data: np.ndarray, is_last: np.ndarray) -> np.ndarray:
     """The first unequal byte decides for a whole run. A suffix is larger than the empty one that ends its row."""
     following = np.roll(data, -1)
