@@ -26,6 +26,10 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs milliseconds each, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream gets a class loader of its own, and executors ask remotely for unknown class names.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
