@@ -12,7 +12,7 @@ from reelrank.llm.buffers import in_slices, row_sums
 from reelrank.llm.corpus import texts
 from reelrank.llm.kneser_ney import SLICE_BYTES, CharacterModel, fit_models, read_grams, window_keys
 from reelrank.operators.ranking import top_per_group
-from reelrank.session import spooled
+from reelrank.session import small_table, spooled
 
 UNDETERMINED = "und"
 
@@ -20,6 +20,8 @@ _CALIBRATE_EVERY = 5
 _SPARE_DOCS = 30
 # A text of this many symbols varies as much by chance as long texts vary by topic.
 _NOISY_LENGTH = 200
+_STEPS_PER_BIT = 128
+_STEPS_PER_DOUBLING = 4
 _VERDICT = "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols bigint"
 
 
@@ -31,13 +33,15 @@ class Training:
         order: The length of the longest character n-grams.
         sample_docs, sample_chars: For each language, labelled documents are drawn by a hash of their id until
             either bound is reached. This also bounds the models, which travel with the tasks.
-        false_rejections: The share of labelled documents, held back from the models, that may be rejected.
-        min_margin: The bits per symbol above the usual that never lead to a rejection, however uniform the sample.
+        max_languages: A table with more labels than this is refused, since each label gets a model.
+        false_rejections: The share of all labelled texts that the models have not seen which may be rejected.
+        min_margin: The bits per symbol above the usual that never lead to a rejection, however uniform the corpus.
     """
 
     order: int = 4
     sample_docs: int = 1000
     sample_chars: int = 2_000_000
+    max_languages: int = 500
     false_rejections: float = 0.002
     min_margin: float = 1.0
     seed: int = 42
@@ -91,17 +95,19 @@ class Identifier:
 
 
 def fit(labelled: DataFrame, training: Training = Training()) -> Identifier:
-    """Learn from a bounded sample of the rows that have a `lang` and a text. A repeated row is drawn once.
+    """Learn from a bounded sample of the rows that have a `lang` and a text, and calibrate on all the other texts.
 
-    Every fifth sampled document is held back to calibrate the rejection. Without such documents, no text with a
-    letter is rejected.
+    Every fifth sampled document is held back, so that a small table has such other texts too. Without any, no text
+    with a letter is rejected. A repeated row is drawn once, and copies of a text count once in the calibration.
     """
-    sample = spooled(_sample(labelled, training))
-    held_back = F.col("rank") % _CALIBRATE_EVERY == 0
-    models = fit_models(sample.where(~held_back), training.order)
+    rows = texts(labelled, F.col("lang").cast("string")).where("lang IS NOT NULL AND text != ''")
+    sample = spooled(_sample(rows, training).where(F.col("rank") % _CALIBRATE_EVERY != 0))
+    models = fit_models(sample, training.order)
     raw = Identifier(training.order, models, np.zeros(max(len(models), 1)))
-    trials = sample.where(held_back).select(raw.verdict(F.col("text")).alias("verdict")).select("verdict.*")
-    return _calibrate(raw, trials.toArrow().drop_null(), training)
+    # At most `sample_docs` hashes for each of `max_languages`.
+    learned = F.broadcast(sample.select(F.xxhash64("text").alias("learned")))
+    unseen = rows.join(learned, F.xxhash64("text") == F.col("learned"), "left_anti")
+    return _calibrate(raw, _trials(unseen, raw), training)
 
 
 def identify(docs: DataFrame, identifier: Identifier) -> DataFrame:
@@ -115,13 +121,14 @@ def drop_rejected(docs: DataFrame, identifier: Identifier) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull() & ~identifier.verdict(F.col("text"))["rejected"])
 
 
-def _sample(labelled: DataFrame, training: Training) -> DataFrame:
+def _sample(rows: DataFrame, training: Training) -> DataFrame:
     """A threshold on the lots leaves few more rows of a language than are needed, so only these are shuffled."""
-    rows = texts(labelled, F.col("lang").cast("string")).where("lang IS NOT NULL AND text != ''")
     rate = (1.25 * training.sample_docs + _SPARE_DOCS) / F.approx_count_distinct("doc_id")
-    rates = rows.groupBy("lang").agg(rate.alias("rate"))
+    languages = rows.groupBy("lang").agg(rate).take(training.max_languages + 1)
+    if len(languages) > training.max_languages:
+        raise ValueError(f"The column lang has more than max_languages = {training.max_languages} values")
+    rates = small_table(rows.sparkSession, languages, "lang string, rate double")
     lot = F.xxhash64("doc_id", F.lit(training.seed)) / 2.0**64 + 0.5
-    # One row per language is less than the models, which travel in any case.
     drawn = rows.join(F.broadcast(rates), "lang").where(lot <= F.col("rate")).distinct()
     ranked = top_per_group(drawn, ["lang"], [lot, F.col("doc_id"), F.col("text")], training.sample_docs)
     so_far = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("rank"))
@@ -133,12 +140,27 @@ def _excess(entropy: np.ndarray, usual: np.ndarray, n_symbols: np.ndarray) -> np
     return (entropy - usual) * np.sqrt(n_symbols / (n_symbols + _NOISY_LENGTH))
 
 
+def _trials(unseen: DataFrame, raw: Identifier) -> pa.Table:
+    """(lang_pred, cross_entropy, n_symbols, count): a histogram of distinct verdicts, whose cells are rounded up."""
+    verdicts = identify(unseen, raw).select("lang_pred", "cross_entropy", "n_symbols").distinct()
+    entropy = F.ceil(F.col("cross_entropy") * _STEPS_PER_BIT) / _STEPS_PER_BIT
+    length = 2 ** (F.ceil(F.log2("n_symbols") * _STEPS_PER_DOUBLING) / _STEPS_PER_DOUBLING)
+    cells = verdicts.groupBy("lang_pred", entropy.alias("cross_entropy"), length.alias("n_symbols"))
+    return cells.count().toArrow().drop_null()
+
+
 def _calibrate(raw: Identifier, trials: pa.Table, training: Training) -> Identifier:
     if not len(trials):
         return raw
-    predicted, entropy, n_symbols = (trials[name].to_numpy() for name in ("lang_pred", "cross_entropy", "n_symbols"))
+    predicted, entropy, n_symbols, counts = (column.to_numpy() for column in trials.columns)
     # A language without trials has no usual entropy, so nothing can be too high for it.
-    usual = {lang: np.median(entropy[predicted == lang]) if lang in predicted else np.inf for lang in raw.models}
+    usual = dict.fromkeys(raw.models, np.inf)
+    for lang in set(predicted):
+        usual[lang] = _quantile(entropy, counts * (predicted == lang), 0.5)
     excess = _excess(entropy, np.array([usual[lang] for lang in predicted]), n_symbols)
-    margin = max(np.quantile(excess, 1 - training.false_rejections, method="higher"), training.min_margin)
-    return replace(raw, usual=np.array(list(usual.values())), margin=float(margin))
+    margin = max(_quantile(excess, counts, 1 - training.false_rejections), training.min_margin)
+    return replace(raw, usual=np.array(list(usual.values())), margin=margin)
+
+
+def _quantile(values: np.ndarray, counts: np.ndarray, share: float) -> float:
+    return float(np.quantile(values, share, weights=counts, method="inverted_cdf"))

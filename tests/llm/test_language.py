@@ -84,6 +84,31 @@ def test_the_sample_is_bounded_for_each_language_and_ties_go_to_the_first_name(s
     assert rows(language.identify(docs, identifier).select("lang_pred", "score").distinct()) == [("x", 0.5)]
 
 
+def mixed(dice: random.Random, n_foreign: int) -> str:
+    return f"{prose(dice, 80 - n_foreign)} {prose(dice, n_foreign, 'east')}"
+
+
+def test_the_rejection_is_calibrated_on_all_texts_however_small_the_sample(spark):
+    dice = random.Random(2)
+    docs = small_table(spark, [(at, mixed(dice, at % 40), "north") for at in range(1000)], SCHEMA)
+    identifier = language.fit(docs, Training(sample_docs=4, false_rejections=0.1, min_margin=0.01))
+    assert 80 <= language.identify(docs, identifier).where("rejected").count() <= 100
+
+
+def test_a_large_group_of_copies_does_not_widen_the_margin(spark, labelled):
+    junk = [(at, "wxg fzj " * 30, "north") for at in range(1000, 1040)]
+    docs, training = small_table(spark, labelled, SCHEMA), Training(false_rejections=0.05)
+    identifier = language.fit(docs, training)
+    trials = language._trials(small_table(spark, labelled + junk, SCHEMA), identifier)
+    assert sum(trials["count"].to_pylist()) == len(labelled) + 1
+    assert language._calibrate(identifier, trials, training).margin == training.min_margin
+
+
+def test_more_labels_than_models_are_allowed_are_refused(spark, labelled):
+    with pytest.raises(ValueError, match="max_languages"):
+        language.fit(small_table(spark, labelled, SCHEMA), Training(max_languages=1))
+
+
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = small_table(spark, [(1, "words", None), (2, "123", None)], SCHEMA)
     assert rows(language.drop_rejected(docs, language.fit(docs))) == [(1, "words", None)]
