@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from reelrank.llm.buffers import Ragged, extend_hash, in_slices, offsets_of, rebatch, row_sums, split_words
 from reelrank.llm.corpus import texts
 from reelrank.llm.suffix_tree import Level, find, grow
+from reelrank.operators.joins import estimated_bytes
 from reelrank.session import spooled
 
 _BLOCK_BYTES = 1 << 24
 _SLICE_BYTES = 1 << 20
+_LEAST_TASK_BYTES = 3 << 20
+_MOST_TASKS = 2**31 - 1
 _ROWS_PER_BATCH = 1 << 16
 # Stands before the first word of a text, and is the end token after the last.
 _BOUNDARY = np.uint64(1)
@@ -76,7 +79,9 @@ def fit(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageMod
     leaves at most 2 / `min_share` candidates of each length, and a second scan counts these.
     """
     corpus = texts(docs).select("text")
-    reported = corpus.mapInArrow(partial(_report, settings=settings), "length int, gram bigint, n bigint")
+    # In a tiny block a single occurrence has that share, so tiny partitions would report all their n-grams.
+    pooled = corpus.coalesce(min(estimated_bytes(docs) // _LEAST_TASK_BYTES + 1, _MOST_TASKS))
+    reported = pooled.mapInArrow(partial(_report, settings=settings), "length int, gram bigint, n bigint")
     counts = spooled(reported.groupBy("length", "gram").agg(F.sum("n").alias("n")))
     vocabulary = counts.where("length = 1").drop("length")
     n_tokens, n_words = vocabulary.selectExpr("nvl(sum(n), 0)", "count(*)").first()

@@ -9,8 +9,9 @@ import pytest
 from reelrank.llm import lm_scoring
 from reelrank.llm.lm_scoring import TreeSettings, fit, score
 from reelrank.llm.queries import model_scores
+from reelrank.session import spooled
 from tests.llm import plain
-from tests.llm.corpora import frame
+from tests.llm.corpora import frame, prose
 from tests.support import assert_rows, rows
 
 SETTINGS = TreeSettings(max_depth=3, min_share=0.002, min_count=2)
@@ -85,6 +86,20 @@ def test_scores_equal_those_of_a_plain_tree_whatever_the_blocks(spark, monkeypat
         assert sum(expected.chance(context, word) for word in [*expected.words, "unseen"]) == pytest.approx(1)
 
 
+def test_many_tiny_partitions_report_no_more_grams_than_one(spark, monkeypatch):
+    reported = []
+
+    def counted(grams):
+        reported.append(spooled(grams))
+        return reported[-1]
+
+    monkeypatch.setattr(lm_scoring, "spooled", counted)
+    docs = frame(spark, {at: prose(random.Random(at), 100) for at in range(64)})
+    for n_partitions in (1, 16):
+        fit(docs.repartition(n_partitions), SETTINGS)
+    assert rows(reported[0]) == rows(reported[1])
+
+
 def test_a_repeated_row_is_learned_and_scored_each_time(spark):
     docs = frame(spark, [(1, "a"), (1, "a")])
     expected = 2 * math.log10(2.5 / 5.5)
