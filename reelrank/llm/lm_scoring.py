@@ -1,38 +1,60 @@
 """Scoring of texts by a word-level probabilistic suffix tree that is learned from the whole corpus.
 
-The root knows every word and stays a table on the cluster. The nodes below it name only frequent words, so they are
-bounded and travel with the tasks. A text's log probability therefore falls into a part that each task computes by
-itself, and the root probabilities of its rare words, which one join adds.
+The tree grows with the corpus, so it stays a table on the cluster. A text's log probability is a sum of weights, one
+for each occurrence of an n-gram of the tree. The weights of the most common n-grams travel with the tasks, and all
+others are joined to the texts by their hashes.
+
+A row per n-gram would cost many times the corpus. So a block of text sends its n-grams in parcels, one per bucket of
+hashes, and the lengths take turns, which keeps the shuffle files on disk few.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then an end. Words and n-grams are
 identified by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
-from math import log
+from functools import partial, reduce
+from itertools import islice
+from math import log, log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.buffers import Ragged, extend_hash, in_slices, offsets_of, rebatch, row_sums, split_words
+from reelrank.llm.buffers import (
+    Ragged,
+    bytes_of,
+    extend_hash,
+    in_slices,
+    offsets_of,
+    rebatch,
+    row_sums,
+    scramble,
+    split_words,
+)
 from reelrank.llm.corpus import texts
-from reelrank.llm.suffix_tree import Level, find, grow
-from reelrank.operators.joins import estimated_bytes
-from reelrank.session import spooled
+from reelrank.llm.suffix_tree import grow, log_factors, prune
+from reelrank.session import configured, fresh_folder, spooled
+from reelrank.sources.folders import Folder
 
 _BLOCK_BYTES = 1 << 24
 _SLICE_BYTES = 1 << 20
-_LEAST_TASK_BYTES = 3 << 20
-_MOST_TASKS = 2**31 - 1
-_ROWS_PER_BATCH = 1 << 16
+_HASHES_PER_STEP = 1 << 14
+_TOKENS_PER_BUCKET = 1 << 21
+_MOST_SIEVE_SLOTS = 1 << 20
+# Of each length, at most so many n-grams travel with the tasks. The scores do not depend on it.
+_MOST_SHIPPED = 200_000
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Stands before the first word of a text, and is the end token after the last.
 _BOUNDARY = np.uint64(1)
+_SUMS = "n_known bigint, base double, weight double"
+_SUM_TYPES = {"n_known": np.int64, "base": np.float64, "weight": np.float64}
 
 
 @dataclass(frozen=True)
@@ -41,62 +63,109 @@ class TreeSettings:
 
     Attributes:
         max_depth: The most words in a context.
-        min_share, min_count: An n-gram is frequent if it has this share of the training tokens and this count.
-            So there are at most 1 / `min_share` of each length, which bounds the tree.
+        min_count: An n-gram is frequent if it occurs this often, however large the corpus is.
         gain_factor: The divergence that a context must show, as a multiple of the Bayesian information criterion.
     """
 
     max_depth: int = 4
-    min_share: float = 5e-6
     min_count: int = 3
     gain_factor: float = 1.0
 
 
-@dataclass(frozen=True)
-class Tree:
-    """The bounded part of a model: the frequent `words`, their root probabilities, and the levels below the root."""
-
-    words: np.ndarray
-    word_chances: np.ndarray
-    levels: list[Level]
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree, and its root: the `vocabulary` (word, n), whose counts plus a half are divided by `mass`."""
+    """A tree whose root gives a word its count plus a half, divided by `mass`.
 
-    vocabulary: DataFrame
+    Attributes:
+        weights: (length, gram, n, weight, is_node, base). Every token starts with the log10 probability of an unseen
+            word. A known word adds `base` at the root, and an n-gram adds `weight` below it. An n-gram has a row for
+            each of its roles: as a word or listed follower, and as a node.
+    """
+
+    weights: DataFrame
+    max_depth: int
     n_tokens: int
     mass: float
-    tree: Tree
+
+
+class _Corpus(NamedTuple):
+    """Stored (reader, doc_id, tokens). Storing fixes `reader`, by which an n-gram finds its way back to its text."""
+
+    rows: DataFrame
+    n_buckets: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> "_Corpus":
+        coded, seen = texts(docs).mapInArrow(_encode, "doc_id bigint, tokens binary"), Observation()
+        numbered = coded.withColumn("reader", F.monotonically_increasing_id())
+        rows = stored(numbered.observe(seen, F.sum(F.length("tokens")).alias("bytes")))
+        needed = (seen.get.get("bytes") or 0) // 8 // _TOKENS_PER_BUCKET + 1
+        return cls(rows, max(needed, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+    def per_block(self, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+        size = _BLOCK_BYTES
+        return self.rows.mapInArrow(lambda batches: map(kernel, rebatch(batches, size, "tokens")), schema)
+
+
+class _Sieve(NamedTuple):
+    """A Bloom filter of bounded size. It passes all of its n-grams, so it saves traffic and changes no result."""
+
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, grams: DataFrame, n_tokens: int) -> "_Sieve":
+        slots = np.zeros(min(1 << (n_tokens // 32).bit_length(), _MOST_SIEVE_SLOTS), np.int64)
+        bits = "shiftleft(1L, int(shiftright(gram, 32) & 63)) | shiftleft(1L, int(shiftright(gram, 38) & 63))"
+        placed = grams.selectExpr(f"gram & {len(slots) - 1} AS slot", f"{bits} AS bits")
+        filled = placed.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+        slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(slots)
+
+    def passes(self, grams: np.ndarray) -> np.ndarray:
+        def probe(some: np.ndarray) -> np.ndarray:
+            slot = self.slots[some & (len(self.slots) - 1)]
+            return (slot >> (some >> 32 & 63)) & (slot >> (some >> 38 & 63)) & 1
+
+        return _in_steps(probe, bool, grams)
+
+
+class _Grams(NamedTuple):
+    """The n-grams of one length at each position of a block. Those that lie within one text are `whole`."""
+
+    hashes: np.ndarray
+    contexts: np.ndarray
+    shorter: np.ndarray
+    whole: np.ndarray
+
+
+class _Weights(NamedTuple):
+    """Distinct n-grams, with the weights of their roles added up."""
+
+    grams: np.ndarray
+    base: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "_Weights":
+        grams = table["gram"].to_numpy()
+        order, offsets = _grouped(grams)
+        sums = (row_sums(table[name].to_numpy()[order], offsets) for name in ("base", "weight"))
+        return cls(grams[order[offsets[:-1]]], *sums)
+
+    def sums(self, found: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+        """`_SUMS` for each row of positions in `grams`."""
+        terms = {"n_known": (self.base > 0)[found], "base": self.base[found], "weight": self.weight[found]}
+        return {name: row_sums(values, offsets) for name, values in terms.items()}
 
 
 def fit(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
     """Learn from every token of `docs`; a repeated row counts each time. All counts are exact.
 
-    Shuffling every n-gram would cost several times the corpus. So a first scan reports only those that have half
-    the frequent share in a block of text. That misses less than half of a frequent n-gram's occurrences, which
-    leaves at most 2 / `min_share` candidates of each length, and a second scan counts these.
+    Every n-gram with `min_count` occurrences meets the divergence test. An n-gram is frequent only if both of the
+    shorter ones in it are, so each length is counted among what the length before leaves possible.
     """
-    corpus = texts(docs).select("text")
-    # In a tiny block a single occurrence has that share, so tiny partitions would report all their n-grams.
-    pooled = corpus.coalesce(min(estimated_bytes(docs) // _LEAST_TASK_BYTES + 1, _MOST_TASKS))
-    reported = pooled.mapInArrow(partial(_report, settings=settings), "length int, gram bigint, n bigint")
-    counts = spooled(reported.groupBy("length", "gram").agg(F.sum("n").alias("n")))
-    vocabulary = counts.where("length = 1").drop("length")
-    n_tokens, n_words = vocabulary.selectExpr("nvl(sum(n), 0)", "count(*)").first()
-    mass, least = n_tokens + (n_words + 1) / 2, max(settings.min_count, settings.min_share * n_tokens)
-
-    candidates = counts.where((F.col("length") > 1) & (F.col("n") >= least - settings.min_share / 2 * n_tokens))
-    wanted = [table["gram"].to_numpy() for table in _by_length(candidates.drop("n"), settings)]
-    schema = "length int, gram bigint, context bigint, shorter bigint, n bigint"
-    recounted = corpus.mapInArrow(partial(_recount, wanted=wanted), schema)
-    frequent = recounted.groupBy(recounted.columns[:-1]).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-
-    words = vocabulary.where(F.col("n") >= least).toArrow()
-    chances = (words["n"].to_numpy() + 0.5) / mass
-    levels = grow(words, chances, _by_length(frequent, settings), settings.gain_factor * log(n_tokens + 1) / 2)
-    return LanguageModel(vocabulary.toDF("word", "n"), n_tokens, mass, Tree(words["gram"].to_numpy(), chances, levels))
+    with configured(docs.sparkSession, _FREE_SHUFFLES), _scratch_tables(docs.sparkSession) as stored:
+        return _fit(_Corpus.of(docs, stored), settings)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -105,35 +174,102 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `score` predicts each token from the longest context in the tree, and `base_score` from the root alone.
     `n_known` counts the tokens that training saw. An empty or null text is just the end token.
     """
-    schema = (
-        "word bigint, readers array<bigint>, "
-        "reader bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    )
-    # Storing the rows fixes the numbers by which a text's rare words find their way back to it.
-    numbered = texts(docs).withColumn("reader", F.monotonically_increasing_id())
-    read = spooled(numbered.mapInArrow(partial(_read, tree=model.tree), schema))
-    # A word has at most one row per block of text, so no key is hot.
-    counted = read.where("word IS NOT NULL").join(model.vocabulary, "word", "left")
-    log_chance = F.log10((F.nvl("n", F.lit(0)) + 0.5) / model.mass)
-    rare = (
-        counted.select("readers", "n", log_chance.alias("log_chance"))
-        .withColumn("reader", F.explode("readers"))
-        .groupBy("reader")
-        .agg(F.count("n").alias("rare_known"), F.sum("log_chance").alias("rare_score"))
-    )
-    whole = read.where("word IS NULL").join(rare, "reader", "left").fillna(0, ["rare_known", "rare_score"])
-    return whole.selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_known + rare_known AS n_known",
-        "base_score + rare_score AS base_score",
-        "score + rare_score AS score",
-    )
-
-
-def _by_length(grams: DataFrame, settings: TreeSettings) -> list[pa.Table]:
-    table = grams.toArrow().sort_by("gram")
-    return [table.filter(pc.equal(table["length"], depth + 1)) for depth in range(1, settings.max_depth + 1)]
+    with configured(docs.sparkSession, _FREE_SHUFFLES):
+        return _score(_Corpus.of(docs, spooled), model)
+
+
+def fit_and_score(
+    docs: DataFrame, is_training: Column, settings: TreeSettings = TreeSettings()
+) -> tuple[LanguageModel, DataFrame]:
+    """`fit` on the rows that a condition on `doc_id` picks, and `score` all rows. Texts are tokenized only once."""
+    with configured(docs.sparkSession, _FREE_SHUFFLES):
+        corpus = _Corpus.of(docs, spooled)
+        model = _fit(corpus._replace(rows=corpus.rows.where(is_training)), settings)
+        return model, _score(corpus, model)
+
+
+def _fit(corpus: _Corpus, settings: TreeSettings) -> LanguageModel:
+    with _scratch_tables(corpus.rows.sparkSession) as stored:
+        words = stored(_count(corpus, length=1, least=1).select("gram", "context", "n"))
+        n_tokens, n_words = words.selectExpr("nvl(sum(n), 0)", "count(*)").first()
+        mass, min_gain = n_tokens + (n_words + 1) / 2, settings.gain_factor * log(n_tokens + 1) / 2
+
+        levels = [words.where(F.col("n") >= settings.min_count).withColumn("chance", (F.col("n") + 0.5) / mass)]
+        for length in range(2, settings.max_depth + 2):
+            frequent = stored(_count(corpus, length, settings.min_count, _Sieve.of(levels[-1], n_tokens)))
+            levels.append(stored(grow(levels[-1], frequent, min_gain)))
+
+        root = ("1 AS length", "gram", "n", "0D AS weight", "false AS is_node", "log10(2 * n + 1) AS base")
+        weights, kept = words.selectExpr(*root), None
+        for depth in range(settings.max_depth, 0, -1):
+            kept = stored(prune(levels[depth], kept).drop("chance"))
+            weights = weights.union(log_factors(kept, depth).withColumn("base", F.lit(0.0)))
+        return LanguageModel(spooled(weights), settings.max_depth, n_tokens, mass)
+
+
+def _score(corpus: _Corpus, model: LanguageModel) -> DataFrame:
+    is_common, lengths = F.col("n") >= model.n_tokens / _MOST_SHIPPED, range(1, model.max_depth + 2)
+    shipped = model.weights.where(is_common).toArrow()
+    heads = [_Weights.of(shipped.filter(pc.field("length") == length)) for length in lengths]
+    parts = [corpus.per_block(partial(_read, heads=heads), f"reader bigint, doc_id bigint, n_tokens bigint, {_SUMS}")]
+    # Words and pairs are each met more often than all longer n-grams of the tree together.
+    for turn in filter(None, (lengths[:1], lengths[1:2], lengths[2:])):
+        tail = model.weights.where(~is_common & F.col("length").between(turn[0], turn[-1]))
+        if (sieve := _Sieve.of(tail, model.n_tokens)).slots.any():
+            parts.append(spooled(_look_up(corpus, tail, sieve, {length: heads[length - 1].grams for length in turn})))
+    gathered = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("reader")
+    totals = (F.sum(name).alias(name) for name in _SUM_TYPES)
+    whole = gathered.agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *totals)
+    base = F.col("n_tokens") * log10(0.5 / model.mass) + F.col("base")
+    scores = base.alias("base_score"), (base + F.col("weight")).alias("score")
+    return whole.select("doc_id", "n_tokens", "n_known", *scores)
+
+
+@contextmanager
+def _scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `spooled`, whose tables are removed as soon as the block ends."""
+    folder, names = Folder(spark, fresh_folder(spark)), []
+    folder.create()
+    folder.remove_at_exit()
+
+    def stored(rows: DataFrame) -> DataFrame:
+        names.append(uuid.uuid4().hex)
+        rows.write.parquet(path := f"{folder.path}/{names[-1]}", compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield stored
+    finally:
+        for name in names:
+            folder.remove(name)
+
+
+def _count(corpus: _Corpus, length: int, least: int, sieve: _Sieve | None = None) -> DataFrame:
+    """(gram, context, shorter, n) of the n-grams that occur `least` times. `sieve` has those that are a word shorter.
+
+    A block reports an n-gram only once, so no bucket is hot.
+    """
+    report = partial(_report, length=length, sieve=sieve, n_buckets=corpus.n_buckets)
+    parcels = corpus.per_block(report, "bucket bigint, contexts binary, shorter binary, counts binary")
+    schema = "gram bigint, context bigint, shorter bigint, n bigint"
+    return parcels.groupBy("bucket").applyInArrow(lambda bucket: _tally(bucket, least), schema)
+
+
+def _look_up(corpus: _Corpus, tail: DataFrame, sieve: _Sieve, common: dict[int, np.ndarray]) -> DataFrame:
+    """`reader` and its `_SUMS` over `tail`. The `common` n-grams of each length stay out, so no bucket is hot."""
+    n_buckets = corpus.n_buckets
+    ask = partial(_ask, sieve=sieve, common=common, n_buckets=n_buckets)
+    parcels = corpus.per_block(ask, "bucket bigint, grams binary, readers binary").groupBy("bucket")
+    bucket = f"shiftright(shiftrightunsigned(gram, 32) * {n_buckets}, 32) AS bucket"
+    met = parcels.cogroup(tail.selectExpr(bucket, "gram", "base", "weight").groupBy("bucket"))
+    schema = "bucket bigint, readers binary, n_known binary, base binary, weight binary"
+    answers = met.applyInArrow(lambda asked, weights: _answer(asked, _Weights.of(weights), n_buckets), schema)
+    return answers.groupBy("bucket").applyInArrow(_add_up, f"reader bigint, {_SUMS}")
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in rebatch(batches, _BLOCK_BYTES // 4):
+        yield pa.record_batch({"doc_id": block["doc_id"], "tokens": _packed(_tokenize(block["text"]))})
 
 
 def _tokenize(strings: pa.Array) -> Ragged:
@@ -149,95 +285,126 @@ def _tokenize(strings: pa.Array) -> Ragged:
     return Ragged(np.concatenate(hashes).view(np.int64), offsets_of(np.concatenate(lengths)))
 
 
-def _extended(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return extend_hash(grams.view(np.uint64), words.view(np.uint64)).view(np.int64)
-
-
-def _goes_on(tokens: Ragged) -> np.ndarray:
-    """Which tokens have a successor in their own text."""
-    mask = np.ones(len(tokens.values), bool)
-    mask[tokens.offsets[1:] - 1] = False
-    return mask
-
-
-def _batches(length: int, **columns: np.ndarray) -> list[pa.RecordBatch]:
-    return pa.table({"length": np.full(len(columns["n"]), length, np.int32), **columns}).to_batches(_ROWS_PER_BATCH)
-
-
-def _report(batches: Iterator[pa.RecordBatch], settings: TreeSettings) -> Iterator[pa.RecordBatch]:
-    for block in rebatch(batches, _BLOCK_BYTES):
-        tokens = _tokenize(block["text"])
-        goes_on = _goes_on(tokens)
-        # The boundary before a text is counted in place of the equal one after it.
-        distinct, counts = np.unique(tokens.values[goes_on], return_counts=True)
-        yield from _batches(1, gram=distinct, n=counts)
-        least = settings.min_share / 2 * counts.sum()
-        grams, whole = tokens.values, np.ones(len(goes_on), bool)
-        for depth in range(1, settings.max_depth + 1):
-            grams, whole = _extended(grams[:-1], tokens.values[depth:]), whole[:-1] & goes_on[depth - 1 : -1]
-            distinct, counts = _common(grams[whole], max(int(np.ceil(least)), 1))
-            yield from _batches(depth + 1, gram=distinct, n=counts)
-
-
-def _common(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The values that occur at least `least` times, and how often. Sorts in place."""
-    values.sort()
-    later = values[least - 1 :]
-    distinct, surplus = np.unique(later[later == values[: len(later)]], return_counts=True)
-    return distinct, surplus + least - 1
-
-
-def _recount(batches: Iterator[pa.RecordBatch], wanted: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Only a candidate is extended, since an n-gram that is not frequent starts none that is."""
-    tallies = [np.zeros((3, len(candidates)), np.int64) for candidates in wanted]
-    for block in rebatch(batches, _BLOCK_BYTES // 2):
-        tokens = _tokenize(block["text"])
-        goes_on, starting_at = _goes_on(tokens), tokens.values.copy()
-        starts = np.flatnonzero(goes_on)
-        for depth, (candidates, (context, shorter, counts)) in enumerate(zip(wanted, tallies), 1):
-            grams = _extended(starting_at[starts], tokens.values[starts + depth])
-            slot = find(grams, candidates)
-            starts, grams, slot = starts[slot >= 0], grams[slot >= 0], slot[slot >= 0]
-            context[slot], shorter[slot] = starting_at[starts], starting_at[starts + 1]
-            counts += np.bincount(slot, minlength=len(counts))
-            starting_at[starts] = grams
-            starts = starts[:-1][np.diff(starts) == 1]
-    for length, (candidates, (context, shorter, counts)) in enumerate(zip(wanted, tallies), 2):
-        met = counts > 0
-        yield from _batches(length, gram=candidates[met], context=context[met], shorter=shorter[met], n=counts[met])
-
-
-def _read(batches: Iterator[pa.RecordBatch], tree: Tree) -> Iterator[pa.RecordBatch]:
-    """A row for each text with what the tree alone can score, and one for each rare word with its readers."""
-    for block in rebatch(batches, _BLOCK_BYTES):
-        scored = [_walk(_tokenize(part), tree) for part in in_slices(block["text"], _BLOCK_BYTES // 4)]
-        n_tokens, n_known, base_score, tree_score, rare_words = map(np.concatenate, zip(*scored))
-        readers = block["reader"].to_numpy()
-        scores = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": tree_score}
-        words, counts = np.unique(rare_words, return_counts=True)
-        postings = Ragged(np.repeat(readers, n_tokens - n_known)[np.argsort(rare_words)], offsets_of(counts))
-        tables = [
-            pa.table({"word": words, "readers": postings.to_lists()}),
-            pa.table({"reader": readers, "doc_id": block["doc_id"], **scores}),
-        ]
-        yield from pa.concat_tables(tables, promote_options="default").to_batches(_ROWS_PER_BATCH)
-
-
-def _walk(tokens: Ragged, tree: Tree) -> tuple[np.ndarray, ...]:
-    """Descend for every token until no longer context matches. A rare word starts with 1 for its root probability."""
-    predicted = np.roll(_goes_on(tokens), 1)
-    word = np.where(predicted, find(tokens.values, tree.words), -1)
-    chance = np.append(tree.word_chances, 1.0)[word]
-    base_score = row_sums(np.log10(chance), tokens.offsets)
-    at = np.flatnonzero(predicted)
-    for depth, level in enumerate(tree.levels, 1):
-        contexts = tokens.values[at - depth]
-        for back in range(depth - 1, 0, -1):
-            contexts = _extended(contexts, tokens.values[at - back])
-        node = find(contexts, level.contexts)
-        at, contexts, node = at[node >= 0], contexts[node >= 0], node[node >= 0]
-        entry = find(_extended(contexts, tokens.values[at]), level.grams)
-        chance[at] = np.where(entry >= 0, level.chances[entry], level.rest_factors[node] * chance[at])
-        at = at[predicted[at - depth]]
-    n_known, tree_score = row_sums(word >= 0, tokens.offsets), row_sums(np.log10(chance), tokens.offsets)
-    return tokens.lengths - 1, n_known, base_score, tree_score, tokens.values[predicted & (word < 0)]
+def _packed(numbers: Ragged) -> pa.Array:
+    return Ragged(numbers.values.view(np.uint8), numbers.offsets * numbers.values.itemsize).to_binary()
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> Ragged:
+    data, offsets = bytes_of(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
+    return Ragged(data.view(kind), offsets // np.dtype(kind).itemsize)
+
+
+def _in_steps(function: Callable[..., np.ndarray], kind: type, *arrays: np.ndarray) -> np.ndarray:
+    """Apply an elementwise function to pieces whose intermediate arrays stay in the processor's cache."""
+    result = np.empty(len(arrays[0]), kind)
+    for start in range(0, len(result), _HASHES_PER_STEP):
+        piece = slice(start, start + _HASHES_PER_STEP)
+        result[piece] = function(*(array[piece] for array in arrays))
+    return result
+
+
+def _extended(contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams, from those without their last and without their first word."""
+    return _in_steps(extend_hash, np.uint64, contexts.view(np.uint64), shorter.view(np.uint64)).view(np.int64)
+
+
+def _find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The position of each key in a list of distinct ones, or -1."""
+    return pc.index_in(keys, pa.array(among)).fill_null(-1).to_numpy()
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_edge)
+
+
+def _grouped(values: np.ndarray) -> Ragged:
+    """The positions of each distinct value."""
+    order = np.argsort(values)
+    return Ragged(order, _runs(values[order]))
+
+
+def _grams(tokens: Ragged) -> Iterator[_Grams]:
+    """The n-grams of each length from 1. Among the words, a text's first boundary stands in for the equal last one."""
+    goes_on = np.ones(len(tokens.values), bool)
+    goes_on[tokens.offsets[1:] - 1] = False
+    contexts, shorter, whole = np.zeros(len(goes_on), np.int64), tokens.values, goes_on
+    while True:
+        hashes = _extended(contexts, shorter)
+        yield _Grams(hashes, contexts, shorter, whole)
+        contexts, shorter, whole, goes_on = hashes[:-1], hashes[1:], (whole & goes_on)[:-1], goes_on[1:]
+
+
+def _parcels(hashes: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket that `hashes` fall into, with its part of the columns in their order."""
+    bucket = ((hashes.view(np.uint64) >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(bucket, kind="stable")
+    offsets = _runs(bucket[order])
+    packed = {name: _packed(Ragged(values[order], offsets)) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[offsets[:-1]]].astype(np.int64), **packed})
+
+
+def _report(block: pa.RecordBatch, length: int, sieve: _Sieve | None, n_buckets: int) -> pa.RecordBatch:
+    hashes, contexts, shorter, whole = next(islice(_grams(_unpacked(block["tokens"])), length - 1, None))
+    if sieve:
+        # An n-gram without its first word is the context of the next one.
+        possible = sieve.passes(contexts)
+        whole = whole & possible & np.append(possible[1:], sieve.passes(shorter[-1:]))
+    at = np.flatnonzero(whole)
+    equal = _grouped(hashes[at])
+    at, counts = at[equal.values[equal.offsets[:-1]]], equal.lengths.astype(np.int32)
+    return _parcels(hashes[at], n_buckets, contexts=contexts[at], shorter=shorter[at], counts=counts)
+
+
+def _tally(parcels: pa.Table, least: int) -> pa.Table:
+    contexts, shorter = _unpacked(parcels["contexts"]).values, _unpacked(parcels["shorter"]).values
+    grams = _extended(contexts, shorter)
+    order, offsets = _grouped(grams)
+    counts = row_sums(_unpacked(parcels["counts"], np.int32).values[order], offsets)
+    at = order[offsets[:-1][counts >= least]]
+    return pa.table({"gram": grams[at], "context": contexts[at], "shorter": shorter[at], "n": counts[counts >= least]})
+
+
+def _ask(block: pa.RecordBatch, sieve: _Sieve, common: dict[int, np.ndarray], n_buckets: int) -> pa.RecordBatch:
+    tokens, parcels = _unpacked(block["tokens"]), []
+    for length, grams in zip(range(1, max(common) + 1), _grams(tokens)):
+        if length in common:
+            at = np.flatnonzero(grams.whole & sieve.passes(grams.hashes))
+            at = at[_find(grams.hashes[at], common[length]) < 0]
+            asked, per_text = grams.hashes[at], np.diff(at.searchsorted(tokens.offsets))
+            parcels.append(_parcels(asked, n_buckets, grams=asked, readers=block["reader"].to_numpy().repeat(per_text)))
+    return pa.concat_batches(parcels)
+
+
+def _answer(parcels: pa.Table, weights: _Weights, n_buckets: int) -> pa.Table:
+    """What one bucket of n-grams adds to each text, in parcels by reader."""
+    slots = _find(_unpacked(parcels["grams"]).values, weights.grams)
+    readers = _unpacked(parcels["readers"]).values[slots >= 0]
+    offsets = _runs(readers)
+    readers, sums = readers[offsets[:-1]], weights.sums(slots[slots >= 0], offsets)
+    return pa.table(_parcels(scramble(readers.view(np.uint64)), n_buckets, readers=readers, **sums))
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    readers = pa.array(_unpacked(parcels["readers"]).values).dictionary_encode()
+    sums = {
+        name: np.bincount(readers.indices.to_numpy(), _unpacked(parcels[name], kind).values).astype(kind)
+        for name, kind in _SUM_TYPES.items()
+    }
+    return pa.table({"reader": readers.dictionary, **sums})
+
+
+def _read(block: pa.RecordBatch, heads: list[_Weights]) -> pa.RecordBatch:
+    """A row for each text with what the common n-grams add. Such an n-gram without its first word is one too."""
+    tokens, parts, possible = _unpacked(block["tokens"]), [], True
+    for head, grams in zip(heads, _grams(tokens)):
+        at = np.flatnonzero(grams.whole & possible)
+        slots = _find(grams.hashes[at], head.grams)
+        parts.append(head.sums(slots[slots >= 0], at[slots >= 0].searchsorted(tokens.offsets)))
+        missing = np.zeros(len(grams.whole), bool)
+        missing[at] = slots < 0
+        possible = ~missing[1:]
+    columns = {"reader": block["reader"], "doc_id": block["doc_id"], "n_tokens": tokens.lengths - 1}
+    return pa.record_batch(columns | {name: sum(part[name] for part in parts) for name in _SUM_TYPES})

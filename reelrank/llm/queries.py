@@ -94,7 +94,7 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a probabilistic suffix tree that learns from all but a held-out fifth."""
     docs, held_out = read_documents(spark, data_dir), fold(F.col("doc_id"), 5) == 1
-    model = lm_scoring.fit(docs.where(~held_out))
+    model, scores = lm_scoring.fit_and_score(docs, ~held_out)
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
-    scored = lm_scoring.score(docs, model).withColumn("held_out", held_out)
+    scored = scores.withColumn("held_out", held_out)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -1,70 +1,61 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), grown from a table of frequent n-grams.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), grown level by level in tables.
 
 A node is a context, and its parent is the context without its oldest word. A node lists its frequent followers;
-all other words share the rest of its probability in the parent's proportions.
+all other words share the rest of its probability in the parent's proportions. A level has a row per listed follower.
 """
 
-from typing import NamedTuple
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
+def grow(above: DataFrame, grams: DataFrame, min_gain: float) -> DataFrame:
+    """The next level, not yet pruned.
 
-class Level(NamedTuple):
-    """The nodes of one depth.
-
-    Attributes:
-        contexts, rest_factors: The hash of each node, and by how much it scales the words that it does not list.
-        grams, chances: The hash of each context with a listed follower, and the probability of that follower.
-    """
-
-    contexts: np.ndarray
-    rest_factors: np.ndarray
-    grams: np.ndarray
-    chances: np.ndarray
-
-
-def find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """The position of each key in a list of distinct ones, or -1."""
-    return pc.index_in(keys, pa.array(among)).fill_null(-1).to_numpy()
-
-
-def grow(words: pa.Table, word_chances: np.ndarray, longer: list[pa.Table], min_gain: float) -> list[Level]:
-    """The levels below the root.
-
-    A context stays if the divergence of its followers from its parent's, times its count, exceeds `min_gain` nats
-    for each listed follower, or if a longer context that ends in it stays. Probabilities are smoothed towards the
-    parent's, more so the more followers there are (Witten and Bell, 1991).
+    A context `diverges` if the divergence of its followers from its parent's, times its count, exceeds `min_gain`
+    nats for each listed follower. Probabilities are smoothed towards the parent's, more so the more followers there
+    are (Witten and Bell, 1991). A node scales its parent's probability of a listed follower by `factor`, and that of
+    any other word by `rest_factor`.
 
     Args:
-        words: (gram, n) for the frequent words, whose probabilities at the root are `word_chances`.
-        longer: For each length from 2, (gram, context, shorter, n) of the frequent n-grams. `context` lacks the last
+        above: (gram, context, n, chance): the level before.
+        grams: (gram, context, shorter, n) of the frequent n-grams that have one more word. `context` lacks the last
             word and `shorter` the first. Both are frequent themselves.
     """
-    grams, counts, chances = words["gram"].to_numpy(), words["n"].to_numpy(), word_chances
-    owners = np.zeros(len(grams), np.int64)
-    candidates = []
-    for table in longer:
-        contexts, owner, listed = np.unique(table["context"].to_numpy(), return_inverse=True, return_counts=True)
-        shorter = find(table["shorter"].to_numpy(), grams)
-        parent = np.zeros(len(contexts), np.int64)
-        parent[owner] = owners[shorter]
-        total, inherited = counts[find(contexts, grams)], chances[shorter]
-        grams, counts, owners = table["gram"].to_numpy(), table["n"].to_numpy(), owner
-
-        rest, inherited_rest = total - np.bincount(owner, counts), np.maximum(1 - np.bincount(owner, inherited), 1e-12)
-        gain = np.bincount(owner, counts * np.log(counts / (total[owner] * inherited)))
-        gain = gain + rest * np.log(np.maximum(rest, 1) / (total * inherited_rest))
-        prior = listed + 1
-        chances = (counts + prior[owner] * inherited) / (total + prior)[owner]
-        level = Level(contexts, (rest / inherited_rest + prior) / (total + prior), grams, chances)
-        candidates.append((level, owner, parent, gain > min_gain * listed))
-
-    levels, needed = [], []
-    for level, owner, parent, stays in reversed(candidates):
-        stays[needed] = True
-        needed, listed = parent[stays], stays[owner]
-        nodes = level.contexts[stays], level.rest_factors[stays]
-        levels.append(Level(*nodes, level.grams[listed], level.chances[listed]))
-    return [level for level in reversed(levels) if len(level.contexts)]
+    parents = above.selectExpr("gram AS shorter", "context AS parent", "chance AS inherited")
+    followers = grams.join(parents, "shorter").join(above.selectExpr("gram AS context", "n AS total"), "context")
+    node = Window.partitionBy("context")
+    summed = followers.select(
+        "*",
+        F.count("*").over(node).alias("listed"),
+        (F.col("gram") == F.min("gram").over(node)).alias("is_first"),
+        (F.col("total") - F.sum("n").over(node)).alias("rest"),
+        F.greatest(1 - F.sum("inherited").over(node), F.lit(1e-12)).alias("inherited_rest"),
+        F.sum(F.expr("n * ln(n / (total * inherited))")).over(node).alias("listed_gain"),
+    )
+    gain = F.expr("listed_gain + rest * ln(greatest(rest, 1) / (total * inherited_rest))")
+    chance = F.expr("(n + (listed + 1) * inherited) / (total + listed + 1)")
+    return summed.select(
+        *("gram", "context", "parent", "n", "total", "is_first"),
+        chance.alias("chance"),
+        (chance / F.col("inherited")).alias("factor"),
+        F.expr("(rest / inherited_rest + listed + 1) / (total + listed + 1)").alias("rest_factor"),
+        (gain > min_gain * F.col("listed")).alias("diverges"),
+    )
+
+
+def prune(level: DataFrame, below: DataFrame | None) -> DataFrame:
+    """The rows of the contexts that diverge, or in which a context of the pruned level `below` ends."""
+    if below is None:
+        return level.where("diverges")
+    needed = below.where("is_first").selectExpr("parent AS context", "true AS needed").distinct()
+    return level.join(needed, "context", "left").where("diverges OR needed").drop("needed")
+
+
+def log_factors(level: DataFrame, depth: int) -> DataFrame:
+    """(length, gram, n, weight, is_node): what each occurrence of an n-gram adds to a text's log10 probability.
+
+    A node adds its rest factor whatever follows. With a listed follower, the longer n-gram makes up the difference.
+    """
+    listed = level.selectExpr(f"{depth + 1}", "gram", "n", "log10(factor / rest_factor)", "false")
+    nodes = level.where("is_first").selectExpr(f"{depth}", "context", "total", "log10(rest_factor)", "true")
+    return listed.union(nodes).toDF("length", "gram", "n", "weight", "is_node")

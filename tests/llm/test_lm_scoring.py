@@ -5,16 +5,17 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.llm import lm_scoring
-from reelrank.llm.lm_scoring import TreeSettings, fit, score
+from reelrank.llm.lm_scoring import TreeSettings, fit, fit_and_score, score
 from reelrank.llm.queries import model_scores
 from reelrank.session import spooled
 from tests.llm import plain
 from tests.llm.corpora import frame, prose
 from tests.support import assert_rows, rows
 
-SETTINGS = TreeSettings(max_depth=3, min_share=0.002, min_count=2)
+SETTINGS = TreeSettings(max_depth=3, min_count=2)
 
 
 class PlainTree:
@@ -27,7 +28,7 @@ class PlainTree:
         self.mass = total + (len(self.words) + 1) / 2
         self.listed = defaultdict(dict)
         for gram, n in self.counts.items():
-            if len(gram) > 1 and n >= max(settings.min_count, settings.min_share * total):
+            if len(gram) > 1 and n >= settings.min_count:
                 self.listed[gram[:-1]][gram[-1]] = n
         diverging = [at for at, words in self.listed.items() if self.gain(at) > len(words) * math.log(total + 1) / 2]
         self.nodes = {context[cut:] for context in diverging for cut in range(len(context) + 1)}
@@ -72,13 +73,16 @@ def sentences(seed: int, count: int) -> list[str]:
     ]
 
 
-def test_scores_equal_those_of_a_plain_tree_whatever_the_blocks(spark, monkeypatch):
+@pytest.mark.parametrize(("shipped", "sieve_slots"), [(200_000, 1 << 20), (100, 1 << 20), (1, 1)])
+def test_scores_equal_those_of_a_plain_tree_whatever_the_blocks(spark, monkeypatch, shipped, sieve_slots):
+    monkeypatch.setattr(lm_scoring, "_MOST_SHIPPED", shipped)
+    monkeypatch.setattr(lm_scoring, "_MOST_SIEVE_SLOTS", sieve_slots)
     monkeypatch.setattr(lm_scoring, "_BLOCK_BYTES", 20_000)
     training, tested = sentences(0, 1500), dict(enumerate([*sentences(1, 60), "unseen", "THE big of"]))
     model, expected = fit(frame(spark, dict(enumerate(training))), SETTINGS), PlainTree(training, SETTINGS)
     found = rows(score(frame(spark, tested), model).select("doc_id", "score"))
     assert_rows(found, [(doc_id, expected.score(text)) for doc_id, text in tested.items()])
-    assert sum(len(level.contexts) for level in model.tree.levels) == len(expected.nodes) - 1
+    assert model.weights.where("is_node").count() == len(expected.nodes) - 1
 
     assert {("new",), ("cup", "of"), ("on", "the", "big")} <= expected.nodes
     assert ("york", "cup", "of") in expected.listed.keys() - expected.nodes
@@ -86,6 +90,25 @@ def test_scores_equal_those_of_a_plain_tree_whatever_the_blocks(spark, monkeypat
         assert sum(expected.chance(context, word) for word in [*expected.words, "unseen"]) == pytest.approx(1)
 
 
+def test_a_rare_but_predictable_word_is_learned_in_a_large_corpus(spark):
+    training = ["a b " * 500] * 1000 + ["hong kong"] * 3
+    tested = {0: "hong kong", 1: "kong hong", 2: "a b hong kong", 3: ""}
+    model, expected = fit(frame(spark, dict(enumerate(training)))), PlainTree(training, TreeSettings())
+    found = rows(score(frame(spark, tested), model).select("doc_id", "score"))
+    assert dict(found)[0] > dict(found)[1] + 5
+    assert_rows(found, [(doc_id, expected.score(text)) for doc_id, text in tested.items()])
+
+
+def test_held_out_texts_are_scored_but_not_learned(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_MOST_SHIPPED", 100)
+    corpus = sentences(2, 400)
+    expected = PlainTree(corpus[:300], SETTINGS)
+    known = [1 + sum(expected.counts[word,] > 0 for word in text.split()) for text in corpus]
+    _, scores = fit_and_score(frame(spark, dict(enumerate(corpus))), F.col("doc_id") < 300, SETTINGS)
+    found = rows(scores.select("doc_id", "n_known", "score"))
+    assert_rows(found, [(at, known[at], expected.score(text)) for at, text in enumerate(corpus)])
+
+
 def test_many_tiny_partitions_report_no_more_grams_than_one(spark, monkeypatch):
     reported = []
 
