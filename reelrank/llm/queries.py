@@ -86,8 +86,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from every document the runs of three or more lines that occur earlier."""
-    cleaned = remove_repeated_runs(read_documents(spark, data_dir))
+    """Remove from every document the lines that occur earlier, alone or in runs of any length."""
+    cleaned = remove_repeated_runs(read_documents(spark, data_dir), min_run=1)
     return cleaned.selectExpr("doc_id", "n_lines", "bigint(size(removed)) AS n_removed", "text")
 
 

@@ -13,17 +13,16 @@ WINDOW equal AS (PARTITION BY text)
 TEXTS_WITHOUT_REPEATED_RUNS = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
 lines AS (SELECT doc_id, generate_subscripts(parts, 1) AS number, unnest(parts) AS line FROM split),
-runs AS (
-    SELECT doc_id, number, list(number) OVER ahead AS numbers,
-           list(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')) OVER ahead AS run
+worded AS (
+    SELECT doc_id, number, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS trimmed
     FROM lines
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ),
-later AS (
-    SELECT * FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
-),
-removed AS (SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS gone FROM later)
+removed AS (
+    SELECT doc_id, number, true AS gone
+    FROM worded
+    QUALIFY row_number() OVER (PARTITION BY trimmed ORDER BY doc_id, number) > 1
+)
 SELECT doc_id, count(*) AS n_lines, count(gone) AS n_removed,
        coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), '') AS text
 FROM lines LEFT JOIN removed USING (doc_id, number)
