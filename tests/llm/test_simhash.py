@@ -11,6 +11,7 @@ from reelrank.llm.hamming import allocate_thresholds, group_bits, spanning_links
 from reelrank.operators.connectivity import lowest_reachable
 from reelrank.session import spooled
 from tests.llm import plain
+from tests.support import plan
 
 
 def test_the_allocation_is_the_cheapest_that_obeys_the_pigeonhole_principle():
@@ -49,3 +50,8 @@ def test_no_link_is_lost_among_skewed_values_and_a_dense_cluster_stays_small(spa
     expected = plain.hamming_components(dict(enumerate(values.view(np.uint64).tolist())), max_distance)
     assert dict(enumerate(lowest_reachable(*ends, len(values)))) == expected
     assert len(links) < 3 * len(values)
+
+
+def test_the_index_is_not_broadcast_however_small_its_files_look(spark):
+    values = spooled(spark.range(2000).selectExpr("xxhash64(id) AS bits"))
+    assert "Broadcast" not in plan(spanning_links(values, 3))
