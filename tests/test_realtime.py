@@ -4,7 +4,7 @@ import pytest
 
 from reelrank.layouts import EVENT_SCHEMA, GENRE_TOP_MOVIES, MOVIE_NEIGHBORS, RATINGS, SEARCH_DOCUMENTS, USER_RECS
 from reelrank.operators.neighbors import Neighbors
-from reelrank.operators.realtime import Scoring
+from reelrank.operators.realtime import Scoring, weigh
 from reelrank.plans import scoring as batch
 from reelrank.plans import statistics
 from reelrank.plans.common_sql import LIST_TEXT, LOGGED_EVENTS
@@ -60,6 +60,19 @@ def test_long_lists_are_ordered_and_every_strong_similarity_is_found(spark):
     assert rows(neighbors.strong) == sorted((1, other, sim) for other, sim in hit.items() if sim > 0.6)
 
 
+def test_candidates_are_paired_with_recent_ratings_only_after_the_shuffle(spark, as_if_large):
+    hit = [((-1) ** n * n**7, (n % 10 + 1) / 10) for n in range(500)] + [(-(2**63), 0.9), (5, 0.7), (5, 0.8)]
+    neighbors = Neighbors.of(spark.createDataFrame([(1, hit), (3, [(0, 0.6)])], MOVIE_NEIGHBORS.schema), 0.6)
+    rated = [*dict(hit), 5, 77]
+    schema = "uid long, mid long, rated array<long>, scores array<double>"
+    beside = spark.createDataFrame([(9, mid, rated, [4.0] * len(rated)) for mid in (1, 2, 3)], schema)
+    found = weigh(beside, neighbors, ["uid"], beside)
+    assert "posexplode" not in plan(found).partition("Exchange")[2]
+    strong = [(other, sim) for other, sim in hit if sim > 0.6]
+    expected = [(9, 1, at, mid, sim, 4.0) for at, mid in enumerate(rated, 1) for other, sim in strong if other == mid]
+    assert rows(found) == expected
+
+
 def test_a_small_batch_travels_to_lists_that_are_too_large_to_broadcast(spark, tmp_path):
     filler = [(mid, [{"mid": mid * 7919 + n, "r": 1 / (mid + n)} for n in range(50)]) for mid in range(100, 600)]
     data = write_tables(tmp_path, ratings=[*EARLIER, (1, 10, 5.0, 400)], movie_neighbors=LISTS + filler)
