@@ -61,6 +61,14 @@ def test_a_few_ids_are_pushed_into_the_scan(spark, tmp_path):
     assert KeyFilter(spark.range(0), "id")(table).isEmpty()
 
 
+@pytest.mark.parametrize("kind", ["int", "bigint"])
+def test_many_ids_thin_a_table_out_before_it_is_shuffled(spark, as_if_large, kind):
+    wanted = spark.range(-900, 900, 3).selectExpr(f"{kind}(nullif(id, 0)) AS key")
+    picked = KeyFilter(wanted, "key")(spark.range(-4000, 4000).selectExpr("nullif(id div 2, 1) AS key"))
+    assert "BroadcastHashJoin" in plan(picked).partition("Exchange hashpartitioning")[2]
+    assert rows(picked) == [(key,) for key in range(-900, 900, 3) if key for _ in range(2)]
+
+
 def test_groups_are_cut_before_the_shuffle_and_survive_nesting(spark):
     scored = spark.range(100).selectExpr("id % 2 AS uid", "id AS mid", "double(id div 10) AS r")
     best = top_per_group(scored, ["uid"], [F.desc("r"), "mid"], 2)
