@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.matrices import to_lists, to_matrix
 from reelrank.operators.tile_kernel import Match, Tile
 from reelrank.session import materialize_and_count, spooled
 
@@ -122,8 +123,7 @@ class Tiling:
 
         def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, cell, down, across = (part.as_py() for part in key)
-            rows = pa.Table.from_batches(batches)
-            queries, items, excluded = (rows.filter(pc.equal(rows["role"], role)).sort_by("id") for role in range(3))
+            queries, items, excluded = _by_role(batches)
             if len(queries) and len(items):
                 yield from kernel(Tile(queries, items, excluded, match, mutual and down == across, cell))
 
@@ -154,6 +154,32 @@ def _tagged(vectors: DataFrame, role: int) -> DataFrame:
     return vectors.selectExpr(cell, f"{role} AS role", "id", "id AS item", "features")
 
 
+def _by_role(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, pa.Table, pa.Table]:
+    """A tile's queries and items by id, and its excluded pairs. Batches are let go as soon as they are split."""
+    queries, items, excluded = [], [], []
+    for batch in batches:
+        for role, side in ((_QUERY, queries), (_ITEM, items)):
+            if len(vectors := batch.select(["id", "features"]).filter(pc.equal(batch["role"], role))):
+                side.append((vectors["id"].to_numpy().copy(), to_matrix(vectors["features"]).copy()))
+        excluded.append(batch.select(["id", "item"]).filter(pc.equal(batch["role"], _EXCLUDED)))
+    pa.default_memory_pool().release_unused()
+    return _by_id(queries), _by_id(items), pa.Table.from_batches(excluded)
+
+
+def _by_id(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Move parts (ids, vectors) out of their list into one sorted table. Arrow's own sort takes several copies."""
+    if not parts:
+        return pa.table({})
+    ids = np.concatenate([some for some, _ in parts])
+    order = np.argsort(ids, kind="stable")
+    places, matrix = np.argsort(order), np.empty((len(ids), parts[0][1].shape[1]))
+    while parts:
+        _, vectors = parts.pop()
+        matrix[places[-len(vectors) :]] = vectors
+        places = places[: -len(vectors)]
+    return pa.table({"id": ids[order], "features": to_lists(matrix)})
+
+
 def merged_lists(parts: DataFrame, top: int | None = None) -> DataFrame:
     """Join the parts of each list. This is the only place where a whole list is in one task."""
 
