@@ -72,12 +72,23 @@ def hit_rates(rows: DataFrame, lists: DataFrame, scoring: Scoring, cutoffs: Sequ
 def errors_by_activity(ratings: DataFrame, model: Model) -> DataFrame:
     """(user_band, movie_band, n, rmse, mae). A band is a number of ratings, rounded down to a power of ten."""
     scored = usable(ratings)
-    banded = errors(ratings, model)
-    for key, band in (("uid", "user_band"), ("mid", "movie_band")):
-        bands = scored.groupBy(key).agg(F.expr(f"bigint(rpad('1', length(string(count(*))), '0')) AS {band}"))
-        banded = lookup_join(banded, bands, key, counted=scored)
-    return banded.groupBy("user_band", "movie_band").agg(
-        F.expr("count(*) AS n"), F.expr("sqrt(avg(pow(error, 2))) AS rmse"), F.expr("avg(abs(error)) AS mae")
+
+    def bands(key: str, name: str) -> DataFrame:
+        return scored.groupBy(key).agg(F.expr(f"bigint(rpad('1', length(string(count(*))), '0')) AS {name}"))
+
+    banded = lookup_join(errors(ratings, model), bands("uid", "user_band"), "uid", counted=scored)
+    # A movie has a few sums however many ratings it has, so only these travel on to its band.
+    sums = banded.groupBy("mid", "user_band").agg(
+        F.expr("count(*) AS n"), F.expr("sum(pow(error, 2)) AS squared"), F.expr("sum(abs(error)) AS absolute")
+    )
+    return (
+        sums.join(bands("mid", "movie_band"), "mid")
+        .groupBy("user_band", "movie_band")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sqrt(sum(squared) / sum(n)) AS rmse"),
+            F.expr("sum(absolute) / sum(n) AS mae"),
+        )
     )
 
 

@@ -7,7 +7,15 @@ from reelrank.operators.joins import lookup_join
 from reelrank.operators.neighbors import Neighbors
 from reelrank.operators.ranking import running_top
 from reelrank.operators.ratings import history
-from reelrank.operators.realtime import RECENCY, RECENT_ARRAYS, Scoring, latest_ratings, offers, scores, weigh
+from reelrank.operators.realtime import (
+    RECENCY,
+    RECENT_ARRAYS,
+    Scoring,
+    latest_ratings,
+    offers,
+    scores,
+    weigh_shortlists,
+)
 from reelrank.session import spooled
 
 EVENTS_PER_SPAN = 4096
@@ -28,8 +36,8 @@ def replay_scores(events: DataFrame, ratings: DataFrame, lists: DataFrame, scori
     triggers = spooled(_triggers(events, stored, scoring.recent))
     unseen = f"slice(filter(pool, e -> e.since IS NULL OR e.since > seq), 1, {scoring.candidates:d}).mid"
     pools = spooled(_pools(triggers, neighbors, seen, scoring))
-    chosen = triggers.join(pools, _SPAN).selectExpr("seq", "uid", *RECENT_ARRAYS, f"explode({unseen}) AS mid")
-    found = weigh(chosen, neighbors, ["seq", "uid"], chosen)
+    chosen = triggers.join(pools, _SPAN).selectExpr("seq", "uid", *RECENT_ARRAYS, f"{unseen} AS mids")
+    found = weigh_shortlists(chosen, neighbors, scoring, ["seq", "uid"])
     return scores(found, scoring, ["seq", "uid"])
 
 

@@ -38,12 +38,12 @@ def similar_candidates(spark: SparkSession, data_dir: Location, *, scoring: Scor
 
 def candidate_evidence(spark: SparkSession, data_dir: Location, *, scoring: Scoring = Scoring()) -> DataFrame:
     """Show which of a user's recent ratings speak for or against each of their candidates."""
-    return realtime.evidence(*_stored_inputs(open_store(spark, data_dir), scoring), scoring)
+    return realtime.evidence(*_stored_inputs(open_store(spark, data_dir), scoring), scoring).drop(realtime.TILE)
 
 
 def score_candidates(spark: SparkSession, data_dir: Location, *, scoring: Scoring = Scoring()) -> DataFrame:
     """Compute for every user the list that the real-time job would give after their last stored rating."""
-    return realtime.scores(candidate_evidence(spark, data_dir, scoring=scoring), scoring)
+    return realtime.scores(realtime.evidence(*_stored_inputs(open_store(spark, data_dir), scoring), scoring), scoring)
 
 
 def score_candidates_legacy(spark: SparkSession, data_dir: Location) -> DataFrame:
