@@ -114,6 +114,61 @@ def test_items_that_are_too_short_are_skipped_without_changing_a_list():
     assert best.tolist() == np.argsort(-users @ movies.T)[:, :10].ravel().tolist()
 
 
+@pytest.fixture
+def learned() -> tuple[np.ndarray, np.ndarray]:
+    """Whole-number users that vary mostly along three axes, and movies that point anywhere, with zeros and copies."""
+    random = np.random.default_rng(10)
+    users = (random.integers(-3, 4, (9000, 3)) + [20, 0, 0]) @ random.choice([-1, 1], (3, 24))
+    users, movies = users + random.integers(-1, 2, users.shape), random.integers(-9, 10, (9000, 24))
+    users[0], movies[0], movies[1::300] = 0, 0, 9 * np.sign(users[1])
+    return users.astype(float), movies.astype(float)
+
+
+def sifted_search(monkeypatch, queries, items, match: Match, excluded=((-1, -1),)) -> tuple[list, float]:
+    """The (query, item) of a tile's lists in order, and the share of all pairs that it multiplied."""
+    multiplied, patches = [], Tile._patches
+
+    def counted(*arguments):
+        for columns, rough in patches(*arguments):
+            multiplied.append(rough.size)
+            yield columns, rough
+
+    monkeypatch.setattr(Tile, "_patches", counted)
+    sides = (pa.table({"id": range(len(side)), "features": to_lists(side)}) for side in (queries, items))
+    tile = Tile(*sides, pa.table(list(np.array(excluded).T), ["id", "item"]), match, diagonal=False, cell=0)
+    found = pa.Table.from_batches(tile.pairs()).sort_by("id").to_pydict()
+    return list(zip(found["id"], found["item"])), sum(multiplied) / (len(queries) * len(items))
+
+
+def ten_best(scores: np.ndarray, above: float) -> list[tuple]:
+    best = np.argsort(-scores, kind="stable")[:, :10].tolist()
+    return [(query, item) for query, items in enumerate(best) for item in items if scores[query, item] > above]
+
+
+def test_most_movies_are_ruled_out_for_a_user_without_being_scored(monkeypatch, learned):
+    users, movies = learned
+    found, share = sifted_search(monkeypatch, users[:500], movies, Match(above=0.0, top=10))
+    assert found == ten_best(users[:500] @ movies.T, 0) and share < 0.3
+
+
+def test_excluded_users_do_not_rule_out_the_rest_of_an_audience(monkeypatch, learned):
+    users, movies = learned
+    scores = movies[:1000] @ users.T
+    excluded = ten_best(scores, -inf)
+    scores[tuple(np.array(excluded).T)] = -inf
+    found, share = sifted_search(monkeypatch, movies[:1000], users, Match(above=0.0, top=10), excluded)
+    assert found == ten_best(scores, 0) and share < 0.7
+
+
+def test_bounds_keep_the_movies_that_tie_after_rounding(monkeypatch, learned):
+    vectors = learned[0][1:]
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = np.floor(vectors[:300] @ vectors.T / np.outer(norms[:300], norms) * 100 + 0.5)
+    np.fill_diagonal(cosines, -inf)
+    found, _ = sifted_search(monkeypatch, vectors[:300], vectors, Match(cosine=True, top=10, decimals=2))
+    assert found == ten_best(cosines, -inf)
+
+
 def test_counts_equal_brute_force(spark, hard_case):
     queries, items, excluded = hard_case
     positive = queries @ items.T > 0
