@@ -10,38 +10,76 @@ import numpy as np
 AXES = 10
 _ITEMS_PER_STEP = 768
 _VECTORS_PER_STEP = 1 << 12
+_LEAST_GAP = 1e-3
+_SHARE_WORTH_HALVING = 0.8
 
 
-class ScoreBounds:
-    """Bounds between finite single-precision queries and items, none of them longer than 1.
+class Tastes:
+    """Gives each query a point, such that the same items have high bounds with queries whose points are close."""
+
+    def __init__(self, queries: np.ndarray, items: np.ndarray):
+        self.axes = _main_axes(queries, items)
+        outlines = _outlines(items, self.axes)
+        self._typical = np.sqrt(np.square(outlines).mean(axis=0))
+        # A longer remainder raises all of a query's bounds, while a step along an axis only reorders the items.
+        self._effects = np.append(outlines[:, :-1].std(axis=0), self._typical[-1] / 2)
+
+    def of(self, queries: np.ndarray) -> np.ndarray:
+        """The points of any queries."""
+        outlines = _outlines(queries, self.axes)
+        sizes = np.linalg.norm(outlines * self._typical, axis=1, keepdims=True)
+        return outlines * self._effects / np.where(sizes > 0, sizes, 1)
+
 
-    Attributes:
-        tastes: A point for each query. The same items have high bounds with queries whose points are close.
-    """
+class ScoreBounds:
+    """Bounds between finite single-precision queries and items, none of them longer than 1."""
 
     def __init__(self, queries: np.ndarray, items: np.ndarray):
-        axes = _main_axes(queries, items)
-        self._queries, outlines = _outlines(queries, axes), _outlines(items, axes)
+        self.tastes = Tastes(queries, items)
+        self._queries, outlines = _outlines(queries, self.tastes.axes), _outlines(items, self.tastes.axes)
         # The last column subtracts a query's bar within the product.
         self._items = np.pad(outlines, [(0, 0), (0, 1)], constant_values=1)
-        self._by_axis = np.ascontiguousarray(self._items.T)
+        self._mean, self._spread = outlines.mean(axis=0), outlines.std(axis=0)
+        offsets = np.ascontiguousarray((outlines - self._mean).T)
+        self._offsets = np.vstack([offsets, np.abs(offsets)])
         self._margin = 16 * (items.shape[1] + 4) * float(np.finfo(np.float32).eps)
-        typical = np.sqrt(np.square(outlines).mean(axis=0))
-        sizes = np.linalg.norm(self._queries * typical, axis=1, keepdims=True)
-        # A longer remainder raises all of a query's bounds, while a step along an axis only reorders the items.
-        effects = np.append(outlines[:, :AXES].std(axis=0), typical[AXES] / 2)
-        self.tastes = self._queries * effects / np.where(sizes > 0, sizes, 1)
 
     def appeal(self, rows: np.ndarray) -> np.ndarray:
-        """Each item's mean product with some queries along the axes."""
-        return self._queries[rows, :AXES].mean(axis=0) @ self._by_axis[:AXES]
+        """How far each item's mean product with some queries along the axes lies above that of the mean item."""
+        return self._queries[rows, :AXES].mean(axis=0) @ self._offsets[:AXES]
+
+    def demands(self, bars: np.ndarray) -> np.ndarray:
+        """A point for each query. The same items may reach the bars of queries whose points are close."""
+        return self._scaled(self._queries, bars)[0] * self._spread
+
+    def may_reach(self, rows: np.ndarray, bars: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Some queries, with all items but those that are sure to score below every one of their bars.
+
+        A box around the queries rules out most items for all of them at once. Only the rest are bounded in pairs. The
+        queries come in two halves where these need clearly fewer items each.
+        """
+        slopes, gaps, scales = self._scaled(self._queries[rows], bars)
+        low, high = slopes.min(axis=0), slopes.max(axis=0)
+        best_in_box = np.append(high + low, high - low) / 2 @ self._offsets
+        near = np.flatnonzero(best_in_box >= gaps.min() - 2 * self._margin * scales.max())
+
+        order, half = np.argsort(slopes[:, (slopes.std(axis=0) * self._spread).argmax()]), len(rows) // 2
+        queries = np.column_stack([self._queries[rows], -bars])[order].astype(np.float32)
+        items, needed = self._items.take(near, 0), np.empty((2, len(near)), bool)
+        for start in range(0, len(near), _ITEMS_PER_STEP):
+            step = slice(start, start + _ITEMS_PER_STEP)
+            leads = queries @ items[step].T
+            needed[:, step] = [some.max(axis=0, initial=-1) >= -self._margin for some in (leads[:half], leads[half:])]
+        by_any = near[needed.any(axis=0)]
+        if not half or needed.sum() >= 2 * _SHARE_WORTH_HALVING * len(by_any):
+            return [(rows, by_any)]
+        return [(np.sort(rows[some]), near[theirs]) for some, theirs in zip(np.split(order, [half]), needed)]
 
-    def may_reach(self, rows: np.ndarray, bars: np.ndarray) -> np.ndarray:
-        """For each item, False if it is sure to score below the bar of every one of some queries."""
-        queries = np.column_stack([self._queries[rows], -bars]).astype(np.float32)
-        steps = range(0, len(self._items), _ITEMS_PER_STEP)
-        leads = [(queries @ self._by_axis[:, start : start + _ITEMS_PER_STEP]).max(axis=0) for start in steps]
-        return np.concatenate(leads) >= -self._margin
+    def _scaled(self, outlines: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Queries and their bars' leads over the mean item, scaled to make clear leads 1, and the scales."""
+        gaps = bars.astype(np.float32) - outlines @ self._mean
+        scales = 1 / np.maximum(gaps, np.linalg.norm(outlines * self._spread, axis=1) / 2 + _LEAST_GAP)
+        return outlines * scales[:, None], gaps * scales, scales
 
 
 def _main_axes(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -54,7 +92,7 @@ def _main_axes(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 def _outlines(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
     """Each vector's coordinates along the axes, and then the length of its remainder."""
-    outlines = np.empty((len(vectors), AXES + 1), np.float32)
+    outlines = np.empty((len(vectors), axes.shape[1] + 1), np.float32)
     for start in range(0, len(vectors), _VECTORS_PER_STEP):
         step = slice(start, start + _VECTORS_PER_STEP)
         along = vectors[step] @ axes

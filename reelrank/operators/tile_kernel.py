@@ -1,6 +1,6 @@
 """What a task does with one tile of a vector search: multiply its two matrices and keep the matches."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import starmap
 from math import ceil, inf
@@ -19,6 +19,7 @@ _TASTE_SIZE = 128
 # Bounds pay off from this many items on. The likeliest few of them set the bars that the others have to reach.
 MIN_ITEMS_TO_SIFT = 8192
 _LIKELY_ITEMS = 512
+MAX_TOP_TO_SIFT = _LIKELY_ITEMS // 4
 # A task passes matches on when it holds this many, which with one more patch is about 50 MB.
 MATCHES_PER_PART = 1 << 20
 
@@ -72,7 +73,7 @@ class Tile:
         self._rough_unit = np.ones(len(queries)) if match.cosine else query_scale * item_scale
         # A zero vector scores exactly 0 with everything, which needs no second look.
         floor = np.where(self._query_norms > 0, match.above / self._rough_unit, inf if match.above >= 0 else -inf)
-        self._rough_floor = floor.clip(-2, 2).astype(np.float32)
+        self._rough_floor, self._has_bars = floor.clip(-2, 2).astype(np.float32), np.zeros(len(queries), bool)
 
         own_ids = self._query_ids if match.cosine else self._query_ids[:0]
         rows = _positions(np.concatenate([excluded["id"].to_numpy(), own_ids]), queries["id"])
@@ -80,24 +81,26 @@ class Tile:
         cells = np.sort((rows * len(items) + columns)[(rows >= 0) & (columns >= 0)])
         self._excluded_rows, self._excluded_columns = np.divmod(cells, len(items))
 
+    def raise_bars(self, scores: np.ndarray) -> None:
+        """Let the search pass over items that cannot tie with each query's score, or minus infinity for none."""
+        bars = scores / self._rough_unit - self._slack(np.arange(len(scores)))
+        self._rough_floor = np.fmax(self._rough_floor, bars.clip(-2, 2)).astype(np.float32)
+        self._has_bars = scores > -inf
+
     def scored(self) -> Iterator[Found]:
         """The matches by position, a bounded number at a time. With a `top`, a query's come together and in order."""
         top, every = self._match.top, np.arange(len(self.items))
         earlier_copies = None if top is None else _earlier_copies(self.items)
         bounds = ScoreBounds(self._rough_queries, self._rough_items) if self._can_sift() else None
-        tastes = bounds.tastes if bounds else self._rough_queries
-        longest_first = np.argsort(-self._rough_lengths)
-        for rows in _alike(tastes) if bounds or self._match.patience else self._bands():
+        for rows in self._groups(bounds):
             if top is None:
                 yield from self._exact_matches(rows, every[rows[0] + 1 :] if self._diagonal else every)
                 continue
-            # Of many identical items, only the first few that a query does not exclude can rank.
-            most_excluded = np.bincount(self._excluded(rows)[0], minlength=1).max()
-            can_rank = earlier_copies < top + most_excluded
-            columns = every[can_rank]
-            if bounds and len(columns) > _LIKELY_ITEMS:
-                columns = longest_first[(can_rank & self._may_rank(rows, columns, bounds))[longest_first]]
-            yield self._best_with_patience(rows, columns) if self._match.patience else self._best(rows, columns)
+            for some, columns in bounds.may_reach(rows, self._bars(rows, bounds)) if bounds else [(rows, every)]:
+                # Of many identical items, only the first few that a query does not exclude can rank.
+                most_excluded = np.bincount(self._excluded(some)[0], minlength=1).max()
+                columns = columns[earlier_copies[columns] < top + most_excluded]
+                yield self._best_with_patience(some, columns) if self._match.patience else self._best(some, columns)
 
     def pairs(self) -> Iterator[pa.RecordBatch]:
         """The matches as (id, item, r)."""
@@ -137,20 +140,29 @@ class Tile:
     def _bands(self) -> list[np.ndarray]:
         return np.array_split(np.arange(len(self.queries)), ceil(len(self.queries) / _PATCH_HEIGHT))
 
+    def _groups(self, bounds: ScoreBounds | None) -> Iterable[np.ndarray]:
+        """The queries that are searched together."""
+        if not bounds:
+            return _alike(self._rough_queries) if self._match.patience else self._bands()
+        if self._has_bars.any():
+            return _in_boxes(bounds.demands(self._rough_floor))
+        return _alike(bounds.tastes.of(self._rough_queries))
+
     def _can_sift(self) -> bool:
         """Whether this is an exact search for a few of many items, whose bounds are much cheaper than their scores."""
         top, (n_items, length) = self._match.top, self.items.shape
-        is_selective = top is not None and 4 * top <= _LIKELY_ITEMS and not self._match.patience
+        is_selective = top is not None and top <= MAX_TOP_TO_SIFT and not self._match.patience
         is_finite = np.isfinite(self._query_norms).all() and np.isfinite(self._item_norms).all()
         return is_selective and n_items >= MIN_ITEMS_TO_SIFT and length > 2 * AXES and is_finite
 
-    def _may_rank(self, rows: np.ndarray, columns: np.ndarray, bounds: ScoreBounds) -> np.ndarray:
-        """For each item, False if every one of some queries is sure to have enough better ones among `columns`."""
-        likely = columns[np.argpartition(bounds.appeal(rows)[columns], -_LIKELY_ITEMS)[-_LIKELY_ITEMS:]]
-        rough = np.hstack([patch for _, patch in self._patches(rows, likely)])
-        last = np.partition(rough, -self._match.top, axis=1)[:, -self._match.top]
-        bars = np.maximum(self._rough_floor[rows] - self._margin, last - self._slack(rows))
-        return bounds.may_reach(rows, bars)
+    def _bars(self, rows: np.ndarray, bounds: ScoreBounds) -> np.ndarray:
+        """For each of some queries, a rough score below which it is sure to have enough better items."""
+        if not self._has_bars[rows].all():
+            likely = np.argpartition(bounds.appeal(rows), -_LIKELY_ITEMS)[-_LIKELY_ITEMS:]
+            rough = np.hstack([patch for _, patch in self._patches(rows, likely)])
+            last = np.partition(rough, -self._match.top, axis=1)[:, -self._match.top]
+            self._rough_floor[rows] = np.maximum(self._rough_floor[rows], last - self._slack(rows))
+        return self._rough_floor[rows] - self._margin
 
     def _slack(self, rows: np.ndarray) -> np.ndarray | float:
         """How far a rough score can lie below another and still rank before it."""
@@ -192,12 +204,14 @@ class Tile:
         held, done = [], 0
         for some, rough in self._patches(rows, columns):
             done += len(some)
-            if top is not None:
+            passed = rough > bar[:, None]
+            if top is not None and np.count_nonzero(passed) > top * len(rows):
                 # The best of each stretch of items stands in for it, which can only set the bar too low.
                 maxima = np.maximum.reduceat(rough, np.arange(0, len(some), max(1, done // (4 * top))), axis=1)
                 leaders = np.sort(np.hstack([leaders, maxima]), axis=1)[:, -top:]
                 bar = np.maximum(bar, leaders[:, 0] - slack, dtype=np.float32)
-            at, places = _true_cells(rough > bar[:, None])
+                passed = rough > bar[:, None]
+            at, places = _true_cells(passed)
             held.append((at, some[places], rough[at, places]))
             finished = reach[done] + 2 * self._margin < bar.min()
             if finished or sum(len(part[0]) for part in held) >= MATCHES_PER_PART:
@@ -208,7 +222,7 @@ class Tile:
                 return
 
     def _best(self, rows: np.ndarray, columns: np.ndarray, best: Found = _NOTHING) -> Found:
-        for found in self._exact_matches(rows, columns[np.argsort(-self._rough_lengths[columns], kind="stable")]):
+        for found in self._exact_matches(rows, columns[np.argsort(-self._rough_lengths[columns])]):
             best = ranked(*map(np.concatenate, zip(best, found)), self._match.top)
         return best
 
@@ -242,6 +256,26 @@ class Tile:
         return rows[kept], columns[kept], scores[kept]
 
 
+def best_of_blocks(queries: pa.Table, blocks: Iterable[tuple[pa.Table, pa.Table]], match: Match) -> pa.RecordBatch:
+    """(id, recs) of one block of queries with a `top`, against blocks of items and their excluded pairs in turn.
+
+    The last score of a full list is the bar for the next block, so ever fewer items have to be scored.
+    """
+    shape = len(queries), match.top
+    items, scores = np.zeros(shape, np.int64), np.full(shape, -inf)
+    for block, excluded in blocks:
+        tile, ids = Tile(queries, block, excluded, match, diagonal=False, cell=0), block["id"].to_numpy()
+        tile.raise_bars(scores[:, -1])
+        for rows, columns, found in tile.scored():
+            owners = np.unique(rows)
+            held = np.repeat(owners, match.top), items[owners].ravel(), scores[owners].ravel()
+            _, *best = ranked(*map(np.concatenate, zip(held, (rows, ids[columns], found))), match.top)
+            items[owners], scores[owners] = (values.reshape(-1, match.top) for values in best)
+        del tile, block
+    taken = scores > -inf
+    return as_lists(np.repeat(queries["id"].to_numpy(), taken.sum(axis=1)), items[taken], scores[taken])
+
+
 def ranked(owners: np.ndarray, items: np.ndarray, scores: np.ndarray, top: int | None) -> Found:
     """Matches by owner, then best first, then by item, and at most `top` of each owner."""
     order = np.lexsort((items, -scores, owners))
@@ -271,6 +305,18 @@ def _alike(points: np.ndarray) -> Iterator[np.ndarray]:
             groups += np.array_split(rows[np.argsort(spread @ widest, kind="stable")], 2)
 
 
+def _in_boxes(points: np.ndarray) -> Iterator[np.ndarray]:
+    """Like `_alike`, but cut along the coordinates, which keeps the box around each group small."""
+    groups, coordinates = [np.arange(len(points))], np.ascontiguousarray(points.T)
+    while groups:
+        rows = groups.pop()
+        if len(rows) <= _TASTE_SIZE:
+            yield np.sort(rows)
+        else:
+            values, half = coordinates.take(rows, 1), ceil(len(rows) / _TASTE_SIZE) // 2 * _TASTE_SIZE
+            groups += np.split(rows[np.argpartition(values[values.var(axis=1).argmax()], half)], [half])
+
+
 def _positions(ids: np.ndarray, among: pa.ChunkedArray) -> np.ndarray:
     """Where each id stands, or -1."""
     return pc.index_in(ids, among).fill_null(-1).to_numpy().astype(np.int64)

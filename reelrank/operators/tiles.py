@@ -3,11 +3,14 @@
 Queries and items are hashed into blocks of bounded size, and each block of queries meets each block of items
 in one tile. A task multiplies a tile's two matrices and emits only the matches. Nothing that grows with the
 data is broadcast, and identical vectors spread over the tiles like any others.
+
+A search for the best few of several blocks of items puts queries of similar taste into one block, and lets one task
+take many tiles of that block in turn. What a query has found so far then rules out most of the later items.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -16,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup_join
+from reelrank.operators.joins import bucket_of, lookup_join
 from reelrank.operators.matrices import in_slices, to_lists, to_matrix
-from reelrank.operators.tile_kernel import Match, Tile
+from reelrank.operators.taste_blocks import by_taste
+from reelrank.operators.tile_kernel import MAX_TOP_TO_SIFT, Match, Tile, best_of_blocks
 from reelrank.session import materialize_and_count, spooled
 
 MAX_BLOCK = 65_536
+MAX_TILES_IN_TURN = 16
 MIN_TILE_PAIRS = 1 << 18
 MAX_EXCLUDED_PER_TILE = 1 << 21
 LISTS = "id bigint, recs array<struct<item: bigint, r: double>>"
@@ -38,6 +43,8 @@ def match_lists(queries: DataFrame, items: DataFrame, match: Match, excluded: Da
     `queries` and `items` hold (id, features), and `excluded` lists distinct (query, item) pairs to pass over.
     """
     tiling = Tiling(queries, items, excluded, _FIXED_CORES if match.patience else None)
+    if match.top and match.top <= MAX_TOP_TO_SIFT and not match.patience and tiling.has_turns:
+        return tiling.best_in_turns(match)
     parts = tiling.apply(Tile.lists, LISTS, match)
     return parts if match.top is not None and tiling.keeps_queries_whole else merged_lists(parts, match.top)
 
@@ -107,16 +114,19 @@ class Tiling:
             height = width = f"ceil(greatest(1, n / {MAX_BLOCK}, floor(sqrt(2 * {wanted}))))"
         self._shape = [f"{height} AS height", f"{width} AS width"]
         self._grids = spooled(sizes) if has_cells else None
-        tiles, shipped, height, width = (
+        tiles, shipped, height, width, n, m = (
             (self._grids or sizes)
             .selectExpr("*", *self._shape)
-            .selectExpr("sum(height * width)", "sum(n * width + m * height)", "max(height)", "max(width)")
+            .selectExpr("height * width AS tiles", "n * width + m * height AS shipped", "height", "width", "n", "m")
+            .select(F.sum("tiles"), F.sum("shipped"), F.max("height"), F.max("width"), F.sum("n"), F.sum("m"))
             .fillna(1)
             .first()
         )
         self._only_shape = [f"{height}L AS height", f"{width}L AS width"]
         self._partitions = min(tiles, max(2 * cores if self._mutual else cores, ceil(shipped / (2 * MAX_BLOCK))))
+        self._cores, self._counts, self._blocks = cores, (n, m), (height, width)
         self.keeps_queries_whole = width == 1
+        self.has_turns = width > 1 and n > 0 and not (has_cells or self._mutual)
 
     def apply(self, kernel: Callable[[Tile], Iterator[pa.RecordBatch]], schema: str, match: Match) -> DataFrame:
         """The rows that a kernel makes of all tiles."""
@@ -140,6 +150,33 @@ class Tiling:
         dealt = routed.repartitionById(self._partitions, "part")
         return dealt.groupBy("part", "cell", "down", "across").applyInArrow(run, schema)
 
+    def best_in_turns(self, match: Match) -> DataFrame:
+        """The whole lists of a search with a `top`. A task holds its queries and one block of items at a time."""
+        height, width = self._blocks
+        spans = ceil(width / MAX_TILES_IN_TURN)
+        in_full_waves = ceil(height * spans / self._cores) * self._cores // spans
+        placed, height = by_taste(self._queries, self._items, *self._counts, in_full_waves)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            turns = (_by_role(pieces) for _, pieces in groupby(_by_turn(batches), lambda piece: piece["turn"][0]))
+            queries, *_ = next(turns, [()])
+            if len(queries):
+                yield best_of_blocks(queries, (block[1:] for block in turns if len(block[1])), match)
+
+        turn = bucket_of("item", width)
+        places = {"turn": turn, "across": turn % spans}
+        queries = placed.selectExpr("*", f"{_QUERY} AS role", "id AS item", "-1L AS turn")
+        items = self._items.drop("cell").withColumns(places)
+        routed = queries.withColumn("across", F.expr(f"explode(sequence(0L, {spans - 1}))"))
+        routed = routed.unionByName(items.withColumn("down", F.expr(f"explode(sequence(0L, {height - 1}))")))
+        if self._excluded:
+            pairs = lookup_join(self._excluded.toDF("id", "item"), placed.select("id", "down"), "id")
+            tagged = pairs.selectExpr("*", f"{_EXCLUDED} AS role", "array() AS features")
+            routed = routed.unionByName(tagged.withColumns(places))
+        dealt = routed.repartitionById(height * spans, F.expr(f"int(down * {spans} + across)"))
+        parts = dealt.drop("down", "across").sortWithinPartitions("turn").mapInArrow(run, LISTS)
+        return parts if spans == 1 else merged_lists(parts, match.top)
+
     def _route(self, rows: DataFrame, row: str, column: str) -> DataFrame:
         if self._grids:
             shaped = lookup_join(rows, self._grids, "cell").selectExpr("*", *self._shape)
@@ -155,6 +192,13 @@ def _tagged(vectors: DataFrame, role: int) -> DataFrame:
     return vectors.selectExpr(cell, f"{role} AS role", "id", "id AS item", "features")
 
 
+def _by_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever their `turn` changes."""
+    for batch in filter(len, batches):
+        for low, high in pairwise([0, *np.flatnonzero(np.diff(batch["turn"].to_numpy())) + 1, len(batch)]):
+            yield batch[low:high]
+
+
 def _by_role(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, pa.Table, pa.Table]:
     """A tile's queries and items by id, and its excluded pairs. Batches are let go as soon as they are split."""
     queries, items, excluded = [], [], []

@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 
 from reelrank.layouts import MOVIE_FACTORS, USER_FACTORS
-from reelrank.operators import tiles
+from reelrank.operators import tile_kernel, tiles
 from reelrank.operators.matrices import to_lists, to_matrix
 from reelrank.operators.prediction import Model
 from reelrank.operators.recommend import user_lists
 from reelrank.operators.similarity import similar_lists, similar_pairs
+from reelrank.operators.taste_blocks import by_taste
 from reelrank.operators.tile_kernel import MATCHES_PER_PART, Match, Tile
 from reelrank.operators.tiles import count_matches, match_lists
 from reelrank.plans.similarity import co_liked_movies
@@ -169,6 +170,44 @@ def test_bounds_keep_the_movies_that_tie_after_rounding(monkeypatch, learned):
     assert found == ten_best(cosines, -inf)
 
 
+def test_lists_from_earlier_blocks_rule_out_more_movies_and_keep_their_ties(monkeypatch, learned):
+    users, movies = learned[0][:500], np.vstack([np.roll(learned[1], shift, axis=1) for shift in (0, 1, 2, 0)])
+    match, blocks = Match(above=0.0, top=10), np.split(np.arange(len(movies)), 4)[::-1]
+    multiplied, patches = [], Tile._patches
+
+    def counted(tile, some, columns):
+        multiplied.append(len(some) * len(columns))
+        return patches(tile, some, columns)
+
+    monkeypatch.setattr(Tile, "_patches", counted)
+    queries, nothing = pa.table({"id": range(500), "features": to_lists(users)}), pa.table({"id": [-1], "item": [-1]})
+    items = [(pa.table({"id": ids, "features": to_lists(movies[ids])}), nothing) for ids in blocks]
+    lists = tile_kernel.best_of_blocks(queries, items, match).to_pylist()
+    assert [(row["id"], entry["item"]) for row in lists for entry in row["recs"]] == ten_best(users @ movies.T, 0)
+    in_turn = sum(multiplied)
+    for block in items:
+        tile_kernel.best_of_blocks(queries, [block], match)
+    assert in_turn < 0.7 * (sum(multiplied) - in_turn)
+
+
+@pytest.mark.parametrize("in_turn", [4, 16])
+def test_one_task_takes_many_blocks_of_items_in_turn(spark, as_if_large, monkeypatch, hard_case, in_turn):
+    monkeypatch.setattr(tiles, "MAX_TILES_IN_TURN", in_turn, raising=False)
+    queries, items, _ = hard_case
+    sides = table(spark, dict(enumerate(queries))), table(spark, dict(enumerate(items)))
+    lists = match_lists(*sides, Match(above=0.0, top=10))
+    assert ("collect_list" in plan(lists)) == (in_turn * tiles.MAX_BLOCK < len(items))
+    assert [(query, item) for query, recs in rows(lists) for item, _ in recs] == ten_best(queries @ items.T, 0)
+    assert match_lists(table(spark, {}), sides[1], Match(top=3)).isEmpty()
+
+
+def test_identical_users_spread_over_the_blocks_of_taste(spark):
+    users = spark.range(3000).selectExpr("id", "array(1D, if(id % 10 = 0, sin(id), 2D)) AS features")
+    placed, count = by_taste(users, table(spark, MOVIES), 3000, len(MOVIES), 6)
+    sizes = rows(placed.groupBy("down").count())
+    assert count == len(sizes) == 6 and all(450 < size < 550 for _, size in sizes)
+
+
 def test_counts_equal_brute_force(spark, hard_case):
     queries, items, excluded = hard_case
     positive = queries @ items.T > 0
