@@ -46,6 +46,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SHARD", 5)
     monkeypatch.setattr(joins, "MAX_PUSHED_IDS", 1)
     monkeypatch.setattr(tiles, "MAX_BLOCK", 16)
+    monkeypatch.setattr(tiles, "MAX_NUMBERS_PER_STRIP", 16)
     monkeypatch.setattr(least_squares, "MIN_PAIRS_PER_BLOCK", 4)
     monkeypatch.setattr(replay, "EVENTS_PER_SPAN", 40)
     monkeypatch.setattr(tile_kernel, "MATCHES_PER_PART", 20)

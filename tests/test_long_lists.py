@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 from reelrank.operators import neighbors, tiles
-from reelrank.operators.matrices import to_lists
+from reelrank.operators.matrices import ENTRIES_PER_SLICE, to_lists
+from reelrank.operators.tile_kernel import Match, Tile
 
 LISTS, LENGTH = 1500, 2000
 
@@ -37,3 +38,11 @@ def test_lists_are_prepared_for_scoring_a_slice_at_a_time():
     assert last["others"] == list(reversed(range(LENGTH)))
     [last] = lists_from(partial(neighbors._in_slots, above=0.5), "mid", "others", "sims")
     assert sorted(entry["other"] for slot in last["slots"] for entry in slot) == list(range(LENGTH // 2 + 1, LENGTH))
+
+
+def test_a_strip_of_copies_passes_on_whole_lists_a_slice_at_a_time():
+    copies = pa.table({"id": range(LENGTH), "item": range(LENGTH), "features": [[1.0, 2.0]] * LENGTH})
+    parts = list(Tile(copies, copies, copies[:0], Match(cosine=True, above=0.6), diagonal=False, cell=0).whole_lists())
+    assert [owner for part in parts for owner in part["id"].to_pylist()] == list(range(LENGTH))
+    assert [entry["item"] for entry in parts[-1]["recs"][-1].as_py()] == list(range(LENGTH - 1))
+    assert max(len(part["recs"].flatten()) for part in parts) <= ENTRIES_PER_SLICE + LENGTH

@@ -83,6 +83,19 @@ def test_one_triangle_of_several_blocks_gives_all_pairs_and_whole_lists(spark, a
     assert all(recs == sorted(recs, key=lambda entry: (-entry.r, entry.mid)) for _, recs in lists)
 
 
+@pytest.mark.parametrize("decimals", [None, 2])
+def test_long_lists_of_short_vectors_are_finished_without_shuffling_their_entries(spark, monkeypatch, decimals):
+    points = np.random.default_rng(11).normal(size=(2100, 10))
+    points[0], points[1::100] = 0, points[1]
+    vectors = table(spark, dict(enumerate(points)), MOVIE_FACTORS.schema)
+    monkeypatch.setattr(tiles, "MAX_BLOCK", 600)
+    lists = similar_lists(vectors, decimals=decimals)
+    assert "collect_list" not in plan(lists)
+    monkeypatch.setattr(tiles, "MAX_NUMBERS_PER_STRIP", points.size // 2)
+    merged = similar_lists(vectors, decimals=decimals)
+    assert "collect_list" in plan(merged) and rows(lists) == rows(merged)
+
+
 def test_a_tile_of_copies_scores_each_pair_once_and_in_bounded_parts():
     copies = pa.table({"id": range(5000), "item": range(5000), "features": [[1.0, 2.0]] * 5000})
     tile = Tile(copies, copies, copies[:0], Match(cosine=True, above=0.6), diagonal=True, cell=0)
