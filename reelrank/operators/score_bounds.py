@@ -5,9 +5,13 @@ of the lengths that remain (Li, Chan, Yiu and Mamoulis, 2017). This holds for an
 how tight the bounds are.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
 import numpy as np
 
 AXES = 10
+_GROUPS_PER_STEP = 32
 _ITEMS_PER_STEP = 768
 _VECTORS_PER_STEP = 1 << 12
 _LEAST_GAP = 1e-3
@@ -52,19 +56,23 @@ class ScoreBounds:
         """A point for each query. The same items may reach the bars of queries whose points are close."""
         return self._scaled(self._queries, bars)[0] * self._spread
 
-    def may_reach(self, rows: np.ndarray, bars: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Some queries, with all items but those that are sure to score below every one of their bars.
+    def may_reach(self, groups: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The queries of each group (rows, bars), with all items but those that are sure to score below all its bars.
 
         A box around the queries rules out most items for all of them at once. Only the rest are bounded in pairs. The
         queries come in two halves where these need clearly fewer items each.
         """
-        slopes, gaps, scales = self._scaled(self._queries[rows], bars)
-        low, high = slopes.min(axis=0), slopes.max(axis=0)
-        best_in_box = np.append(high + low, high - low) / 2 @ self._offsets
-        near = np.flatnonzero(best_in_box >= gaps.min() - 2 * self._margin * scales.max())
-
-        order, half = np.argsort(slopes[:, (slopes.std(axis=0) * self._spread).argmax()]), len(rows) // 2
-        queries = np.column_stack([self._queries[rows], -bars])[order].astype(np.float32)
+        for some in batched(groups, _GROUPS_PER_STEP):
+            scaled = [self._scaled(self._queries[rows], bars) for rows, bars in some]
+            low, high = (np.array([end(slopes, axis=0) for slopes, _, _ in scaled]) for end in (np.min, np.max))
+            best_in_boxes = np.hstack([high + low, high - low]) / 2 @ self._offsets
+            for (rows, bars), (slopes, gaps, scales), best_in_box in zip(some, scaled, best_in_boxes):
+                near = np.flatnonzero(best_in_box >= gaps.min() - 2 * self._margin * scales.max())
+                order = np.argsort(slopes[:, (slopes.std(axis=0) * self._spread).argmax()])
+                yield from self._in_pairs(rows[order], bars[order], near)
+
+    def _in_pairs(self, rows: np.ndarray, bars: np.ndarray, near: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        queries, half = np.column_stack([self._queries[rows], -bars]).astype(np.float32), len(rows) // 2
         items, needed = self._items.take(near, 0), np.empty((2, len(near)), bool)
         for start in range(0, len(near), _ITEMS_PER_STEP):
             step = slice(start, start + _ITEMS_PER_STEP)
@@ -72,8 +80,8 @@ class ScoreBounds:
             needed[:, step] = [some.max(axis=0, initial=-1) >= -self._margin for some in (leads[:half], leads[half:])]
         by_any = near[needed.any(axis=0)]
         if not half or needed.sum() >= 2 * _SHARE_WORTH_HALVING * len(by_any):
-            return [(rows, by_any)]
-        return [(np.sort(rows[some]), near[theirs]) for some, theirs in zip(np.split(order, [half]), needed)]
+            return [(np.sort(rows), by_any)]
+        return [(np.sort(some), near[theirs]) for some, theirs in zip(np.split(rows, [half]), needed)]
 
     def _scaled(self, outlines: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Queries and their bars' leads over the mean item, scaled to make clear leads 1, and the scales."""

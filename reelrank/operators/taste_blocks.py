@@ -1,7 +1,7 @@
 """Blocks of queries with similar tastes, for which the same few items can rank.
 
-The cuts between the blocks are fitted on a sample of bounded size. They decide only where a query is searched, never
-what it finds.
+The cuts between the blocks, and the choice of the items that are searched first, are fitted on samples of bounded size.
+They decide only where and in which order a query is searched, never what it finds.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from reelrank.operators.score_bounds import Tastes
 from reelrank.session import spooled
 
 _SAMPLED_QUERIES, _SAMPLED_ITEMS = 1 << 14, 1 << 12
+_PROBES = 1 << 9
 _MAX_REGIONS = 64
 # Each id moves its point by up to this much, so that a cut can part identical vectors.
 _JITTER = 1e-5
@@ -42,13 +43,43 @@ def by_taste(queries: DataFrame, items: DataFrame, n_queries: int, n_items: int,
     return spooled(coded.mapInArrow(place, "id bigint, features array<double>, down bigint")), len(regions) * shares
 
 
+def favorites(queries: DataFrame, items: DataFrame, n_queries: int, n_items: int, count: int) -> np.ndarray:
+    """The distinct ids of at most `count` items that some query scores furthest above its usual scores.
+
+    Most lists end up with such items, so searching them first sets high bars for all others.
+    """
+    probes = _bounded(_sample(queries, n_queries, _PROBES), axis=1).astype(np.float64)
+    sample = _sample(items, n_items, _SAMPLED_ITEMS)
+    lower, usual, upper = np.quantile(_finite(sample) @ probes.T, [0.1, 0.5, 0.9], axis=0)
+    spread = np.where(upper > lower, upper - lower, 1)
+    weights, offsets = probes.T / spread, usual / spread
+
+    def leads(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
+        steps = np.array_split(_finite(vectors), ceil(len(vectors) / _PROBES))
+        return np.concatenate([(some @ weights - offsets).max(axis=1) for some in steps])
+
+    least = np.quantile(leads(sample), max(0, 1 - 2 * count / n_items))
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            lead = leads(batch)
+            yield pa.record_batch({"id": batch["id"], "lead": lead}).filter(lead >= least)
+
+    listed = items.selectExpr("bigint(id) AS id", "features").mapInArrow(shortlist, "id bigint, lead double")
+    return np.unique(listed.dropna().orderBy(F.desc("lead"), "id").limit(count).toArrow()["id"].to_numpy())
+
+
 def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
     return vectors.where(F.rand(0) < size / count).toArrow()
 
 
+def _finite(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.nan_to_num(to_matrix(vectors["features"]), posinf=0, neginf=0)
+
+
 def _bounded(vectors: pa.Table | pa.RecordBatch, axis: int | None) -> np.ndarray:
     """Finite numbers in [-1, 1], with one scale for all vectors or, along axis 1, for each."""
-    matrix = np.nan_to_num(to_matrix(vectors["features"]), posinf=0, neginf=0)
+    matrix = _finite(vectors)
     scale = np.abs(matrix).max(axis=axis, keepdims=True)
     return (matrix / np.where(scale > 0, scale, 1)).astype(np.float32)
 

@@ -5,12 +5,13 @@ in one tile. A task multiplies a tile's two matrices and emits only the matches.
 data is broadcast, and identical vectors spread over the tiles like any others.
 
 A search for the best few of several blocks of items puts queries of similar taste into one block, and lets one task
-take many tiles of that block in turn. What a query has found so far then rules out most of the later items.
+take many tiles of that block in turn, starting with the items that are likeliest to rank. What a query has found so far
+then rules out most of the later items.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.joins import bucket_of, lookup_join
 from reelrank.operators.matrices import in_slices, to_lists, to_matrix
-from reelrank.operators.taste_blocks import by_taste
+from reelrank.operators.taste_blocks import by_taste, favorites
 from reelrank.operators.tile_kernel import MAX_TOP_TO_SIFT, Match, Tile, best_of_blocks
-from reelrank.session import materialize_and_count, spooled
+from reelrank.session import materialize_and_count, small_table, spooled
 
 MAX_BLOCK = 65_536
 # About as many numbers as both blocks of a full tile have at rank 50.
@@ -37,6 +38,7 @@ PAIRS = "id bigint, item bigint, r double"
 # The result of a search with patience depends on its tiles, so these must not depend on the cluster.
 _FIXED_CORES = 8
 _QUERY, _ITEM, _EXCLUDED = range(3)
+_QUERIES_TURN, _FAVORITES_TURN = -2, -1
 
 
 def match_lists(queries: DataFrame, items: DataFrame, match: Match, excluded: DataFrame | None = None) -> DataFrame:
@@ -168,25 +170,36 @@ class Tiling:
         spans = ceil(width / MAX_TILES_IN_TURN)
         in_full_waves = ceil(height * spans / self._cores) * self._cores // spans
         placed, height = by_taste(self._queries, self._items, *self._counts, in_full_waves)
+        leading = favorites(placed, self._items, *self._counts, MAX_BLOCK // 4)
+        early = [(item, _FAVORITES_TURN) for item in leading.tolist()]
+        first_turn = F.broadcast(small_table(placed.sparkSession, early, "item bigint, turn bigint"))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            turns = (_by_role(pieces) for _, pieces in groupby(_by_turn(batches), lambda piece: piece["turn"][0]))
-            queries, *_ = next(turns, [()])
+            pieces = _by_turn(batches)
+            if (first := next(pieces, None)) is None:
+                return
+            # Every span takes its bars from the favorites, but only one lists them.
+            unlisted = leading if first["across"][0].as_py() else ()
+            turns = (_by_role(some) for _, some in groupby(chain([first], pieces), lambda piece: piece["turn"][0]))
+            queries, *_ = next(turns)
             if len(queries):
-                yield best_of_blocks(queries, (block[1:] for block in turns if len(block[1])), match)
+                yield best_of_blocks(queries, (block[1:] for block in turns if len(block[1])), match, unlisted)
 
-        turn = bucket_of("item", width)
-        places = {"turn": turn, "across": turn % spans}
-        queries = placed.selectExpr("*", f"{_QUERY} AS role", "id AS item", "-1L AS turn")
-        items = self._items.drop("cell").withColumns(places)
-        routed = queries.withColumn("across", F.expr(f"explode(sequence(0L, {spans - 1}))"))
+        def in_turns(rows: DataFrame) -> DataFrame:
+            marked = rows.join(first_turn, "item", "left").withColumn("turn", F.nvl("turn", bucket_of("item", width)))
+            return marked.withColumn("across", F.expr(f"explode(if(turn < 0, {every_span}, array(turn % {spans})))"))
+
+        every_span = f"sequence(0L, {spans - 1})"
+        queries = placed.selectExpr("*", f"{_QUERY} AS role", "id AS item", f"{_QUERIES_TURN}L AS turn")
+        items = in_turns(self._items.drop("cell"))
+        routed = queries.withColumn("across", F.expr(f"explode({every_span})"))
         routed = routed.unionByName(items.withColumn("down", F.expr(f"explode(sequence(0L, {height - 1}))")))
         if self._excluded:
             pairs = lookup_join(self._excluded.toDF("id", "item"), placed.select("id", "down"), "id")
             tagged = pairs.selectExpr("*", f"{_EXCLUDED} AS role", "array() AS features")
-            routed = routed.unionByName(tagged.withColumns(places))
+            routed = routed.unionByName(in_turns(tagged))
         dealt = routed.repartitionById(height * spans, F.expr(f"int(down * {spans} + across)"))
-        parts = dealt.drop("down", "across").sortWithinPartitions("turn").mapInArrow(run, LISTS)
+        parts = dealt.drop("down").sortWithinPartitions("turn").mapInArrow(run, LISTS)
         return parts if spans == 1 else merged_lists(parts, match.top)
 
     def _route(self, rows: DataFrame, row: str, column: str) -> DataFrame:

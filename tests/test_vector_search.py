@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.layouts import MOVIE_FACTORS, USER_FACTORS
-from reelrank.operators import tile_kernel, tiles
+from reelrank.operators import taste_blocks, tile_kernel, tiles
 from reelrank.operators.matrices import to_lists, to_matrix
 from reelrank.operators.prediction import Model
 from reelrank.operators.recommend import user_lists
@@ -214,6 +214,21 @@ def test_one_task_takes_many_blocks_of_items_in_turn(spark, as_if_large, monkeyp
     assert match_lists(table(spark, {}), sides[1], Match(top=3)).isEmpty()
 
 
+def test_a_few_favorites_fill_most_lists(spark, learned):
+    users, movies = learned[0][:500], learned[1]
+    sides = table(spark, dict(enumerate(users))), table(spark, dict(enumerate(movies)))
+    leading = taste_blocks.favorites(*sides, len(users), len(movies), 400)
+    listed = [movie for _, movie in ten_best(users @ movies.T, 0)]
+    assert len(leading) == 400 and np.isin(listed, leading).mean() > 0.95
+
+
+def test_unlisted_items_set_the_bar_for_the_others():
+    queries, nothing = pa.table({"id": [1], "features": [[1.0]]}), pa.table({"id": [-1], "item": [-1]})
+    blocks = [(pa.table({"id": ids, "features": [[float(at)] for at in ids]}), nothing) for ids in ([5, 7], [1, 4, 6])]
+    lists = tile_kernel.best_of_blocks(queries, blocks, Match(top=3), unlisted=[5, 7])
+    assert lists.to_pylist() == [{"id": 1, "recs": [{"item": 6, "r": 6.0}]}]
+
+
 def test_identical_users_spread_over_the_blocks_of_taste(spark):
     users = spark.range(3000).selectExpr("id", "array(1D, if(id % 10 = 0, sin(id), 2D)) AS features")
     placed, count = by_taste(users, table(spark, MOVIES), 3000, len(MOVIES), 6)
