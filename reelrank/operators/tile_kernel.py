@@ -80,6 +80,7 @@ class Tile:
         columns = _positions(np.concatenate([excluded["item"].to_numpy(), own_ids]), items["id"])
         cells = np.sort((rows * len(items) + columns)[(rows >= 0) & (columns >= 0)])
         self._excluded_rows, self._excluded_columns = np.divmod(cells, len(items))
+        self._excluded_starts = np.searchsorted(self._excluded_rows, np.arange(len(queries) + 1))
 
     def raise_bars(self, scores: np.ndarray) -> None:
         """Let the search pass over items that cannot tie with each query's score, or minus infinity for none."""
@@ -189,10 +190,9 @@ class Tile:
 
     def _excluded(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The excluded pairs of some rising rows, which are given by their places among these."""
-        within = slice(*np.searchsorted(self._excluded_rows, [rows[0], rows[-1] + 1]))
-        places = np.searchsorted(rows, self._excluded_rows[within])
-        theirs = rows[places] == self._excluded_rows[within]
-        return places[theirs], self._excluded_columns[within][theirs]
+        starts = self._excluded_starts[rows]
+        places = np.repeat(np.arange(len(rows)), self._excluded_starts[rows + 1] - starts)
+        return places, self._excluded_columns[starts[places] + _places_in_runs(places)]
 
     def _patches(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The rough scores of some queries, a few `columns` at a time. Excluded pairs get minus infinity."""

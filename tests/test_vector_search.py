@@ -17,7 +17,7 @@ from reelrank.operators.tile_kernel import MATCHES_PER_PART, Match, Tile
 from reelrank.operators.tiles import count_matches, match_lists
 from reelrank.plans.similarity import co_liked_movies
 from reelrank.plans.similarity_sql import NEAREST_BY_FANS
-from tests.support import assert_matches_sql, assert_rows, plan, rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, plan, rows, with_peak_memory, write_tables
 
 MOVIES = {1: [1, 0], 2: [4, 3], 3: [3, 4], 4: [0, 1], 5: [12, 5], 7: [0, 0], 99: [-2, 0]}
 USERS = {1: [1, 0], 2: [0, 1], 3: [-1, 1], 4: [-1, -1]}
@@ -174,6 +174,16 @@ def test_excluded_users_do_not_rule_out_the_rest_of_an_audience(monkeypatch, lea
     assert found == ten_best(scores, 0) and share < 0.7
 
 
+def test_a_few_queries_find_their_excluded_pairs_without_going_through_all_others():
+    side = pa.table({"id": range(900), "features": [[1.0]] * 900})
+    pairs = np.argwhere(np.random.default_rng(12).random((900, 900)) < np.linspace(0, 1, 900)[:, None])
+    tile = Tile(side, side, pa.table(list(pairs.T), ["id", "item"]), Match(top=1), diagonal=False, cell=0)
+    some = np.array([0, 300, 899])
+    (places, items), peak = with_peak_memory(lambda: tile._excluded(some))
+    assert np.array_equal(np.column_stack([some[places], items]), pairs[np.isin(pairs[:, 0], some)])
+    assert peak < len(pairs)
+
+
 def test_bounds_keep_the_movies_that_tie_after_rounding(monkeypatch, learned):
     vectors = learned[0][1:]
     norms = np.linalg.norm(vectors, axis=1)
