@@ -15,6 +15,7 @@ from reelrank.operators.score_bounds import AXES, ScoreBounds
 # A patch of scores of this shape stays in the processor's cache.
 _PATCH_HEIGHT, _PATCH_WIDTH = 512, 2048
 _PAIRS_PER_STEP = 1 << 13
+_VECTORS_PER_STEP = 1 << 11
 _TASTE_SIZE = 128
 # Bounds pay off from this many items on. The likeliest few of them set the bars that the others have to reach.
 MIN_ITEMS_TO_SIFT = 8192
@@ -61,14 +62,13 @@ class Tile:
         self._match, self._diagonal, self.cell = match, diagonal, cell
         self._query_ids, self._item_ids = queries["id"].to_numpy(), items["id"].to_numpy()
         self.queries, self.items = to_matrix(queries["features"]), to_matrix(items["features"])
-        self._query_norms = np.linalg.norm(self.queries, axis=1)
-        self._item_norms = np.linalg.norm(self.items, axis=1)
+        self._query_norms, self._item_norms = _norms(self.queries), _norms(self.items)
 
         query_scale = np.where(self._query_norms > 0, self._query_norms, 1.0)
         item_scale = self._item_norms[:, None] if match.cosine else self._item_norms.max() or 1.0
-        self._rough_queries = (self.queries / query_scale[:, None]).astype(np.float32)
-        self._rough_items = (self.items / item_scale).astype(np.float32)
-        self._rough_lengths = np.linalg.norm(self._rough_items, axis=1)
+        self._rough_queries = _in_single(self.queries, query_scale[:, None])
+        self._rough_items = _in_single(self.items, item_scale)
+        self._rough_lengths = _norms(self._rough_items)
         self._margin = (self.items.shape[1] + 4) * float(np.finfo(np.float32).eps)
         self._rough_unit = np.ones(len(queries)) if match.cosine else query_scale * item_scale
         # A zero vector scores exactly 0 with everything, which needs no second look.
@@ -338,6 +338,19 @@ def _in_boxes(points: np.ndarray) -> Iterator[np.ndarray]:
             groups += np.split(rows[np.argpartition(values[values.var(axis=1).argmax()], half)], [half])
 
 
+def _in_steps(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(_VECTORS_PER_STEP, len(values), _VECTORS_PER_STEP))
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.linalg.norm(some, axis=1) for some in _in_steps(vectors)])
+
+
+def _in_single(vectors: np.ndarray, scale: np.ndarray | float) -> np.ndarray:
+    """Divide in double precision, without ever holding the whole quotient in it."""
+    return np.divide(vectors, scale, out=np.empty(vectors.shape, np.float32))
+
+
 def _positions(ids: np.ndarray, among: pa.ChunkedArray) -> np.ndarray:
     """Where each id stands, or -1."""
     return pc.index_in(ids, among).fill_null(-1).to_numpy().astype(np.int64)

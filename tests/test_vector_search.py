@@ -119,6 +119,13 @@ def test_a_tile_is_sorted_without_holding_the_batches_that_it_came_in():
     assert max(held) < 30_000 * 50 * 8 / 5
 
 
+def test_a_tile_copies_its_vectors_in_single_precision_only():
+    points = np.random.default_rng(13).normal(size=(30_000, 50))
+    side = pa.table({"id": range(30_000), "item": range(30_000), "features": to_lists(points)})
+    _, peak = with_peak_memory(lambda: Tile(side, side, side[:0], Match(cosine=True), diagonal=False, cell=0))
+    assert peak < 1.5 * points.nbytes
+
+
 def test_items_that_are_too_short_are_skipped_without_changing_a_list():
     random = np.random.default_rng(8)
     users, movies = random.normal(size=(50, 4)), random.normal(size=(20_000, 4)) * random.lognormal(0, 0.3, (20_000, 1))
