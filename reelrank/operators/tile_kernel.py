@@ -375,4 +375,5 @@ def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     """For each vector, how many identical ones come before it."""
     as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
     order = np.argsort(as_bytes, kind="stable")
-    return _places_in_runs(as_bytes[order])[np.argsort(order)]
+    differs = [as_bytes[some] != as_bytes[prior] for some, prior in zip(_in_steps(order), _in_steps(np.roll(order, 1)))]
+    return _places_in_runs(np.cumsum(np.concatenate(differs)))[np.argsort(order)]

@@ -126,6 +126,12 @@ def test_a_tile_copies_its_vectors_in_single_precision_only():
     assert peak < 1.5 * points.nbytes
 
 
+def test_identical_items_are_counted_without_a_sorted_copy_of_their_block():
+    points = np.tile(np.random.default_rng(14).normal(size=(10_000, 50)), (3, 1))
+    earlier, peak = with_peak_memory(lambda: tile_kernel._earlier_copies(points))
+    assert earlier.tolist() == [0] * 10_000 + [1] * 10_000 + [2] * 10_000 and peak < points.nbytes / 2
+
+
 def test_items_that_are_too_short_are_skipped_without_changing_a_list():
     random = np.random.default_rng(8)
     users, movies = random.normal(size=(50, 4)), random.normal(size=(20_000, 4)) * random.lognormal(0, 0.3, (20_000, 1))
